@@ -1,27 +1,48 @@
-"""Parquet tables in a data folder, read in one go or as a stream."""
+"""The logs of a data folder, and its tables as streams of landing Parquet files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelbook.sources import layouts
+from reelbook.sources.layouts import Layout
 from reelbook.storage import files
 from reelbook.storage.snapshots import table_path
-from reelbook.storage.versions import current_folder
 
+FILES_PER_BATCH_SETTING = "spark.reelbook.filesPerBatch"
+_DEFAULT_FILES_PER_BATCH = 1000
 
-def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    """The table ``<name>.parquet`` of a plain folder or of a job's newest snapshot."""
-    return spark.read.schema(schema).parquet(table_path(current_folder(spark, data_dir), name))
 
+def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed of rating updates so far."""
+    path = table_path(data_dir, layouts.UPDATES_TABLE)
+    return spark.read.schema(layouts.UPDATES_SCHEMA).parquet(path)
 
-def stream_table(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    schema: StructType,
-    files_per_batch: int = 1000,
-) -> DataFrame:
-    """The files of ``<name>.parquet``, those that are there and those that land later."""
-    # As a pattern the path may be a single file; as a plain path it would have to be a folder.
-    pattern = files.child(data_dir, f"{{{name}.parquet}}")
+
+def read_timings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of timed executions."""
+    path = table_path(data_dir, layouts.TIMINGS_TABLE)
+    return spark.read.schema(layouts.TIMINGS_SCHEMA).parquet(path)
+
+
+def stream_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed of rating updates as a stream."""
+    return _stream(spark, data_dir, layouts.UPDATES_TABLE, layouts.UPDATES_SCHEMA)
+
+
+def stream_rows(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
+    """The rows of a catalogue table as a stream."""
+    return _stream(spark, data_dir, layout.table, layout.schema)
+
+
+def stream_lines(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
+    """The numbered lines of a release file as a stream."""
+    return _stream(spark, data_dir, f"{layout.table}_lines", layouts.LINES_SCHEMA)
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, str(_DEFAULT_FILES_PER_BATCH))
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    # Spark would otherwise skip a file that lands with a time stamp a week behind the newest.
+    reader = reader.option("maxFileAge", "36500d")
+    # As a pattern the path may be a single file; as a plain path it would have to be a folder.
+    return reader.parquet(files.child(data_dir, f"{{{name}.parquet}}"))

@@ -2,17 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelbook.sources.layouts import TIMINGS_SCHEMA, TIMINGS_TABLE
-from reelbook.sources.tables import read_table
+from reelbook.sources.tables import read_timings
 from reelbook.timings import summaries
 
 
 def trial_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median and spread of the logged times per run, implementation and task."""
-    return summaries.trial_statistics(read_table(spark, data_dir, TIMINGS_TABLE, TIMINGS_SCHEMA))
+    return summaries.trial_statistics(read_timings(spark, data_dir))
 
 
 def variant_runtime_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much time the rewrite saved against the baseline in each logged run."""
-    timings = read_table(spark, data_dir, TIMINGS_TABLE, TIMINGS_SCHEMA)
-    return summaries.variant_runtime_comparison(timings)
+    return summaries.variant_runtime_comparison(read_timings(spark, data_dir))

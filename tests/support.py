@@ -78,7 +78,8 @@ def assert_same_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
 def assert_matches_definition(actual: DataFrame, name: str, data_dir: str) -> None:
     """Compare columns, types and rows with those of the SQL definition ``name``."""
     expected = run_sql(data_dir, sql_definition(name))
-    found, wanted = actual.schema.simpleString(), from_arrow_schema(expected.schema).simpleString()
+    found = actual.schema.simpleString()
+    wanted = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     assert found == wanted, f"{found} should be {wanted}"
     assert_same_rows(actual, tuples(expected))
 
