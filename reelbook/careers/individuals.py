@@ -89,6 +89,6 @@ def director_track_record(catalogue: Catalogue, acclaim: Acclaim = ACCLAIM) -> D
         "years_since_last": year - F.lag(year).over(career),
     }
     records = save(yearly.withColumns(record), most=F.max("titles"))
-    hot = HotKeys.find(records.rows, _PERSON_YEAR, weight="titles", largest=records.measures["most"])
-    joined = hot.join(credits.select("tconst", *_PERSON_YEAR), records.rows, _PERSON_YEAR)
+    hot = HotKeys(records.rows, _PERSON_YEAR, weight="titles", largest=records.measures["most"])
+    joined = hot.join(credits.select("tconst", *_PERSON_YEAR), records.rows)
     return joined.select("tconst", *_PERSON_YEAR, *record)

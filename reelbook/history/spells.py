@@ -65,14 +65,14 @@ class RatingHistory:
         # A title is redone from the last spell that starts before its earliest new update. That
         # includes updates which a stopped run logged without getting to the spells.
         touched = earliest_per_title(self._log.added_since(first_unapplied))
-        hot = HotKeys.find(self._spells.added_since(0), ["tconst"])
+        hot = HotKeys(self._spells.added_since(0), ["tconst"])
         spell_starts = (
-            hot.join(stored, touched, ["tconst"])
+            hot.join(stored, touched)
             .where(F.col("valid_from") < F.col("since"))
             .groupBy("tconst")
             .agg(F.max("valid_from").alias("spell_start"))
         )
         since = F.coalesce("spell_start", "since").alias("since")
         cuts = save_cuts(touched.join(spell_starts, "tconst", "left").select("tconst", since))
-        outdated = hot.join(stored, cuts.rows, ["tconst"]).where("valid_from >= since")
+        outdated = hot.join(stored, cuts.rows).where("valid_from >= since")
         self._spells.revise(step, outdated.drop("since"), rating_spells(self._log.tails(cuts)))

@@ -1,11 +1,16 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution splits a skewed join only in some plan shapes and only above its size limits.
+These joins split hot keys themselves, and leave all other keys as they are.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.storage.scratch import save
@@ -14,12 +19,12 @@ HOT_KEY_SETTING = "spark.reelbook.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 10_000
 
 # The list of hot keys is broadcast: at most this many rows of two numbers. A key that isn't on it
-# is smaller than that many others, so it can't hold more than 0.01% of the rows.
+# is no larger than that many others, so it can't hold more than 0.01% of the rows.
 _MAX_HOT_KEYS = 10_000
 _MAX_PARTS = 8192
 
-# In a many-to-many join, the number of a key's left rows that meet its right rows in one task.
-_PAIRING_ROWS = 256
+# A many-to-many join matches a large key in tiles of about this many rows from either side.
+_TILE_ROWS = 512
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -27,73 +32,74 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
-@dataclass(frozen=True)
+@dataclass
 class HotKeys:
-    """The largest keys of a table, by hash, and the number of parts each is split into.
+    """The largest ``keys`` of ``rows``, found when they are first needed and then remembered.
 
-    They only decide which task a row goes to, never the result of a join. An iterative job finds
-    them once and uses them in every pass.
+    They only decide which task a row goes to, never the result of a join. If ``rows`` are counts
+    already, ``weight`` names their column. ``largest`` is a known bound on the size of any key; a
+    low one saves the counting pass.
     """
 
-    parts: DataFrame | None
+    rows: DataFrame
+    keys: Sequence[str]
+    weight: str | None = None
+    largest: int | None = None
+    rows_per_part: int | None = None
 
-    @classmethod
-    def find(
-        cls,
+    def join(
+        self,
         rows: DataFrame,
-        keys: Sequence[str],
-        *,
-        weight: str | None = None,
-        largest: int | None = None,
-        rows_per_part: int | None = None,
-    ) -> HotKeys:
-        """Count the rows per key, or add up their ``weight`` if they are counts already.
-
-        ``largest`` is a known bound on the size of any key; a low one saves the counting pass.
+        lookup: DataFrame,
+        how: str = "inner",
+        on: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """Join on the keys, or ``on`` columns of the same types that hold the same values.
+
+        A lookup under the session's broadcast limit is left for Spark to broadcast. Otherwise a
+        hot key's ``rows`` are dealt out into parts, and its ``lookup`` rows are copied to each.
         """
-        rows_per_part = rows_per_part or hot_key_rows(rows.sparkSession)
-        if largest is not None and largest <= rows_per_part:
-            return cls(None)
-        size = F.sum(weight) if weight else F.count("*")
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a {how} join would repeat the copied lookup rows")
+        keys = list(on or self.keys)
+        if _fits_broadcast(lookup) or self.parts is None:
+            return rows.join(lookup, keys, how)
+        dealt, copied = self.deal(rows, keys, "_part"), self.copy(lookup, keys, "_part")
+        return dealt.join(copied, [*keys, "_part"], how).drop("_part")
+
+    @cached_property
+    def parts(self) -> DataFrame | None:
+        """The hash of each hot key and its number of parts; None if no key is hot."""
+        rows_per_part = self.rows_per_part or hot_key_rows(self.rows.sparkSession)
+        if self.largest is not None and self.largest <= rows_per_part:
+            return None
+        size = F.sum(self.weight) if self.weight else F.count("*")
         parts = F.least(F.ceil(F.col("_size") / rows_per_part), F.lit(_MAX_PARTS))
         hot = save(
-            rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
+            self.rows.groupBy(F.xxhash64(*self.keys).alias("_key_hash"))
             .agg(size.alias("_size"))
             .where(F.col("_size") > rows_per_part)
             .orderBy(F.desc("_size"))
             .limit(_MAX_HOT_KEYS)
             .select("_key_hash", parts.cast("int").alias("_parts"))
         )
-        return cls(hot.rows if hot.count else None)
-
-    def join(
-        self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-    ) -> DataFrame:
-        """Join on ``keys``, dealing out a hot key's ``rows`` and copying its ``lookup`` rows.
-
-        Rows are dealt by a hash of all their columns, so a retried task deals them the same way.
-        The keys must have the same types on both sides.
-        """
-        if how not in ("inner", "left", "left_semi", "left_anti"):
-            raise ValueError(f"a {how} join would repeat the copied lookup rows")
-        if self.parts is None:
-            return rows.join(lookup, list(keys), how)
-        joined = self.deal(rows, keys).join(self.copy(lookup, keys), [*keys, "_part"], how)
-        return joined.drop("_part")
+        return hot.rows if hot.count else None
 
-    def deal(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Give each row one ``_part`` of its key."""
-        part = F.pmod(F.hash(*rows.columns), F.col("_parts"))
-        return self._with_parts(rows, keys).select(*rows.columns, part.alias("_part"))
+    def deal(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        """Put each row in one part of its key, by a hash so that a retried task does the same."""
+        return self._with_part(rows, keys, F.pmod(F.hash(*rows.columns), "_parts").alias(name))
 
-    def copy(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Repeat each row for every ``_part`` of its key."""
-        part = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
-        return self._with_parts(rows, keys).select(*rows.columns, part.alias("_part"))
+    def copy(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        """Repeat each row for every part of its key."""
+        every_part = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+        return self._with_part(rows, keys, every_part.alias(name))
 
-    def _with_parts(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def _with_part(self, rows: DataFrame, keys: Sequence[str], part: Column) -> DataFrame:
+        if self.parts is None:
+            return rows.withColumn("_parts", F.lit(1)).select(*rows.columns, part)
         hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
-        return hashed.join(F.broadcast(self.parts), "_key_hash", "left").fillna({"_parts": 1})
+        sized = hashed.join(F.broadcast(self.parts), "_key_hash", "left").fillna({"_parts": 1})
+        return sized.select(*rows.columns, part)
 
 
 def spread_join(
@@ -101,18 +107,42 @@ def spread_join(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` with few rows per key.
 
-    This reads the keys of ``rows`` one more time than a plain join does.
+    Unless the lookup is small, this reads the keys of ``rows`` once more than a plain join does.
     """
-    return HotKeys.find(rows, keys).join(rows, lookup, keys, how)
+    return HotKeys(rows, keys).join(rows, lookup, how)
+
+
+def join_group_aggregates(
+    rows: DataFrame, keys: Sequence[str], *aggregates: Column, having: Column | None = None
+) -> DataFrame:
+    """Give each row aggregates over its group, as a window would, but for groups of any size.
+
+    Only the groups that meet ``having`` stay. ``rows`` is read twice, and null keys drop out.
+    """
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *aggregates)
+    saved = save(groups if having is None else groups.where(having), largest=F.max("_rows"))
+    hot = HotKeys(saved.rows, keys, weight="_rows", largest=saved.measures["largest"])
+    return hot.join(rows, saved.rows.drop("_rows"))
 
 
 def pairing_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A many-to-many inner join in which the matches of a large key are made by many tasks."""
     spark = left.sparkSession
-    hot = HotKeys.find(left, keys, rows_per_part=min(_PAIRING_ROWS, hot_key_rows(spark)))
-    if hot.parts is None:
+    tile_rows = min(_TILE_ROWS, hot_key_rows(spark))
+    hot_left = HotKeys(left, keys, rows_per_part=tile_rows)
+    hot_right = HotKeys(right, keys, rows_per_part=tile_rows)
+    if hot_left.parts is None and hot_right.parts is None:
         return left.join(right, list(keys))
+    tile = [*keys, "_left_part", "_right_part"]
+    left = hot_right.copy(hot_left.deal(left, keys, "_left_part"), keys, "_right_part")
+    right = hot_left.copy(hot_right.deal(right, keys, "_right_part"), keys, "_left_part")
     # A fixed count stops Spark from merging partitions whose input is small but whose output isn't.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = hot.deal(left, keys).repartition(partitions, *keys, "_part")
-    return dealt.join(hot.copy(right, keys), [*keys, "_part"]).drop("_part")
+    joined = left.repartition(partitions, *tile).join(right.repartition(partitions, *tile), tile)
+    return joined.drop("_left_part", "_right_part")
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.functions.lists import distinct_items, has_items, join_list
-from reelbook.operators.skew import HotKeys
+from reelbook.functions.names import plain_name
+from reelbook.operators.skew import join_group_aggregates
 from reelbook.sources.catalogue import Catalogue
-from reelbook.storage.scratch import materialize, save
+from reelbook.storage.scratch import materialize
 
 _IDENTITY = ["plain_name", "title_type", "start_year", "directors"]
 
@@ -16,23 +17,18 @@ def duplicate_titles(catalogue: Catalogue) -> DataFrame:
 
     The case and spacing of the name and the order of the directors don't matter.
     """
-    plain_name = F.upper(F.regexp_replace(F.trim("primary_title"), " {2,}", " "))
     titles = (
         catalogue.titles.where(F.trim("primary_title") != "")
         .where(F.isnotnull("title_type") & F.isnotnull("start_year"))
-        .select("tconst", plain_name.alias("plain_name"), "title_type", "start_year")
+        .withColumn("plain_name", plain_name("primary_title"))
     )
     directed = catalogue.crew.where(has_items("directors")).select(
         "tconst", join_list(F.sort_array(distinct_items("directors"))).alias("directors")
     )
-    identities = materialize(titles.join(directed, "tconst"))
-    groups = save(
-        identities.groupBy(*_IDENTITY)
-        .agg(F.min("tconst").alias("kept_tconst"), F.count("*").alias("group_size"))
-        .where(F.col("group_size") > 1),
-        largest=F.max("group_size"),
-    )
-    hot = HotKeys.find(
-        groups.rows, _IDENTITY, weight="group_size", largest=groups.measures["largest"]
-    )
-    return hot.join(identities, groups.rows, _IDENTITY).drop(*_IDENTITY)
+    return join_group_aggregates(
+        materialize(titles.join(directed, "tconst").select("tconst", *_IDENTITY)),
+        _IDENTITY,
+        F.min("tconst").alias("kept_tconst"),
+        F.count("*").alias("group_size"),
+        having=F.col("group_size") > 1,
+    ).drop(*_IDENTITY)

@@ -15,7 +15,7 @@ from reelbook.functions.ratings import Acclaim, mean_of_tenths, mean_rating, rat
 from reelbook.functions.years import Period, in_any_period, period_start
 from reelbook.operators.ordering import number_rows
 from reelbook.operators.ranking import top_k, top_k_per_group
-from reelbook.operators.skew import spread_join
+from reelbook.operators.skew import join_group_aggregates
 from reelbook.plans.credits import (
     ROLE_LISTS,
     ROLES,
@@ -134,9 +134,8 @@ def crew_leaderboard(
     """Everyone's ``place`` by contributions, and the ``shared_place`` of those with as many."""
     contributions = materialize(named_contributions(catalogue, periods))
     placed = number_rows(contributions, _best_first("contributions"), "place")
-    shared = placed.groupBy("contributions").agg(F.min("place").alias("shared_place"))
     return (
-        spread_join(placed, materialize(shared), ["contributions"])
+        join_group_aggregates(placed, ["contributions"], F.min("place").alias("shared_place"))
         .select("place", "shared_place", "nconst", "primary_name", "contributions")
         .orderBy("place")
     )

@@ -47,5 +47,5 @@ def _with_percentile(rows: DataFrame, titles: DataFrame, value: str, name: str)
         F.col("titles_total").alias("peers"),
         (F.col("titles_so_far") / F.col("titles_total")).alias(name),
     )
-    hot = HotKeys.find(histogram.rows, keys, weight="titles", largest=histogram.measures["most"])
-    return hot.join(rows, shares, keys)
+    hot = HotKeys(histogram.rows, keys, weight="titles", largest=histogram.measures["most"])
+    return hot.join(rows, shares)

@@ -27,7 +27,7 @@ def all_bad_lines(release: Release) -> DataFrame:
 def rejected_lines(release: Release, layout: Layout, saved_offers: Saved) -> DataFrame:
     """A file's malformed lines, and its good lines that conflict, with the reason ``conflict``."""
     conflicts = saved_offers.rows.where("conflicting")
-    hot = HotKeys.find(
+    hot = HotKeys(
         conflicts,
         [layout.key],
         weight="line_count",
@@ -36,7 +36,7 @@ def rejected_lines(release: Release, layout: Layout, saved_offers: Saved) -> Dat
     # Lines without an id are bad anyway; a stand-in keeps them from all meeting in one task.
     key = F.coalesce(layout.key, F.col("line_no").cast("string")).alias(layout.key)
     lines = release.parsed(layout).select(key, "line_no", "reason", "raw_line")
-    marked = hot.join(lines, conflicts.select(layout.key, "conflicting"), [layout.key], "left")
+    marked = hot.join(lines, conflicts.select(layout.key, "conflicting"), "left")
     reason = F.coalesce("reason", F.when(F.col("conflicting"), "conflict"))
     return bad_lines(marked.withColumn("reason", reason), layout)
 

@@ -61,10 +61,10 @@ def save(rows: DataFrame, **measures: Column) -> Saved:
         made_in_scope.append(path)
     observation = Observation()
     aggregates = [measure.alias(name) for name, measure in measures.items()]
-    rows.observe(observation, F.count("*").alias("_rows"), *aggregates).write.parquet(path)
+    rows.observe(observation, F.count("*").alias("_count"), *aggregates).write.parquet(path)
     measured = dict(observation.get)
     stored = spark.read.schema(rows.schema).parquet(path)
-    return Saved(stored, measured.pop("_rows"), measured, path)
+    return Saved(stored, measured.pop("_count"), measured, path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
