@@ -8,9 +8,10 @@ from reelbook.storage.scratch import Saved, materialize, save
 
 
 def both_directions(links: DataFrame) -> DataFrame:
-    """Each link ``a``, ``b`` together with its reverse."""
+    """Each link ``a``, ``b`` together with its reverse; other columns are kept."""
     reverse = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    return links.select(F.inline(F.array(F.struct("a", "b"), reverse)))
+    rest = [name for name in links.columns if name not in ("a", "b")]
+    return links.select(F.inline(F.array(F.struct("a", "b"), reverse)), *rest)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelbook.quality import consistency, profile, title_duplicates
+from reelbook.quality import consistency, person_duplicates, profile, title_duplicates
 from reelbook.sources.catalogue import Catalogue
 
 
@@ -34,3 +34,8 @@ def known_for_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles that were entered under several ids, and the id to keep for each."""
     return title_duplicates.duplicate_titles(Catalogue.read(spark, data_dir))
+
+
+def resolve_duplicate_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map every person id to one id per real person, merging misspelt entries but not namesakes."""
+    return person_duplicates.resolve_duplicate_people(Catalogue.read(spark, data_dir))
