@@ -5,19 +5,27 @@ Each ``.sql`` file beside a job's code holds one query over the input tables. A
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def defined_names() -> set[str]:
+    """The names of all definitions: those of jobs and those of the relations that they share."""
+    return set(_paths())
+
+
 def sql_definition(name: str) -> str:
     """The query in ``<name>.sql`` as one self-contained statement."""
-    paths = list(Path(__file__).parent.glob(f"*/{name}.sql"))
-    if len(paths) != 1:
-        raise LookupError(f"expected one file {name}.sql, found {len(paths)}")
-    query = paths[0].read_text(encoding="utf-8")
+    query = _paths()[name].read_text(encoding="utf-8")
     used = [entry.split() for line in _USES.findall(query) for entry in line.split(",")]
     if not used:
         return query
     clauses = ",\n".join(f"{words[-1]} AS (\n{sql_definition(words[0])})" for words in used)
     return f"WITH {clauses}\nSELECT * FROM (\n{query})\n"
+
+
+@cache
+def _paths() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
