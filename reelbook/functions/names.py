@@ -3,33 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MIN_LETTERS_FOR_SLIP = 6
-
 
 def plain_name(name: Column | str) -> Column:
     """The name in upper case, without outer spaces and with single inner ones. Accents stay."""
     return F.upper(F.regexp_replace(F.trim(name), " {2,}", " "))
 
 
+def name_letters(name: Column | str) -> Column:
+    """Only the letters and digits of the name, in upper case and in any script."""
+    return F.regexp_replace(F.upper(name), r"[^\p{L}\p{N}]", "")
+
+
 def distinct_words(*names: Column | str) -> Column:
     """The different words of the names, in lower case and in any script. Never null."""
     words = F.split(F.lower(F.concat_ws(" ", *names)), r"[^\p{L}\p{M}\p{N}]+")
     return F.array_distinct(F.array_remove(words, ""))
-
-
-def spelling_keys(name: Column | str) -> Column:
-    """Hashes of which two names share one if a single slip of the pen sets them apart.
-
-    They stand for the name's letters and digits, in upper case, as they are and with each one left
-    out. That covers a missing, surplus, wrong or swapped letter. Short names must match in full.
-    """
-
-    def keys_of(letters: Column) -> Column:
-        length = F.length(letters)
-        first = F.when(length >= _MIN_LETTERS_FOR_SLIP, 1).otherwise(length + 1)
-        # Position ``length + 1`` leaves nothing out.
-        positions = F.when(length > 0, F.sequence(first, length + 1))
-        return F.transform(positions, lambda at: F.xxhash64(F.overlay(letters, F.lit(""), at, 1)))
-
-    letters_once = F.array(F.regexp_replace(F.upper(name), r"[^\p{L}\p{N}]", ""))
-    return F.array_distinct(F.flatten(F.transform(letters_once, keys_of)))

@@ -54,8 +54,3 @@ def mean_of_points(points: Column, votes: Column) -> Column:
 def mean_rating() -> Column:
     """Aggregate: the unweighted mean rating of the rated rows."""
     return mean_of_tenths(F.sum(rating_tenths()), F.count("average_rating"))
-
-
-def weighted_rating() -> Column:
-    """Aggregate: the mean rating of the rated rows, weighted by their votes."""
-    return mean_of_points(F.sum(rating_points()), F.sum("num_votes"))

@@ -1,6 +1,5 @@
 """Directors' ratings with the effect of title type and decade taken out."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +49,8 @@ def adjusted_director_ratings(
     # further from the truth than the largest residual relative to its row's sum.
     smallest_rating = F.greatest(F.min(F.abs(mean + F.col("solution"))), F.lit(1e-3))
     error = F.max(F.abs("residual") / F.col("row_sum")) / smallest_rating
-    solved = solve_linked_system(links.select("node", "group", "weight"), directors, error, tolerance)
+    entries = links.select("node", "group", "weight")
+    solved = solve_linked_system(entries, directors, error, tolerance)
     return solved.select(
         F.col("node").alias("nconst"), "titles", (mean + F.col("solution")).alias("adjusted_rating")
     )

@@ -47,12 +47,13 @@ def cluster_directors(profiles: DataFrame, clusters: int = 8) -> DataFrame:
 def describe_clusters(profiles: DataFrame, clustered: DataFrame) -> DataFrame:
     """Each cluster's number of ``directors`` and its centre, as one row per genre in it."""
     sizes = clustered.groupBy("cluster_no").agg(F.count("*").alias("directors"))
+    mean_share = (F.col("shares") / F.col("directors")).alias("mean_share")
     return (
         profiles.join(clustered, "nconst")
         .groupBy("cluster_no", "genre")
         .agg(F.sum("share").alias("shares"))
         .join(sizes, "cluster_no")
-        .select("cluster_no", "directors", "genre", F.expr("shares / directors").alias("mean_share"))
+        .select("cluster_no", "directors", "genre", mean_share)
     )
 
 

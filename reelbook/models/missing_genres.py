@@ -9,7 +9,7 @@ from reelbook.models.traits import title_traits
 from reelbook.operators.skew import spread_join
 from reelbook.plans.titles import by_genre
 from reelbook.sources.catalogue import Catalogue
-from reelbook.storage.scratch import materialize, save
+from reelbook.storage.scratch import Saved, materialize, save
 
 _KINDS = ("word", "director", "writer", "type")
 
@@ -20,45 +20,52 @@ _EVEN_SIGHTINGS = 0.5
 
 
 def predict_missing_genres(catalogue: Catalogue, split_year: int = SPLIT_YEAR) -> DataFrame:
-    """The likeliest genre, by naive Bayes, of titles without one and of those from ``split_year`` on.
+    """The likeliest genre of the titles without one and of those from ``split_year`` on.
 
     The later titles are held out, so that their own genres show how good the suggestions are. The
-    model is a table with a row for each trait and genre that were seen together.
+    model is naive Bayes, kept as a table with a row for each trait and genre seen together.
     """
     titles = catalogue.titles.join(catalogue.crew, "tconst", "left")
-    teaches = has_items("genres") & (F.isnull("start_year") | (F.col("start_year") < split_year))
+    has_genres = has_items("genres")
+    teaches = has_genres & (F.isnull("start_year") | (F.col("start_year") < split_year))
     genres = save(
         by_genre(catalogue.titles.where(teaches)).groupBy("genre").agg(F.count("*").alias("size")),
         mentions=F.sum("size"),
         commonest=F.max(F.struct("size", "genre")),
     )
-    targets = catalogue.titles.where(~teaches).select("tconst", has_items("genres").alias("has_genres"))
+    targets = catalogue.titles.where(~teaches).select("tconst", has_genres.alias("has_genres"))
     if not genres.count:
         return targets.withColumn("predicted_genre", F.lit(None).cast("string"))
 
-    sightings = by_genre(title_traits(titles.where(teaches), _KINDS, "genres"))
+    best = _best_genres(titles.where(~teaches), _learn_evidence(titles.where(teaches), genres))
+    # Of the genres that nothing speaks for, only the commonest can still win.
+    commonest = genres.measures["commonest"]
+    convinces = F.col("best.score") > _fixed_point_log(F.lit(commonest.size))
+    genre = F.when(convinces, F.col("best.genre")).otherwise(commonest.genre)
+    return targets.join(best, "tconst", "left").withColumn("predicted_genre", genre).drop("best")
+
+
+def _learn_evidence(titles: DataFrame, genres: Saved) -> DataFrame:
+    """Per trait and genre, by how much seeing the trait raises the genre's log-likelihood."""
+    sightings = by_genre(title_traits(titles, _KINDS, "genres"))
     seen_together = sightings.groupBy("kind", "trait", "genre").count()
     by_chance = F.col("size") / genres.measures["mentions"] * _RANDOM_SIGHTINGS + _EVEN_SIGHTINGS
-    model = materialize(
-        spread_join(seen_together, genres.rows, ["genre"]).withColumn(
-            "evidence", _fixed_point_log(1 + F.col("count") / by_chance)
-        )
-    )
+    evidence = _fixed_point_log(1 + F.col("count") / by_chance).alias("evidence")
+    sized = spread_join(seen_together, genres.rows, ["genre"])
+    return materialize(sized.select("kind", "trait", "genre", "size", evidence))
+
 
+def _best_genres(titles: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Each title's ``best`` genre and score among the genres that any of its traits speaks for."""
     score = _fixed_point_log(F.col("size")) + F.sum("evidence")
-    best = (
-        spread_join(title_traits(titles.where(~teaches), _KINDS), model, ["kind", "trait"])
+    return (
+        spread_join(title_traits(titles, _KINDS), evidence, ["kind", "trait"])
         .repartition("tconst")
         .groupBy("tconst", "genre", "size")
         .agg(score.alias("score"))
         .groupBy("tconst")
         .agg(F.max(F.struct("score", "genre")).alias("best"))
     )
-    # Of the genres that nothing speaks for, only the commonest can still win.
-    commonest = genres.measures["commonest"]
-    convinces = F.col("best.score") > _fixed_point_log(F.lit(commonest.size))
-    genre = F.when(convinces, F.col("best.genre")).otherwise(commonest.genre)
-    return targets.join(best, "tconst", "left").select(*targets.columns, genre.alias("predicted_genre"))
 
 
 def _fixed_point_log(value: Column) -> Column:

@@ -23,8 +23,8 @@ def score_ratings(model: TitleModel | None, titles: DataFrame) -> DataFrame:
     """The ``predicted_rating`` of titles that have their crew; null without a model."""
     if model is None:
         return titles.select("tconst", F.lit(None).cast("double").alias("predicted_rating"))
-    rating = F.least(F.greatest("score", F.lit(1.0)), F.lit(10.0))
-    return model.score(titles).select("tconst", F.round(rating, _DECIMALS).alias("predicted_rating"))
+    rating = F.round(F.least(F.greatest("score", F.lit(1.0)), F.lit(10.0)), _DECIMALS)
+    return model.score(titles).select("tconst", rating.alias("predicted_rating"))
 
 
 def score_acclaim(model: TitleModel | None, titles: DataFrame) -> DataFrame:
@@ -73,7 +73,8 @@ def predict_acclaim(
     """
     earlier, later = _split(catalogue, split_year)
     training = earlier.withColumn("label", ACCLAIM.reached().cast("long"))
-    model = TitleModel.fit(training, LogisticRegression(regParam=_REGULARIZATION, family="binomial"))
+    estimator = LogisticRegression(regParam=_REGULARIZATION, family="binomial")
+    model = TitleModel.fit(training, estimator)
     actual = later.select("tconst", ACCLAIM.reached().alias("acclaimed"))
     with publishing(spark, model_dir) as snapshot:
         predictions = _write(snapshot, model, actual.join(score_acclaim(model, later), "tconst"))

@@ -57,7 +57,8 @@ class TitleModel:
         names = features.drop("label").columns
         vectors = VectorAssembler(inputCols=names, outputCol="features").transform(features)
         fitted = estimator.fit(vectors)
-        return cls(records, mean, fitted.intercept, dict(zip(names, map(float, fitted.coefficients))))
+        coefficients = dict(zip(names, map(float, fitted.coefficients)))
+        return cls(records, mean, fitted.intercept, coefficients)
 
     def score(self, titles: DataFrame) -> DataFrame:
         """The ``tconst`` and linear ``score`` of new titles that have their crew."""

@@ -12,7 +12,9 @@ from reelbook.plans.credits import crew_members
 
 def title_traits(titles: DataFrame, kinds: Sequence[str], *carried: str) -> DataFrame:
     """One row per ``tconst``, ``kind`` and ``trait``, for titles that are joined to their crew."""
-    lists = [F.struct(F.lit(kind).alias("kind"), _traits_of(kind).alias("traits")) for kind in kinds]
+    lists = [
+        F.struct(F.lit(kind).alias("kind"), _traits_of(kind).alias("traits")) for kind in kinds
+    ]
     return titles.select("tconst", *carried, F.inline(F.array(*lists))).select(
         "tconst", *carried, "kind", F.explode("traits").alias("trait")
     )

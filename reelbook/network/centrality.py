@@ -1,5 +1,6 @@
 """How far people are from the centre of the web, and how central they are themselves."""
 
+import logging
 import math
 
 from pyspark.sql import DataFrame
@@ -7,10 +8,13 @@ from pyspark.sql import functions as F
 
 from reelbook.network.crews import memberships
 from reelbook.operators.linear_system import solve_linked_system
+from reelbook.operators.repeated_join import RepeatedJoin
 from reelbook.operators.skew import HotKeys
 from reelbook.sources.catalogue import Catalogue
 from reelbook.storage.scratch import materialize, read_together, save
 
+logger = logging.getLogger(__name__)
+
 
 def collaboration_distance(catalogue: Catalogue, source_id: str | None = None) -> DataFrame:
     """Everyone's fewest ``hops`` over shared titles from a source; null if there is no chain.
@@ -27,19 +31,26 @@ def collaboration_distance(catalogue: Catalogue, source_id: str | None = None) -
     source = F.lit(source_id).cast("string")
 
     links = members.where(F.col("size") > 1).select("group", "node")
-    hot = HotKeys(people, ["node"], weight="titles")
     levels = [save(people.where(F.col("node") == source).select("node", F.lit(0).alias("hops")))]
-    while levels[-1].count:
-        crews = hot.join(links, levels[-1].rows.select("node"), "left_semi").select("group")
-        neighbours = links.join(crews, "group", "left_semi").select("node").distinct()
-        unseen = neighbours.join(read_together(levels[-2:]), "node", "left_anti")
-        levels.append(save(unseen.withColumn("hops", F.lit(len(levels)))))
+    with (
+        RepeatedJoin(links, HotKeys(people, ["node"], weight="titles")) as by_person,
+        RepeatedJoin(links, HotKeys(links, ["group"])) as by_crew,
+    ):
+        while levels[-1].count:
+            logger.info("%d people are %d hops away", levels[-1].count, len(levels) - 1)
+            reached = by_person.join(levels[-1].rows.select("node"), "left_semi")
+            colleagues = by_crew.join(reached.select("group").distinct(), "left_semi")
+            neighbours = colleagues.select("node").distinct()
+            unseen = neighbours.join(read_together(levels[-2:]), "node", "left_anti")
+            levels.append(save(unseen.withColumn("hops", F.lit(len(levels)))))
     return people.join(read_together(levels), "node", "left").select(
         F.col("node").alias("nconst"), source.alias("source_id"), "hops"
     )
 
 
-def crew_influence(catalogue: Catalogue, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
+def crew_influence(
+    catalogue: Catalogue, damping: float = 0.85, tolerance: float = 0.009
+) -> DataFrame:
     """PageRank from people to their titles and back, with every score within ``tolerance``.
 
     Scores average 1. They are solved for as score per title, which makes the system symmetric.

@@ -4,6 +4,7 @@ WITH RECURSIVE reached (nconst, origin) AS (
     UNION
     SELECT b, origin FROM reached JOIN shared_titles ON a = nconst WHERE origin < b
 )
-SELECT nconst, min(origin) AS component_id, count(*) OVER (PARTITION BY min(origin)) AS component_size
+SELECT
+    nconst, min(origin) AS component_id, count(*) OVER (PARTITION BY min(origin)) AS component_size
 FROM reached
 GROUP BY nconst

@@ -1,15 +1,20 @@
 """Regular partners: people who have shared several titles."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.operators.components import both_directions
 from reelbook.operators.pairs import recurring_pairs
+from reelbook.operators.repeated_join import RepeatedJoin
 from reelbook.operators.skew import HotKeys
 from reelbook.plans.credits import crew_members
 from reelbook.sources.catalogue import Catalogue
 from reelbook.storage.scratch import materialize, save
 
+logger = logging.getLogger(__name__)
+
 MIN_SHARED_TITLES = 2
 
 
@@ -28,23 +33,24 @@ def collaboration_core(
     pass only takes the links of those who leave off the counts of those who remain.
     """
     links = both_directions(partner_links(catalogue, min_titles))
-    hot = HotKeys(links, ["a"])
     too_few = F.col("core_partners") < min_partners
     counts = links.groupBy(F.col("a").alias("nconst")).agg(
         F.count("*").alias("core_partners"), F.count("*").alias("all_partners")
     )
     core = save(counts, leaving=F.count_if(too_few))
-    while core.measures["leaving"]:
-        leaving = core.rows.where(too_few).select(F.col("nconst").alias("a"))
-        losses = hot.join(links, leaving, "left_semi").groupBy(F.col("b").alias("nconst")).count()
-        remaining = (
-            core.rows.where(~too_few)
-            .join(losses, "nconst", "left")
-            .withColumn("core_partners", F.col("core_partners") - F.zeroifnull("count"))
-        )
-        peeled = save(remaining.drop("count"), leaving=F.count_if(too_few))
-        core.discard()
-        core = peeled
+    with RepeatedJoin(links, HotKeys(links, ["a"])) as by_person:
+        while core.measures["leaving"]:
+            logger.info("%d of %d people leave the core", core.measures["leaving"], core.count)
+            leaving = core.rows.where(too_few).select(F.col("nconst").alias("a"))
+            lost_links = by_person.join(leaving, "left_semi")
+            remaining = (
+                core.rows.where(~too_few)
+                .join(lost_links.groupBy(F.col("b").alias("nconst")).count(), "nconst", "left")
+                .withColumn("core_partners", F.col("core_partners") - F.zeroifnull("count"))
+            )
+            peeled = save(remaining.drop("count"), leaving=F.count_if(too_few))
+            core.discard()
+            core = peeled
     return core.rows
 
 

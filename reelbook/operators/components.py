@@ -1,11 +1,18 @@
 """Connected components by repeated contraction."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.operators.skew import HotKeys, join_group_aggregates
 from reelbook.storage.scratch import Saved, materialize, save
 
+logger = logging.getLogger(__name__)
+
+# A large group has a low hash, so keeping the hash for a few passes lets it take in all around it.
+_PASSES_PER_HASH = 4
+
 
 def both_directions(links: DataFrame) -> DataFrame:
     """Each link ``a``, ``b`` together with its reverse; other columns are kept."""
@@ -18,13 +25,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the links ``a``, ``b`` with its ``component`` and that component's ``size``.
 
     A component is named after its smallest node. In each pass every node joins the neighbour that
-    hashes lowest, and only the links between the resulting groups go on. The graph shrinks by a
-    constant factor per pass, so even a long chain takes a logarithmic number of passes.
+    hashes lowest, and only the links between the resulting groups go on. Each new hash shrinks the
+    graph by a constant factor, so even a long chain takes a logarithmic number of passes.
     """
     remaining = save(_undirected(links))
     levels: list[Saved] = []
     while remaining.count or not levels:
-        levels.append(_choose_centres(remaining.rows, seed=len(levels)))
+        logger.info("pass %d: %d links left", len(levels), remaining.count)
+        levels.append(_choose_centres(remaining.rows, seed=len(levels) // _PASSES_PER_HASH))
         contracted = save(_contract(remaining.rows, levels[-1]))
         remaining.discard()
         remaining = contracted

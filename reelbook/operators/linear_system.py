@@ -1,11 +1,16 @@
 """Conjugate gradients for linear systems whose matrix is given by a table of links."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelbook.operators.repeated_join import RepeatedJoin
 from reelbook.operators.skew import HotKeys
 from reelbook.storage.scratch import save
 
+logger = logging.getLogger(__name__)
+
 _MAX_STEPS = 1000
 
 
@@ -15,49 +20,61 @@ def solve_linked_system(
     """Solve ``(D - C Cᵀ) x = b``, which must be positive definite, to a proven error.
 
     ``links`` holds the entries of C as ``node``, ``group`` and ``weight``. ``nodes`` has a row for
-    each linked ``node`` with its ``diagonal`` of D, a first guess ``solution``, and the ``residual``
-    that the guess leaves of b. The aggregate ``error`` bounds the error from these columns; once it
-    is within ``tolerance``, the nodes are returned with their ``solution``.
+    each linked ``node`` with its ``diagonal`` of D, a first guess ``solution``, and the
+    ``residual`` that the guess leaves of b. The aggregate ``error`` bounds the error from these
+    columns; once it is within ``tolerance``, the nodes are returned with their ``solution``.
 
-    The product goes from nodes to groups and back, so C Cᵀ is never formed. The steps follow
-    Chronopoulos and Gear (1989), whose two inner products are taken while a step is written.
+    The steps follow Chronopoulos and Gear (1989), whose two inner products can be taken while a
+    step is written, so that each step is a single query.
     """
-    hot_nodes, hot_groups = HotKeys(links, ["node"]), HotKeys(links, ["group"])
-    scaled = F.col("residual") / F.col("diagonal")
-
-    def with_product(state: DataFrame) -> DataFrame:
-        weighted_sum = F.sum(F.col("weight") * F.col("amount")).alias("amount")
-        sent = hot_nodes.join(links, state.select("node", scaled.alias("amount")))
-        returned = hot_groups.join(links, sent.groupBy("group").agg(weighted_sum))
-        received = state.join(returned.groupBy("node").agg(weighted_sum), "node")
-        return received.withColumn("product", F.col("residual") - F.col("amount")).drop("amount")
-
     state = nodes.withColumns({"direction": F.lit(0.0), "direction_product": F.lit(0.0)})
     previous, step_size = None, 1.0
-    for _ in range(_MAX_STEPS):
-        saved = save(
-            with_product(state),
-            norm=F.sum(F.col("residual") * scaled),
-            curvature=F.sum(F.col("product") * scaled),
-            error=error,
-        )
-        if previous:
-            previous.discard()
-        if not saved.count or saved.measures["error"] <= tolerance:
-            return saved.rows.select(*nodes.columns)
-
-        norm = saved.measures["norm"]
-        carry = norm / previous.measures["norm"] if previous else 0.0
-        step_size = norm / (saved.measures["curvature"] - carry * norm / step_size)
-        direction = scaled + carry * F.col("direction")
-        direction_product = F.col("product") + carry * F.col("direction_product")
-        state = saved.rows.withColumns(
-            {
-                "direction": direction,
-                "direction_product": direction_product,
-                "solution": F.col("solution") + step_size * direction,
-                "residual": F.col("residual") - step_size * direction_product,
-            }
-        )
-        previous = saved
+    with (
+        RepeatedJoin(links, HotKeys(links, ["node"])) as by_node,
+        RepeatedJoin(links, HotKeys(links, ["group"])) as by_group,
+    ):
+        for step_no in range(_MAX_STEPS):
+            saved = save(
+                _with_product(state, by_node, by_group),
+                norm=F.sum(F.col("residual") * _scaled_residual()),
+                curvature=F.sum(F.col("product") * _scaled_residual()),
+                error=error,
+            )
+            logger.info("step %d: the error is at most %s", step_no, saved.measures["error"])
+            if previous:
+                previous.discard()
+            if not saved.count or saved.measures["error"] <= tolerance:
+                return saved.rows.select(*nodes.columns)
+
+            norm = saved.measures["norm"]
+            carry = norm / previous.measures["norm"] if previous else 0.0
+            step_size = norm / (saved.measures["curvature"] - carry * norm / step_size)
+            state, previous = _advance(saved.rows, carry, step_size), saved
     raise ArithmeticError(f"the solution isn't within {tolerance} after {_MAX_STEPS} steps")
+
+
+def _scaled_residual() -> Column:
+    return F.col("residual") / F.col("diagonal")
+
+
+def _with_product(state: DataFrame, by_node: RepeatedJoin, by_group: RepeatedJoin) -> DataFrame:
+    """Add the matrix times the scaled residual. Going to the groups and back avoids C Cᵀ."""
+    weighted_sum = F.sum(F.col("weight") * F.col("amount")).alias("amount")
+    sent = by_node.join(state.select("node", _scaled_residual().alias("amount")))
+    returned = by_group.join(sent.groupBy("group").agg(weighted_sum))
+    received = state.join(returned.groupBy("node").agg(weighted_sum), "node")
+    return received.withColumn("product", F.col("residual") - F.col("amount")).drop("amount")
+
+
+def _advance(state: DataFrame, carry: float, step_size: float) -> DataFrame:
+    """Move along a new direction that keeps the share ``carry`` of the last one."""
+    direction = _scaled_residual() + carry * F.col("direction")
+    direction_product = F.col("product") + carry * F.col("direction_product")
+    return state.withColumns(
+        {
+            "direction": direction,
+            "direction_product": direction_product,
+            "solution": F.col("solution") + step_size * direction,
+            "residual": F.col("residual") - step_size * direction_product,
+        }
+    )

@@ -32,25 +32,35 @@ def runs_of_equal_values(
         F.when(F.lit(False), row).alias("next"),
     )
     in_blocks = _join_up(single_rows, [*keys, BLOCK], order, value)
-    is_inner = (F.col("_run") > 1) & F.isnotnull("next")
+    is_inner = (F.col("_offset") > 0) & F.isnotnull("next")
     inner_runs_apart = in_blocks.withColumn("_apart", F.when(is_inner, F.col("first")))
-    return _join_up(inner_runs_apart, [*keys, "_apart"], order, value).drop("_apart", "_run")
+    return _join_up(inner_runs_apart, [*keys, "_apart"], order, value).drop("_apart", "_offset")
 
 
 def _join_up(runs: DataFrame, within: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
-    """Merge neighbouring runs of one value, unless another row is known to lie between them."""
+    """Merge neighbouring runs of one value, unless another row is known to lie between them.
+
+    Only the runs that start or end a merged run are kept, and each end looks back to its start.
+    """
     in_order = Window.partitionBy(*within).orderBy(*(f"first.{name}" for name in order))
-    previous_is_open = F.lag(F.isnull("next"), default=False).over(in_order)
-    continues = previous_is_open & F.lag(value).over(in_order).eqNullSafe(F.col(value))
-    following = F.coalesce("next", F.lead("first").over(in_order))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_open, following = F.isnull("next"), F.lead("first").over(in_order)
+    as_before = F.lag(value).over(in_order).eqNullSafe(F.col(value))
+    as_after = F.lead(value).over(in_order).eqNullSafe(F.col(value))
+    edges = runs.withColumns(
+        {
+            "_starts": ~(F.lag(is_open, default=False).over(in_order) & as_before),
+            "_ends": ~(is_open & following.isNotNull() & as_after),
+            "_through": F.sum("length").over(so_far),
+            "next": F.coalesce("next", following),
+        }
+    ).where("_starts OR _ends")
+
+    own_start = F.struct("first", (F.col("_through") - F.col("length")).alias("_offset"))
+    start = F.when(F.col("_starts"), own_start).otherwise(F.lag(own_start).over(in_order))
+    length = (F.col("_through") - F.col("_start._offset")).alias("length")
     return (
-        runs.withColumns({"_starts": ~continues, "_next": following})
-        .withColumn("_run", F.count_if("_starts").over(in_order))
-        .groupBy(*within, "_run", value)
-        .agg(
-            F.sum("length").alias("length"),
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.max_by("_next", "last").alias("next"),
-        )
+        edges.withColumn("_start", start)
+        .where("_ends")
+        .select(*within, value, length, "_start.first", "last", "next", "_start._offset")
     )

@@ -9,10 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelbook.operators.sizing import fits_broadcast
 from reelbook.storage.scratch import save
 
 HOT_KEY_SETTING = "spark.reelbook.hotKeyRows"
@@ -32,6 +34,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass
 class HotKeys:
     """The largest ``keys`` of ``rows``, found when they are first needed and then remembered.
@@ -41,6 +48,8 @@ class HotKeys:
     low one saves the counting pass.
     """
 
+    PART: ClassVar[str] = "_part"
+
     rows: DataFrame
     keys: Sequence[str]
     weight: str | None = None
@@ -56,16 +65,24 @@ class HotKeys:
     ) -> DataFrame:
         """Join on the keys, or ``on`` columns of the same types that hold the same values.
 
-        A lookup under the session's broadcast limit is left for Spark to broadcast. Otherwise a
+        If a side is under the session's broadcast limit, the join is left to Spark. Otherwise a
         hot key's ``rows`` are dealt out into parts, and its ``lookup`` rows are copied to each.
         """
-        if how not in ("inner", "left", "left_semi", "left_anti"):
-            raise ValueError(f"a {how} join would repeat the copied lookup rows")
+        check_lookup_join(how)
         keys = list(on or self.keys)
-        if _fits_broadcast(lookup) or self.parts is None:
+        if fits_broadcast(lookup) or fits_broadcast(rows):
             return rows.join(lookup, keys, how)
-        dealt, copied = self.deal(rows, keys, "_part"), self.copy(lookup, keys, "_part")
-        return dealt.join(copied, [*keys, "_part"], how).drop("_part")
+        rows, lookup, keys = self.split(rows, lookup, keys)
+        return rows.join(lookup, keys, how).drop(self.PART)
+
+    def split(
+        self, rows: DataFrame, lookup: DataFrame, keys: list[str]
+    ) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Both sides of a join and the columns to join them on, with ``PART`` if a key is hot."""
+        if self.parts is None:
+            return rows, lookup, keys
+        dealt, copied = self.deal(rows, keys, self.PART), self.copy(lookup, keys, self.PART)
+        return dealt, copied, [*keys, self.PART]
 
     @cached_property
     def parts(self) -> DataFrame | None:
@@ -102,6 +119,12 @@ class HotKeys:
         return sized.select(*rows.columns, part)
 
 
+def check_lookup_join(how: str) -> None:
+    """Refuse the kinds of join that would return a lookup row once for each of its copies."""
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would repeat the copied lookup rows")
+
+
 def spread_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -137,12 +160,6 @@ def pairing_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     left = hot_right.copy(hot_left.deal(left, keys, "_left_part"), keys, "_right_part")
     right = hot_left.copy(hot_right.deal(right, keys, "_right_part"), keys, "_left_part")
     # A fixed count stops Spark from merging partitions whose input is small but whose output isn't.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(spark)
     joined = left.repartition(partitions, *tile).join(right.repartition(partitions, *tile), tile)
     return joined.drop("_left_part", "_right_part")
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

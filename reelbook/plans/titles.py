@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.defaults import FEATURE_TYPES, PLAUSIBLE_YEARS
 from reelbook.functions.lists import distinct_items
 from reelbook.functions.years import Period, decade
+from reelbook.operators.combine import sum_by
 
 
 def by_genre(titles: DataFrame) -> DataFrame:
@@ -24,6 +25,17 @@ def by_genre_and_overall(titles: DataFrame) -> DataFrame:
     return titles.withColumn("genre", F.explode(F.concat(distinct_items("genres"), overall)))
 
 
+def totals_by_genre(titles: DataFrame, keys: Sequence[str], /, **totals: Column) -> DataFrame:
+    """Counts and sums per ``keys`` and ``genre``.
+
+    Titles with the same genre list are added up first. There are far fewer lists than titles, so
+    this saves nearly all the splitting.
+    """
+    aggregates = [total.alias(name) for name, total in totals.items()]
+    by_list = titles.groupBy(*keys, "genres").agg(*aggregates)
+    return sum_by(by_genre(by_list).drop("genres"), [*keys, "genre"])
+
+
 def of_types(titles: DataFrame, types: Sequence[str] = FEATURE_TYPES) -> DataFrame:
     """The titles of the given types; by default movies and series."""
     return titles.where(F.col("title_type").isin(*types))

@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.functions.lists import distinct_items
-from reelbook.functions.names import spelling_keys
+from reelbook.functions.names import name_letters
 from reelbook.operators.combine import union_all
 from reelbook.operators.components import connected_components
+from reelbook.operators.sizing import join_few
 from reelbook.operators.skew import join_group_aggregates, spread_join
+from reelbook.operators.spellings import with_shared_spellings
 from reelbook.plans.credits import by_person, crew_members
 from reelbook.plans.titles import dated_titles
 from reelbook.sources.catalogue import Catalogue
@@ -38,19 +40,24 @@ def resolve_duplicate_people(catalogue: Catalogue, max_chance: float = 0.02) ->
     careers = credits.groupBy("nconst").agg(
         F.count("*").alias("titles"), F.min("start_year").alias("debut_year")
     )
-    people = save(catalogue.people.join(careers, "nconst", "left").fillna({"titles": 0}))
+    entries = catalogue.people.drop("primary_profession")
+    people = save(entries.join(careers, "nconst", "left").fillna({"titles": 0}))
 
     components = connected_components(_block_memberships(people, credits, max_chance))
-    linked = people.rows.join(components.withColumnRenamed("node", "nconst"), "nconst")
+    linked = materialize(
+        join_few(people.rows, components.withColumnRenamed("node", "nconst"), "nconst")
+    )
     # An id without years can chain two ids with different years together, so check once more.
     checked = join_group_aggregates(linked, ["component"], _lives_agree().alias("lives_agree"))
-    merged = materialize(checked.withColumn("person", _split_by_life("component")))
-    merged = _without_colleagues(merged, credits)
+    by_life = materialize(checked.withColumn("person", _split_by_life("component")))
+    merged = _without_colleagues(by_life, credits)
 
     kept = F.min(F.struct(-F.col("titles"), "nconst", "primary_name")).alias("kept")
     totals = [F.count("*").alias("ids"), F.sum("titles").alias("all_titles")]
-    persons = join_group_aggregates(merged, ["person"], kept, *totals)
-    return people.rows.join(persons["nconst", "kept", "ids", "all_titles"], "nconst", "left").select(
+    persons = join_group_aggregates(merged, ["person"], kept, *totals).select(
+        "nconst", "kept", "ids", "all_titles"
+    )
+    return join_few(people.rows, persons, "nconst", "left").select(
         "nconst",
         F.coalesce("kept.nconst", "nconst").alias("person_id"),
         F.coalesce("kept.primary_name", "primary_name").alias("person_name"),
@@ -89,17 +96,17 @@ def _clues(people: DataFrame, credits: DataFrame) -> DataFrame:
 
 def _block_memberships(people: Saved, credits: DataFrame, max_chance: float) -> DataFrame:
     """Links from each id ``a`` to each convincing block ``b`` that it is in."""
-    spellings = people.rows.select(
-        "nconst", *_LIFE, F.explode(spelling_keys("primary_name")).alias("spelling")
-    )
-    suspects = materialize(_shared(materialize(spellings), ["spelling"], "bearers"))
-    clues = _shared(materialize(_clues(people.rows, credits)), ["clue"], "holders")
-    blocks = _shared(
+    names = people.rows.select("nconst", *_LIFE, name_letters("primary_name").alias("letters"))
+    suspects = materialize(with_shared_spellings(names, "letters").drop("letters"))
+    clues = materialize(_clues(people.rows, credits))
+    members = _shared(
         materialize(spread_join(clues, suspects, ["nconst"])),
         ["spelling", "clue"],
         "members",
         _lives_agree().alias("lives_agree"),
     )
+    holders = clues.groupBy("clue").agg(F.count("*").alias("holders"))
+    blocks = spread_join(members, holders, ["clue"])
     clue_elsewhere = (F.col("holders") - F.col("members")) / max(people.count, 1)
     by_chance = (F.col("bearers") - 1) * clue_elsewhere
     return blocks.where(by_chance <= max_chance * (F.col("members") - 1)).select(
@@ -131,6 +138,8 @@ def _split_by_life(*group: str) -> Column:
 
 def _without_colleagues(merged: DataFrame, credits: DataFrame) -> DataFrame:
     """Leave out the ids that share a title with another id of the same supposed person."""
-    credited = spread_join(credits["nconst", "tconst"], merged["nconst", "person"], ["nconst"])
+    credited = spread_join(
+        credits.select("nconst", "tconst"), merged.select("nconst", "person"), ["nconst"]
+    )
     colleagues = _shared(materialize(credited), ["person", "tconst"], "ids_on_title")
     return materialize(merged.join(colleagues.select("nconst").distinct(), "nconst", "left_anti"))

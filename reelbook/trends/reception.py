@@ -7,7 +7,13 @@ from reelbook.defaults import MIN_GENRE_TITLES
 from reelbook.functions.lists import has_items
 from reelbook.functions.ratings import mean_of_points, rating_points
 from reelbook.operators.ordering import running_totals
-from reelbook.plans.titles import by_genre, by_genre_and_overall, dated_titles, rated_titles
+from reelbook.plans.titles import (
+    by_genre,
+    by_genre_and_overall,
+    dated_titles,
+    rated_titles,
+    totals_by_genre,
+)
 from reelbook.sources.catalogue import Catalogue
 
 
@@ -15,14 +21,12 @@ def genre_rating_trend(
     catalogue: Catalogue, span_years: int = 5, min_titles: int = MIN_GENRE_TITLES
 ) -> DataFrame:
     """Each genre's vote-weighted rating over a moving span of calendar years."""
-    yearly = (
-        by_genre(rated_titles(catalogue.titles, catalogue.ratings))
-        .groupBy("genre", "start_year")
-        .agg(
-            F.count("*").alias("titles"),
-            F.sum("num_votes").alias("votes"),
-            F.sum(rating_points()).alias("points"),
-        )
+    yearly = totals_by_genre(
+        rated_titles(catalogue.titles, catalogue.ratings),
+        ["start_year"],
+        titles=F.count("*"),
+        votes=F.sum("num_votes"),
+        points=F.sum(rating_points()),
     )
     span = Window.partitionBy("genre").orderBy("start_year").rangeBetween(1 - span_years, 0)
     return yearly.select(

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from reelbook import defaults
 from reelbook.functions.lists import has_items
 from reelbook.functions.years import Period
-from reelbook.plans.titles import by_genre, by_genre_and_overall, dated_titles, of_types
+from reelbook.plans.titles import (
+    by_genre,
+    by_genre_and_overall,
+    dated_titles,
+    of_types,
+    totals_by_genre,
+)
 from reelbook.sources.catalogue import Catalogue
 
 FITTED_YEARS = Period(1990, 2020)
@@ -37,12 +43,9 @@ def genre_counts_by_period(
         f"after_{later.last}": year > later.last,
         "undated": year.isNull(),
     }
-    return (
-        by_genre(catalogue.titles)
-        .groupBy("title_type", "genre")
-        .agg(*(F.count_if(holds).alias(name) for name, holds in columns.items()))
-        .withColumn("growth", F.col(later.label) - F.col(earlier.label))
-    )
+    counts = {name: F.count_if(holds) for name, holds in columns.items()}
+    growth = F.col(later.label) - F.col(earlier.label)
+    return totals_by_genre(catalogue.titles, ["title_type"], **counts).withColumn("growth", growth)
 
 
 def genre_share_by_year(
@@ -50,10 +53,12 @@ def genre_share_by_year(
     types: Sequence[str] = defaults.FEATURE_TYPES,
     years: Period = defaults.PLAUSIBLE_YEARS,
 ) -> DataFrame:
-    """Each genre's titles per year, its share of the year's titles and its gain on the last year."""
+    """Each genre's titles per year, its share of that year's and its gain on the year before."""
     titles = dated_titles(of_types(catalogue.titles, types), years).where(has_items("genres"))
     counts = (
-        by_genre_and_overall(titles).groupBy("start_year", "genre").agg(F.count("*").alias("titles"))
+        by_genre_and_overall(titles)
+        .groupBy("start_year", "genre")
+        .agg(F.count("*").alias("titles"))
     )
     overall = F.when(F.isnull("genre"), F.col("titles"))
     year_titles = F.max(overall).over(Window.partitionBy("start_year"))

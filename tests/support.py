@@ -59,7 +59,7 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows in the order in which they are delivered."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return [tuple(row.values()) for row in table.to_pylist()]
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def items(*texts: str | None) -> list[str]:

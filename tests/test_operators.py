@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from reelbook.operators.ordering import number_rows, running_totals
 from reelbook.operators.pairs import KnownPairs, recurring_pairs
+from reelbook.operators.repeated_join import RepeatedJoin
 from reelbook.operators.runs import runs_of_equal_values
 from reelbook.operators.similarity import similar_sets
-from reelbook.operators.skew import join_group_aggregates, pairing_join, spread_join
+from reelbook.operators.sizing import join_few
+from reelbook.operators.skew import HotKeys, join_group_aggregates, pairing_join, spread_join
+from reelbook.operators.spellings import with_shared_spellings
 from reelbook.operators.statistics import summary_statistics
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, physical_plan, settings, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -36,7 +39,8 @@ def skewed(spark):
 def lists():
     chance = random.Random(1)
     sizes = [chance.randint(0, 5) for _ in range(150)] + [14, 14, 20, 25, 30, 40]
-    return [(n, chance.sample(range(50), k), chance.sample(range(50), k)) for n, k in enumerate(sizes)]
+    pool = range(50)
+    return [(n, chance.sample(pool, k), chance.sample(pool, k)) for n, k in enumerate(sizes)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -60,6 +64,26 @@ def test_a_hot_key_is_spread_over_the_partitions(spark, skewed):
     assert tuples(sized.where("id = 0")) == [(0, 0, 3000)]
 
 
+def test_a_repeated_join_shuffles_only_the_lookup_and_outlives_its_cache(spark, skewed):
+    lookup = spark.range(500).select(F.col("id").alias("key"), (F.col("id") * 2).alias("twice"))
+    expected = tuples(skewed.join(lookup, "key"))
+    with RepeatedJoin(skewed, HotKeys(skewed, ["key"])) as by_key:
+        assert physical_plan(by_key.join(lookup)).count("ENSURE_REQUIREMENTS") == 1
+        assert largest_partition_share(by_key.join(lookup)) < 0.2
+        assert_same_rows(by_key.join(lookup), expected)
+        unfinished = by_key.join(lookup)
+    assert "InMemoryTableScan" not in physical_plan(unfinished)
+    assert_same_rows(unfinished, expected)
+
+
+@pytest.mark.parametrize(("kept", "is_broadcast"), [(10, True), (50_000, False)])
+def test_filtered_rows_are_broadcast_only_if_they_turn_out_few(spark, kept, is_broadcast):
+    table = spark.range(100_000)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        joined = join_few(table, table.where(F.col("id") < kept), "id")
+        assert ("Broadcast" in physical_plan(joined), joined.count()) == (is_broadcast, kept)
+
+
 @pytest.mark.parametrize(("left_rows", "right_rows"), [(120, 120), (2, 2000), (2000, 2)])
 def test_the_matches_of_one_large_key_are_all_made_and_spread(spark, left_rows, right_rows):
     left = frame(spark, "key int, a int", [(1, number) for number in range(left_rows)])
@@ -89,7 +113,8 @@ def test_summary_statistics_are_exact(spark):
     rows = [(key, value) for key, values in groups.items() for value in (*values, None)]
     figures = (len, statistics.mean, statistics.median, statistics.pstdev, statistics.stdev)
     found = summary_statistics(frame(spark, "key string, x double", rows), ["key"], "x")
-    assert_same_rows(found, [(key, *(f(values) for f in figures)) for key, values in groups.items()])
+    expected = [(key, *(figure(values) for figure in figures)) for key, values in groups.items()]
+    assert_same_rows(found, expected)
     assert tuples(found.where("key = 'equal'"))[0][-2:] == (0.0, 0.0)
 
 
@@ -117,8 +142,8 @@ def test_runs_are_joined_up_across_any_number_of_blocks(spark):
 def test_recurring_pairs_equal_counting_all_pairs(spark, lists, symmetric, min_count):
     counts, sums = Counter(), Counter()
     for number, left, right in lists:
-        pairs = itertools.combinations(sorted(left), 2) if symmetric else itertools.product(left, right)
-        for a, b in pairs:
+        within, across = itertools.combinations(sorted(left), 2), itertools.product(left, right)
+        for a, b in within if symmetric else across:
             counts[a, b] += a != b
             sums[a, b] += number
     found = recurring_pairs(
@@ -129,7 +154,8 @@ def test_recurring_pairs_equal_counting_all_pairs(spark, lists, symmetric, min_c
         min_count=min_count,
         sums={"ids": F.col("id")},
     )
-    assert_same_rows(found, [(*pair, n, sums[pair]) for pair, n in counts.items() if n >= min_count])
+    expected = [(*pair, count, sums[pair]) for pair, count in counts.items() if count >= min_count]
+    assert_same_rows(found, expected)
 
 
 def test_a_huge_list_counts_in_full_without_being_paired_up(spark):
@@ -157,3 +183,24 @@ def test_similar_sets_equal_comparing_all_pairs(spark, lists, threshold):
     found = similar_sets(frame(spark, "id int, items array<int>", lists), threshold)
     ids = [F.least("id_a", "id_b"), F.greatest("id_a", "id_b")]
     assert_same_rows(found.select(*ids, "shared", "similarity"), expected)
+
+
+def test_texts_share_a_spelling_exactly_if_one_omission_each_makes_them_equal(spark):
+    chance = random.Random(4)
+    texts = ["".join(chance.choices("aab𝒜", k=chance.randint(0, 9))) for _ in range(150)]
+    texts += ["lonely copies"] * 30
+
+    def spellings(text):
+        omissions = [text[:at] + text[at + 1 :] for at in range(len(text)) if len(text) >= 6]
+        return {text, *omissions} - {""}
+
+    rows = frame(spark, "id int, text string", [*enumerate(texts), (-1, None), (-2, None)])
+    found = tuples(with_shared_spellings(rows, "text").select("spelling", "bearers", "id"))
+    matches = set()
+    for (_, bearers), block in itertools.groupby(sorted(found), key=lambda row: row[:2]):
+        ids = [row[2] for row in block]
+        assert len(ids) == len(set(ids)) == bearers
+        matches.update(itertools.combinations(ids, 2))
+    all_pairs = itertools.combinations(range(len(texts)), 2)
+    assert matches == {(a, b) for a, b in all_pairs if spellings(texts[a]) & spellings(texts[b])}
+    assert sum(texts[row[2]] == "lonely copies" for row in found) == 30

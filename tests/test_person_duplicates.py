@@ -90,13 +90,15 @@ def test_every_id_is_mapped_once_and_no_title_counts_twice(spark, data_dir):
     for crew in read_rows(data_dir, "title_crew"):
         titles.update({person_of.get(each) for each in items(crew["directors"], crew["writers"])})
     for _, person, _, merged_ids, _, person_titles in found:
-        assert (person_of[person], merged_ids, person_titles) == (person, ids[person], titles[person])
+        assert person_of[person] == person
+        assert (merged_ids, person_titles) == (ids[person], titles[person])
 
 
 def test_planted_misspellings_are_found_and_planted_namesakes_left(spark, typical_dir, tmp_path):
     chance = random.Random(3)
     people = read_rows(typical_dir, "name_basics")
-    usable = [p for p in people if len(p["primary_name"] or "") > 9 and items(p["known_for_titles"])]
+    long_named = [person for person in people if len(person["primary_name"] or "") > 9]
+    usable = [person for person in long_named if items(person["known_for_titles"])]
     originals = chance.sample(usable, 200)
     for person in originals:
         name, at = person["primary_name"], chance.randrange(8)
