@@ -16,7 +16,9 @@ from reelbook.sources.catalogue import Catalogue
 MAX_AGE = 119
 
 
-def crew_period_overlap(catalogue: Catalogue, periods: Sequence[Period] = CREW_PERIODS) -> DataFrame:
+def crew_period_overlap(
+    catalogue: Catalogue, periods: Sequence[Period] = CREW_PERIODS
+) -> DataFrame:
     """How many people were active in each combination of the periods, and on how many titles."""
     active = [F.bool_or(period.holds("start_year")).alias(period.label) for period in periods]
     return (

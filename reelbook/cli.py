@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from reelbook.rankings.report import headline_rankings
 from reelbook.registry import all_jobs
 from reelbook.releases.loading import ReleaseRefused, load_strict, slim_table
 from reelbook.session import session_builder
@@ -20,6 +21,9 @@ from reelbook.storage.snapshots import publish, table_path
 from reelbook.timings.summaries import trial_statistics
 from reelbook.timings.trials import time_rankings
 
+# Enough for the whole of the combined report.
+_SHOWN_ROWS = 70
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Carry out a command and return the exit status: 1 for a missing file or a refused release."""
@@ -28,7 +32,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     if arguments.command == "list":
         _list_jobs()
         return 0
-    if arguments.command == "run" and arguments.release and not _takes(arguments.job, "release_dir"):
+    names_release = arguments.command == "run" and arguments.release
+    if names_release and not _takes(arguments.job, "release_dir"):
         parser.error(f"{arguments.job} takes no --release")
 
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -71,9 +76,14 @@ def _time(spark: SparkSession, arguments: argparse.Namespace) -> None:
     slim = Catalogue.of({layout: slim_table(release, layout) for layout in LAYOUTS})
     catalogue = slim.cached(arguments.partitions)
     timings = time_rankings(spark, catalogue, arguments.trials, arguments.run_id, arguments.variant)
+    if arguments.verbose:
+        for name, ranking in headline_rankings(spark, catalogue).items():
+            print(name)
+            ranking.show(_SHOWN_ROWS, truncate=False)
     catalogue.unpersist()
     if arguments.log_dir:
-        timings.coalesce(1).write.mode("append").parquet(table_path(arguments.log_dir, TIMINGS_TABLE))
+        log_path = table_path(arguments.log_dir, TIMINGS_TABLE)
+        timings.coalesce(1).write.mode("append").parquet(log_path)
     trial_statistics(timings, min_trials=1).orderBy("task_name").show(truncate=False)
 
 
@@ -98,7 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir")
     run.add_argument("--output", help="the folder to publish the result in")
     run.add_argument("--release", help="the folder of the release, if it isn't the data folder")
-    run.add_argument("--show", type=int, default=70, help="the number of rows to print")
+    run.add_argument("--show", type=int, default=_SHOWN_ROWS, help="the number of rows to print")
     run.set_defaults(action=_run)
 
     gate = commands.add_parser("gate", help="load a release, or fail if any line is malformed")
@@ -113,5 +123,6 @@ def _parser() -> argparse.ArgumentParser:
     timing.add_argument("--run-id", type=int, default=int(time.time()))
     timing.add_argument("--variant", default="baseline", help="the name of this set-up in the log")
     timing.add_argument("--log-dir", help="the data folder whose timings log is added to")
+    timing.add_argument("--verbose", action="store_true", help="print the rankings as well")
     timing.set_defaults(action=_time)
     return parser

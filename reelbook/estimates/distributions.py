@@ -36,12 +36,15 @@ def heavy_contributors(
 ) -> DataFrame:
     """The people who hold at least one in ``one_in`` of the periods' credits.
 
-    A frequent-items sketch of ``2 * one_in`` counters can't miss any of them. Only the ids that it
-    names are broadcast and counted, so no count is kept or shuffled for anyone else.
+    A frequent-items sketch with ``10 * one_in`` counters is off by less than half of that share,
+    so the ``2 * one_in`` ids that it puts first include all of these people. Only those ids are
+    broadcast and counted; no count is kept or shuffled for anyone else.
     """
     credits = save(dated_credits(catalogue, periods).select("nconst"))
-    frequent = credits.rows.freqItems(["nconst"], support=1 / (2 * one_in))
-    candidates = frequent.select(F.explode("nconst_freqItems").alias("nconst"))
+    frequent = F.call_function("approx_top_k", "nconst", F.lit(2 * one_in), F.lit(10 * one_in))
+    candidates = credits.rows.agg(frequent.alias("frequent")).select(
+        F.explode("frequent.item").alias("nconst")
+    )
     return (
         credits.rows.join(F.broadcast(candidates), "nconst", "left_semi")
         .groupBy("nconst")

@@ -15,7 +15,7 @@ def approx_crew_by_genre_decade(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_active_crew_by_span(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish a sketch of each year's people, and estimate the headcount of every span from them."""
+    """Publish a sketch of each year's people, and estimate every span's headcount from them."""
     sketches = headcounts.yearly_crew_sketches(Catalogue.read(spark, data_dir))
     return headcounts.active_crew_by_span(publish("yearly_crew_sketches", sketches, output_dir))
 

@@ -10,7 +10,7 @@ from reelbook.storage.snapshots import output_folder, publish
 
 
 def rating_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a table of which rating each title had when; a rerun takes in the new and late updates."""
+    """Keep a table of which rating each title had when; a rerun takes in new and late updates."""
     history = RatingHistory(spark, output_folder(spark, output_dir))
     history.add(read_updates(spark, data_dir))
     return history.read()
@@ -23,3 +23,9 @@ def month_end_ratings(
     ratings = Catalogue.read(spark, data_dir).ratings
     snapshots = month_ends.month_end_ratings(ratings, read_updates(spark, data_dir))
     return publish("month_end_ratings", snapshots, output_dir, partition_by=["month_start"])
+
+
+def month_end_top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each decade's three best genres as they stood at the end of each month."""
+    catalogue = Catalogue.read(spark, data_dir)
+    return month_ends.month_end_top_genres(catalogue, read_updates(spark, data_dir))

@@ -1,36 +1,69 @@
-"""The ratings table as it stood at the end of each month."""
+"""The ratings, and the ranking of genres, as they stood at the end of each month.
 
-from pyspark.sql import DataFrame, Window
+Each title is reduced to its last update per month, and that state holds for the months up to its
+next one. The months are those in which any update was published.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelbook.functions.ratings import is_rated
-from reelbook.operators.combine import latest_by
+from reelbook.operators.combine import latest_by, sum_by
+from reelbook.rankings.genres import genre_decade_totals, rank_decade_totals
+from reelbook.sources.catalogue import Catalogue
+
+_VALUES = ["average_rating", "num_votes"]
+
+# A state holds from the month with the first of these numbers up to that with the second.
+_SPAN = ["first_no", "until_no"]
 
 
 def month_end_ratings(ratings: DataFrame, updates: DataFrame) -> DataFrame:
-    """Every rated title at the end of every month in which an update was published.
+    """Every rated title at the end of every month."""
+    months = _published_months(updates)
+    return _rating_states(ratings, updates, months).select(_each_month(months), "tconst", *_VALUES)
 
-    Each title is reduced to its last update per month, and that state is repeated for the months
-    up to its next one. Only the list of months is gathered in one place.
+
+def month_end_top_genres(catalogue: Catalogue, updates: DataFrame) -> DataFrame:
+    """Each decade's best genres at the end of every month.
+
+    States are added up per span of months first, so only totals are repeated for each month.
     """
-    month = F.trunc(F.to_date("published_at"), "month")
-    names = updates.select(month.cast("string").alias("month")).distinct().orderBy("month")
-    months = F.lit([row.month for row in names.collect()]).cast("array<date>")
+    months = _published_months(updates)
+    states = _rating_states(catalogue.ratings, updates, months)
+    by_span = genre_decade_totals(catalogue.titles, states, within=_SPAN)
+    by_month = by_span.select(_each_month(months), "*").drop(*_SPAN)
+    totals = sum_by(by_month, ["month_start", "decade", "genre"])
+    return rank_decade_totals(totals, within=["month_start"])
+
 
-    values = ["average_rating", "num_votes"]
-    month_no = F.array_position(months, month).cast("int").alias("month_no")
+def _month() -> Column:
+    return F.trunc(F.to_date("published_at"), "month")
+
+
+def _published_months(updates: DataFrame) -> Column:
+    """The first days of the months, in order, as a constant: twelve per year of the feed."""
+    names = updates.select(_month().cast("string").alias("month")).distinct().collect()
+    return F.sort_array(F.lit([row.month for row in names]).cast("array<date>"))
+
+
+def _rating_states(ratings: DataFrame, updates: DataFrame, months: Column) -> DataFrame:
+    month_no = F.array_position(months, _month()).cast("int").alias("month_no")
     monthly = latest_by(
-        updates.select("tconst", month_no, "published_at", "update_id", *values),
+        updates.select("tconst", month_no, "published_at", "update_id", *_VALUES),
         keys=["tconst", "month_no"],
         order=["published_at", "update_id"],
     )
-    stored = ratings.select("tconst", F.lit(0).alias("month_no"), *values)
+    stored = ratings.select("tconst", F.lit(0).alias("month_no"), *_VALUES)
     next_state = F.lead("month_no").over(Window.partitionBy("tconst").orderBy("month_no"))
-    first_no = F.greatest("month_no", F.lit(1))
-    month_start = F.explode(F.slice(months, first_no, F.col("until_no") - first_no))
     return (
         stored.unionByName(monthly.select(*stored.columns))
+        .withColumn("first_no", F.greatest("month_no", F.lit(1)))
         .withColumn("until_no", F.coalesce(next_state, F.size(months) + 1))
         .where(is_rated())
-        .select(month_start.alias("month_start"), "tconst", *values)
     )
+
+
+def _each_month(months: Column) -> Column:
+    spanned = F.slice(months, F.col("first_no"), F.col("until_no") - F.col("first_no"))
+    return F.explode(spanned).alias("month_start")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelbook.functions.lists import distinct_items
 from reelbook.operators.skew import spread_join
-from reelbook.plans.credits import named_people
+from reelbook.plans.credits import ROLE_LISTS, named_people
 from reelbook.sources.catalogue import Catalogue
 
 
@@ -37,7 +37,7 @@ def crew_credit_bridge(catalogue: Catalogue) -> DataFrame:
         for (is_director, is_writer), people in people_by_roles.items()
     ]
     credits = (
-        catalogue.crew.withColumns({name: distinct_items(name) for name in ("directors", "writers")})
+        catalogue.crew.withColumns({name: distinct_items(name) for name in ROLE_LISTS.values()})
         .select("tconst", F.inline(F.array(*groups)))
         .select("tconst", F.explode("people").alias("nconst"), "is_director", "is_writer")
     )

@@ -30,7 +30,9 @@ def write_release_file(table: DataFrame, layout: Layout, path: str) -> None:
     first_part.union(lines).write.option("maxRecordsPerFile", 0).text(path, lineSep="\n")
 
 
-def export_catalogue(spark: SparkSession, catalogue: Catalogue, output_dir: str | None) -> DataFrame:
+def export_catalogue(
+    spark: SparkSession, catalogue: Catalogue, output_dir: str | None
+) -> DataFrame:
     """Publish the four tables as a release, and return its data lines as they were written."""
     with publishing(spark, output_dir) as snapshot:
 

@@ -74,7 +74,8 @@ def read_profiles(spark: SparkSession, profiles_dir: str) -> DataFrame:
         written = {n for n in files.list_names(spark, version.path) if n.startswith("decade=")}
         folders = [files.child(version.path, name) for name in sorted(written - seen)]
         if folders or not parts:
-            parts.append(spark.read.schema(schema).option("basePath", version.path).parquet(*folders))
+            reader = spark.read.schema(schema).option("basePath", version.path)
+            parts.append(reader.parquet(*folders))
         seen |= written
     if not parts:
         raise FileNotFoundError(f"no title profiles have been published in {profiles_dir}")

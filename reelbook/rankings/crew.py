@@ -15,6 +15,7 @@ from reelbook.functions.ratings import Acclaim, mean_of_tenths, mean_rating, rat
 from reelbook.functions.years import Period, in_any_period, period_start
 from reelbook.operators.ordering import number_rows
 from reelbook.operators.ranking import top_k, top_k_per_group
+from reelbook.operators.sizing import fits_broadcast, join_few
 from reelbook.operators.skew import join_group_aggregates
 from reelbook.plans.credits import (
     ROLE_LISTS,
@@ -23,10 +24,38 @@ from reelbook.plans.credits import (
     by_person,
     by_role_and_person,
     dated_credits,
+    named_people,
 )
 from reelbook.plans.titles import by_genre
 from reelbook.sources.catalogue import Catalogue
-from reelbook.storage.scratch import materialize
+from reelbook.storage.scratch import materialize, save
+
+# Names are first looked up for this many of the best scores per place in a ranking.
+_SHORTLISTED_PER_PLACE = 100
+
+
+def best_first(score: str) -> list[Column]:
+    """The order of every ranking of people: by score, then by name and id."""
+    return [F.desc(score), F.asc("primary_name"), F.asc("nconst")]
+
+
+def top_named(scores: DataFrame, people: DataFrame, score: str, places: int) -> DataFrame:
+    """The first ``places`` people of ``scores`` who have a name, in order.
+
+    Joining everyone to their name would shuffle the whole people table to fill a few rows. A
+    shortlist of the best scores is broadcast instead. It settles the ranking if enough named people
+    on it beat everyone who was left off; only otherwise is everyone joined after all.
+    """
+    if not fits_broadcast(named_people(people)):
+        size = places * _SHORTLISTED_PER_PLACE
+        shortlist = save(scores.orderBy(F.desc(score)).limit(size), lowest=F.min(score))
+        named = save(
+            attach_names(F.broadcast(shortlist.rows), people),
+            clear_winners=F.count_if(F.col(score) > shortlist.measures["lowest"]),
+        )
+        if shortlist.count < size or named.measures["clear_winners"] >= places:
+            return top_k(named.rows, best_first(score), places)
+    return top_k(attach_names(scores, people), best_first(score), places)
 
 
 def acclaimed_film_totals(
@@ -43,9 +72,9 @@ def acclaimed_film_totals(
     """
     sign = F.col("sign") if "sign" in ratings.columns else F.lit(1)
     items = split_list if count_repeats else distinct_items
+    credited = crew.where(F.isnotnull(ROLE_LISTS[role]))
     return (
-        crew.where(F.isnotnull(ROLE_LISTS[role]))
-        .join(ratings.where(acclaim.reached()), "tconst")
+        join_few(credited, ratings.where(acclaim.reached()), "tconst")
         .withColumn("nconst", F.explode(items(ROLE_LISTS[role])))
         .groupBy("nconst")
         .agg(F.sum(sign).alias("film_count"), F.sum(sign * rating_tenths()).alias("rating_tenths"))
@@ -63,7 +92,7 @@ def rank_film_totals(
     eligible = totals.where(F.col("film_count") >= min_films).select(
         "nconst", "film_count", average.alias("avg_rating")
     )
-    return top_k(attach_names(eligible, people), _best_first("avg_rating"), places)
+    return top_named(eligible, people, "avg_rating", places)
 
 
 def top_directors(
@@ -86,35 +115,31 @@ def top_crew_by_genre(
     places: int = defaults.CREW_PLACES,
 ) -> DataFrame:
     """The best directors and the best writers of each genre, over its acclaimed titles."""
-    acclaimed = (
-        catalogue.ratings.where(acclaim.reached())
-        .join(catalogue.titles.select("tconst", "genres"), "tconst")
-        .join(catalogue.crew, "tconst")
-    )
+    acclaimed = catalogue.ratings.where(acclaim.reached())
+    titles = join_few(catalogue.titles.select("tconst", "genres"), acclaimed, "tconst")
     eligible = (
-        by_role_and_person(by_genre(acclaimed))
+        by_role_and_person(by_genre(join_few(catalogue.crew, titles, "tconst")))
         .groupBy("genre", "crew_role", "nconst")
         .agg(F.count("*").alias("film_count"), mean_rating().alias("avg_rating"))
         .where(F.col("film_count") >= min_films)
     )
-    named = attach_names(eligible, catalogue.people)
-    best = top_k_per_group(named, ["genre", "crew_role"], _best_first("avg_rating"), places)
+    named = join_few(named_people(catalogue.people), eligible, "nconst")
+    best = top_k_per_group(named, ["genre", "crew_role"], best_first("avg_rating"), places)
     return best.select(
         "genre", "crew_role", "place", "nconst", "primary_name", "film_count", "avg_rating"
     )
 
 
-def named_contributions(
+def count_contributions(
     catalogue: Catalogue,
     periods: Sequence[Period] = defaults.CREW_PERIODS,
     roles: Sequence[str] = ROLES,
 ) -> DataFrame:
-    """How many titles of the periods credit each named person. Two roles on a title count once."""
+    """How many titles of the periods credit each id. Two roles on a title count once."""
     titles = catalogue.titles.where(in_any_period("start_year", periods))
     crew = catalogue.crew.dropna(how="all", subset=[ROLE_LISTS[role] for role in roles])
     credits = by_person(crew.join(titles, "tconst", "left_semi"), roles)
-    counts = credits.groupBy("nconst").agg(F.count("*").alias("contributions"))
-    return attach_names(counts, catalogue.people)
+    return credits.groupBy("nconst").agg(F.count("*").alias("contributions"))
 
 
 def prolific_crew(
@@ -124,16 +149,16 @@ def prolific_crew(
     places: int = defaults.CREW_PLACES,
 ) -> DataFrame:
     """The people who directed or wrote the most titles in the periods together."""
-    contributions = named_contributions(catalogue, periods, roles)
-    return top_k(contributions, _best_first("contributions"), places)
+    counts = count_contributions(catalogue, periods, roles)
+    return top_named(counts, catalogue.people, "contributions", places)
 
 
 def crew_leaderboard(
     catalogue: Catalogue, periods: Sequence[Period] = defaults.CREW_PERIODS
 ) -> DataFrame:
     """Everyone's ``place`` by contributions, and the ``shared_place`` of those with as many."""
-    contributions = materialize(named_contributions(catalogue, periods))
-    placed = number_rows(contributions, _best_first("contributions"), "place")
+    named = materialize(attach_names(count_contributions(catalogue, periods), catalogue.people))
+    placed = number_rows(named, best_first("contributions"), "place")
     return (
         join_group_aggregates(placed, ["contributions"], F.min("place").alias("shared_place"))
         .select("place", "shared_place", "nconst", "primary_name", "contributions")
@@ -153,7 +178,7 @@ def prolific_crew_by_period(
         .agg(F.count("*").alias("contributions"))
     )
     standings = materialize(attach_names(counts, catalogue.people))
-    order = _best_first("contributions")
+    order = best_first("contributions")
     leaders = materialize(top_k_per_group(standings, ["period_start"], order, places))
     previous = _previous_places(standings, leaders, sorted(period.first for period in periods))
     return leaders.join(previous, ["period_start", "nconst"], "left").select(
@@ -170,18 +195,11 @@ def _previous_places(standings: DataFrame, leaders: DataFrame, starts: list[int]
     next_start = F.get(all_starts, F.array_position(all_starts, F.col("period_start")).cast("int"))
     standing = F.struct((-F.col("contributions")).alias("deficit"), "primary_name", "nconst")
     earlier = standings.select(next_start.alias("period_start"), "nconst", standing.alias("stood"))
-    leaders_then = (
-        earlier.join(F.broadcast(leaders), ["period_start", "nconst"], "left_semi")
-        .select("period_start", "nconst", F.col("stood").alias("leader_stood"))
-    )
+    leaders_then = earlier.join(F.broadcast(leaders), ["period_start", "nconst"], "left_semi")
     return (
         earlier.drop("nconst")
-        .join(F.broadcast(leaders_then), "period_start")
+        .join(F.broadcast(leaders_then.withColumnRenamed("stood", "leader_stood")), "period_start")
         .where(F.col("stood") <= F.col("leader_stood"))
         .groupBy("period_start", "nconst")
         .agg(F.count("*").alias("previous_place"))
     )
-
-
-def _best_first(score: str) -> list[Column]:
-    return [F.desc(score), F.asc("primary_name"), F.asc("nconst")]

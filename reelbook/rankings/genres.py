@@ -9,7 +9,7 @@ from reelbook import defaults
 from reelbook.functions.ratings import mean_of_points, rating_points
 from reelbook.functions.years import Period, in_any_period
 from reelbook.operators.ranking import top_k, top_k_per_group
-from reelbook.plans.titles import by_genre, of_types, rated_titles
+from reelbook.plans.titles import by_genre, of_types, rated_titles, totals_by_genre
 from reelbook.sources.catalogue import Catalogue
 
 
@@ -50,24 +50,25 @@ def genre_growth(
 
 
 def genre_decade_totals(
-    titles: DataFrame, ratings: DataFrame, years: Period = defaults.PLAUSIBLE_YEARS
+    titles: DataFrame,
+    ratings: DataFrame,
+    years: Period = defaults.PLAUSIBLE_YEARS,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """``title_count``, ``total_votes`` and ``rating_points`` of each decade and genre.
 
     The totals are exact and can be added to each other. If ``ratings`` has a ``sign`` column, rows
     with -1 are taken back, and the result is the change to add to totals kept from before.
+    ``within`` names further columns to keep apart.
     """
     sign = F.col("sign") if "sign" in ratings.columns else F.lit(1)
     points = F.when(sign > 0, rating_points()).otherwise(-rating_points())
-    with_genres = titles.where(F.isnotnull("genres"))
-    return (
-        by_genre(rated_titles(with_genres, ratings, years))
-        .groupBy("decade", "genre")
-        .agg(
-            F.sum(sign).alias("title_count"),
-            F.sum(sign.cast("long") * F.col("num_votes")).alias("total_votes"),
-            F.sum(points).alias("rating_points"),
-        )
+    return totals_by_genre(
+        rated_titles(titles.where(F.isnotnull("genres")), ratings, years),
+        [*within, "decade"],
+        title_count=F.sum(sign),
+        total_votes=F.sum(sign.cast("long") * F.col("num_votes")),
+        rating_points=F.sum(points),
     )
 
 
@@ -82,14 +83,15 @@ def rank_decade_totals(
     min_titles: int = defaults.MIN_GENRE_TITLES,
     places: int = defaults.GENRES_PER_DECADE,
     keep_ties: bool = False,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """The best genres of each decade, given ``genre_decade_totals``. Unvoted genres come last."""
     rated = with_weighted_avg(totals.where(F.col("title_count") >= min_titles))
     order = [F.desc_nulls_last("weighted_avg")]
     if not keep_ties:
         order.append(F.asc("genre"))
-    best = top_k_per_group(rated, ["decade"], order, places, keep_ties)
-    return best.select("decade", "place", "genre", "title_count", "weighted_avg")
+    best = top_k_per_group(rated, [*within, "decade"], order, places, keep_ties)
+    return best.select(*within, "decade", "place", "genre", "title_count", "weighted_avg")
 
 
 def top_genres_by_decade(
@@ -115,7 +117,8 @@ def top_genres_by_decade_nested(
     places: int = defaults.GENRES_PER_DECADE,
 ) -> DataFrame:
     """One row per decade with the list of its best genres, including all that tie for a place."""
-    best = top_genres_by_decade(catalogue, years, min_titles, places, keep_ties=True)
+    totals = genre_decade_totals(catalogue.titles, catalogue.ratings, years)
+    best = rank_decade_totals(totals, min_titles, places, keep_ties=True)
     in_order = F.sort_array(F.collect_list(F.struct("place", "genre", "weighted_avg")))
     top_genres = F.transform(in_order, lambda entry: entry.dropFields("place"))
     return best.groupBy("decade").agg(top_genres.alias("top_genres")).orderBy("decade")

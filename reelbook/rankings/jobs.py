@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelbook.rankings import crew, genres, titles
-from reelbook.rankings.report import publish_report
+from reelbook.rankings import crew, genres, report, robustness, titles
 from reelbook.sources.catalogue import Catalogue
 from reelbook.sources.release import Release
 from reelbook.storage.snapshots import publish
@@ -13,7 +12,15 @@ def catalogue_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the four files of a release and publish the four headline rankings."""
-    return publish_report(Release(spark, data_dir), output_dir)
+    return report.publish_report(Release(spark, data_dir), output_dir)
+
+
+def ranking_changes(
+    spark: SparkSession, data_dir: str, release_dir: str | None = None
+) -> DataFrame:
+    """Who would enter, leave, rise or fall in the headline rankings with the next release."""
+    release = Release(spark, release_dir or data_dir)
+    return report.ranking_changes(Catalogue.read(spark, data_dir), release)
 
 
 def genre_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +74,13 @@ def top_titles_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rated title's percentile within its type and decade, by rating and by votes."""
     return titles.rating_percentiles(Catalogue.read(spark, data_dir))
+
+
+def top_directors_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best directors under looser and stricter thresholds for votes and rating."""
+    return robustness.top_directors_by_threshold(Catalogue.read(spark, data_dir))
+
+
+def top_genres_without_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each decade's three best genres with and without each genre's most voted title."""
+    return robustness.top_genres_without_hits(Catalogue.read(spark, data_dir))

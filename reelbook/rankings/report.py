@@ -1,17 +1,21 @@
 """The four headline rankings, straight from the files of a release."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.concurrency import map_concurrently
 from reelbook.operators.combine import union_all
 from reelbook.rankings.crew import prolific_crew, top_directors
 from reelbook.rankings.genres import genre_growth, top_genres_by_decade
-from reelbook.releases.offers import offers, save_offers
-from reelbook.releases.quarantine import QUARANTINE_TABLE, rejected_lines
+from reelbook.releases.loading import SLIM_COLUMNS
+from reelbook.releases.offers import OFFER_COLUMNS, offers, save_offers
+from reelbook.releases.quarantine import QUARANTINE_TABLE, all_rejected_lines
 from reelbook.sources.catalogue import Catalogue
-from reelbook.sources.layouts import LAYOUTS
+from reelbook.sources.layouts import LAYOUTS, Layout
 from reelbook.sources.release import Release
+from reelbook.storage.scratch import Saved
 from reelbook.storage.snapshots import publishing
 
 HEADLINE_RANKINGS = {
@@ -39,24 +43,70 @@ _REPORT_TYPES = {
 }
 
 
+def headline_rankings(spark: SparkSession, catalogue: Catalogue) -> dict[str, DataFrame]:
+    """The four rankings of a catalogue, by name."""
+    return map_concurrently(
+        spark, lambda name: HEADLINE_RANKINGS[name](catalogue), HEADLINE_RANKINGS
+    )
+
+
 def publish_report(release: Release, output_dir: str | None) -> DataFrame:
     """Load each file once, publish the rankings and the quarantine, and return all rankings.
 
     Identical lines count once. Bad lines, and ids whose good lines disagree, are quarantined.
     """
-    spark = release.spark
-    loaded = map_concurrently(spark, lambda layout: save_offers(offers(release, layout)), LAYOUTS)
-    catalogue = Catalogue.of(
-        {layout: loaded[layout].rows.where("offered").select(*layout.columns) for layout in LAYOUTS}
+    loaded = _load_offers(release)
+    rankings = headline_rankings(release.spark, _offered_catalogue(loaded))
+    quarantine = all_rejected_lines(release, loaded)
+    with publishing(release.spark, output_dir) as snapshot:
+        stored = snapshot.write_all({**rankings, QUARANTINE_TABLE: quarantine})
+    return _as_report(stored).orderBy("analysis", "decade", "place")
+
+
+def ranking_changes(catalogue: Catalogue, release: Release) -> DataFrame:
+    """Every genre and person in a headline ranking of the catalogue or of the release.
+
+    ``movement`` says whether they ``entered``, ``left``, ``rose``, ``fell`` or ``held`` their
+    place. A damaged release shows here before it is merged.
+    """
+    sides = {"old": catalogue, "new": _offered_catalogue(_load_offers(release))}
+    reports = union_all(
+        _as_report(headline_rankings(release.spark, tables)).withColumn("side", F.lit(side))
+        for side, tables in sides.items()
     )
-    tables = {name: ranking(catalogue) for name, ranking in HEADLINE_RANKINGS.items()}
-    tables[QUARANTINE_TABLE] = union_all(
-        rejected_lines(release, layout, loaded[layout]) for layout in LAYOUTS
+    figures = [
+        F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{side}_{name}")
+        for name in ("place", "score")
+        for side in sides
+    ]
+    newest_name = F.max_by("primary_name", F.col("side") == "new").alias("primary_name")
+    old, new = F.col("old_place"), F.col("new_place")
+    movement = (
+        F.when(old.isNull(), "entered")
+        .when(new.isNull(), "left")
+        .when(new < old, "rose")
+        .when(new > old, "fell")
+        .otherwise("held")
     )
-    with publishing(spark, output_dir) as snapshot:
-        stored = snapshot.write_all(tables)
-    report = union_all(_as_report_rows(name, stored[name]) for name in HEADLINE_RANKINGS)
-    return report.orderBy("analysis", "decade", "place")
+    compared = reports.groupBy("analysis", "decade", "item").agg(newest_name, *figures)
+    return compared.withColumn("movement", movement)
+
+
+def _load_offers(release: Release) -> dict[Layout, Saved]:
+    """Check and settle every file in full, keeping only the columns that the rankings read."""
+
+    def load(layout: Layout) -> Saved:
+        return save_offers(offers(release, layout).select(*SLIM_COLUMNS[layout], *OFFER_COLUMNS))
+
+    return map_concurrently(release.spark, load, LAYOUTS)
+
+
+def _offered_catalogue(loaded: Mapping[Layout, Saved]) -> Catalogue:
+    return Catalogue(lambda layout: loaded[layout].rows.where("offered").drop(*OFFER_COLUMNS))
+
+
+def _as_report(rankings: Mapping[str, DataFrame]) -> DataFrame:
+    return union_all(_as_report_rows(name, rankings[name]) for name in HEADLINE_RANKINGS)
 
 
 def _as_report_rows(analysis: str, ranking: DataFrame) -> DataFrame:

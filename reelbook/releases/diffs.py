@@ -15,7 +15,9 @@ def title_diff(catalogue: Catalogue, release: Release) -> DataFrame:
     """The titles that are ``added``, ``missing`` or ``changed``, and the columns that changed."""
     updated = F.col("outcome") == "updated"
     change_type = (
-        F.when(updated, "changed").when(F.col("outcome") == "inserted", "added").otherwise("missing")
+        F.when(updated, "changed")
+        .when(F.col("outcome") == "inserted", "added")
+        .otherwise("missing")
     )
     differing = [
         F.when(updated & ~F.col(f"before.{name}").eqNullSafe(F.col(f"after.{name}")), name)

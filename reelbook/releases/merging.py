@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelbook.concurrency import map_concurrently
 from reelbook.operators.combine import union_all
 from reelbook.releases.offers import offers, save_offers
-from reelbook.releases.quarantine import QUARANTINE_TABLE, rejected_lines
+from reelbook.releases.quarantine import QUARANTINE_TABLE, all_rejected_lines
 from reelbook.sources.catalogue import Catalogue
 from reelbook.sources.layouts import RATINGS, Layout
 from reelbook.sources.release import Release
@@ -59,9 +59,7 @@ def refresh_catalogue(catalogue: Catalogue, release: Release, output_dir: str |
         layout.table: saved.rows.where(stays).select(layout.key, "after.*")
         for layout, saved in merged.items()
     }
-    tables[QUARANTINE_TABLE] = union_all(
-        rejected_lines(release, layout, saved) for layout, saved in merged.items()
-    )
+    tables[QUARANTINE_TABLE] = all_rejected_lines(release, merged)
     with publishing(release.spark, output_dir) as snapshot:
         snapshot.write_all(tables)
     counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES]
@@ -87,7 +85,7 @@ def upsert_ratings(catalogue: Catalogue, release: Release, output_dir: str | Non
     merged = save_offers(compare(catalogue, release, RATINGS).drop("before"))
     tables = {
         RATINGS.table: upserted_ratings(merged.rows),
-        QUARANTINE_TABLE: rejected_lines(release, RATINGS, merged),
+        QUARANTINE_TABLE: all_rejected_lines(release, {RATINGS: merged}),
     }
     with publishing(release.spark, output_dir) as snapshot:
         return snapshot.write_all(tables)[RATINGS.table]

@@ -12,6 +12,8 @@ from reelbook.sources.parsing import is_good, parse_fields
 from reelbook.sources.release import Release
 from reelbook.storage.scratch import Saved, save
 
+OFFER_COLUMNS = ("offered", "conflicting", "line_count")
+
 
 def offers(release: Release, layout: Layout) -> DataFrame:
     """One row per id that starts a data line, with ``offered``, ``conflicting`` and ``line_count``.
@@ -33,7 +35,7 @@ def offers(release: Release, layout: Layout) -> DataFrame:
         )
     )
     typed = parse_fields(settled, layout)
-    return typed.select(*layout.columns, "offered", "conflicting", "line_count")
+    return typed.select(*layout.columns, *OFFER_COLUMNS)
 
 
 def save_offers(rows: DataFrame) -> Saved:

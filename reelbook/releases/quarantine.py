@@ -1,14 +1,18 @@
 """The lines of a release that are set aside, unchanged, so that they can be repaired."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelbook.concurrency import map_concurrently
 from reelbook.operators.combine import union_all
+from reelbook.operators.sizing import fits_broadcast
 from reelbook.operators.skew import HotKeys
 from reelbook.sources.layouts import Layout
 from reelbook.sources.parsing import data_lines, is_good, line_id
 from reelbook.sources.release import Release
-from reelbook.storage.scratch import Saved
+from reelbook.storage.scratch import Saved, materialize
 
 QUARANTINE_TABLE = "quarantine"
 
@@ -24,21 +28,14 @@ def all_bad_lines(release: Release) -> DataFrame:
     return union_all(bad_lines(release.parsed(layout), layout) for layout in release.layouts)
 
 
-def rejected_lines(release: Release, layout: Layout, saved_offers: Saved) -> DataFrame:
-    """A file's malformed lines, and its good lines that conflict, with the reason ``conflict``."""
-    conflicts = saved_offers.rows.where("conflicting")
-    hot = HotKeys(
-        conflicts,
-        [layout.key],
-        weight="line_count",
-        largest=saved_offers.measures["largest_conflict"] or 0,
+def all_rejected_lines(release: Release, saved_offers: Mapping[Layout, Saved]) -> DataFrame:
+    """The files' malformed lines, and their good lines that conflict, as a ``conflict``."""
+    rejected = map_concurrently(
+        release.spark,
+        lambda layout: _rejected_lines(release, layout, saved_offers[layout]),
+        saved_offers,
     )
-    # Lines without an id are bad anyway; a stand-in keeps them from all meeting in one task.
-    key = F.coalesce(layout.key, F.col("line_no").cast("string")).alias(layout.key)
-    lines = release.parsed(layout).select(key, "line_no", "reason", "raw_line")
-    marked = hot.join(lines, conflicts.select(layout.key, "conflicting"), "left")
-    reason = F.coalesce("reason", F.when(F.col("conflicting"), "conflict"))
-    return bad_lines(marked.withColumn("reason", reason), layout)
+    return union_all(rejected.values())
 
 
 def repeated_ids(release: Release) -> DataFrame:
@@ -62,3 +59,18 @@ def repeated_ids(release: Release) -> DataFrame:
         )
         .where(F.isnotnull("row_id") & (F.col("line_count") > 1))
     )
+
+
+def _rejected_lines(release: Release, layout: Layout, offers: Saved) -> DataFrame:
+    largest = offers.measures["largest_conflict"]
+    if largest is None:
+        return bad_lines(release.parsed(layout), layout)
+    conflicts = offers.rows.where("conflicting").select(layout.key, "line_count")
+    if not fits_broadcast(conflicts):
+        conflicts = materialize(conflicts)
+    hot = HotKeys(conflicts, [layout.key], weight="line_count", largest=largest)
+    # Lines without an id are bad anyway; a stand-in keeps them from all meeting in one task.
+    key = F.coalesce(layout.key, F.col("line_no").cast("string")).alias(layout.key)
+    lines = release.parsed(layout).select(key, "line_no", "reason", "raw_line")
+    reason = F.coalesce("reason", F.when(F.isnotnull("line_count"), "conflict"))
+    return bad_lines(hot.join(lines, conflicts, "left").withColumn("reason", reason), layout)

@@ -34,7 +34,7 @@ class AppendTable:
         return self._versions.next_step()
 
     def read(self, before: int | None = None, narrow: Narrowing | None = None) -> DataFrame:
-        """The table as it is, or as it was before a step. ``narrow`` drops rows ahead of merging."""
+        """The table now, or as it was before a step. ``narrow`` drops rows ahead of merging."""
         rows = self._scan(self._versions.live(before))
         return self._merge(narrow(rows) if narrow else rows)
 

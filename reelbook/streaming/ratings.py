@@ -109,7 +109,8 @@ class TopGenresByDecade(_RatingRanking):
     """Each decade's best genres by the current ratings."""
 
     totals_schema = """
-        decade int, genre string, title_count bigint, total_votes bigint, rating_points decimal(24,1)
+        decade int, genre string,
+        title_count bigint, total_votes bigint, rating_points decimal(24,1)
     """
     totals_keys = ["decade", "genre"]
     ranking_schema = "decade int, place int, genre string, title_count bigint, weighted_avg double"

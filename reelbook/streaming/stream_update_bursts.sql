@@ -6,7 +6,8 @@ WITH marked AS (
     FROM (SELECT DISTINCT * FROM rating_updates)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY tconst ORDER BY published_at) AS burst
+    SELECT
+        *, count(*) FILTER (after_pause) OVER (PARTITION BY tconst ORDER BY published_at) AS burst
     FROM marked
 )
 SELECT

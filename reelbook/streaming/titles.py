@@ -52,7 +52,7 @@ class TitleIngest(StreamJob):
 
 
 class GenreGrowth(StreamJob):
-    """From a stream of titles: the growth ranking of all genres. Spark keeps two counts per genre."""
+    """From a stream of titles: all genres ranked by growth. Spark keeps two counts per genre."""
 
     output_mode = "complete"
 

@@ -14,3 +14,8 @@ def trial_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def variant_runtime_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much time the rewrite saved against the baseline in each logged run."""
     return summaries.variant_runtime_comparison(read_timings(spark, data_dir))
+
+
+def task_speedups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rewrite's speed-up on each task of each run, and whether it stands out from the noise."""
+    return summaries.task_speedups(read_timings(spark, data_dir))

@@ -28,22 +28,52 @@ def variant_runtime_comparison(
     timings: DataFrame, baseline: str = "baseline", rewrite: str = "rewrite"
 ) -> DataFrame:
     """Per run, the summed mean times of the tasks that both implementations completed."""
-
-    def mean_time(variant: str) -> Column:
-        return F.avg(F.when(F.col("variant_name") == variant, F.col("elapsed_ms")))
-
-    saved = F.col("baseline_ms") - F.col("rewrite_ms")
     return (
-        measured_trials(timings)
-        .where(F.col("variant_name").isin(baseline, rewrite))
-        .groupBy("run_id", "task_name")
-        .agg(mean_time(baseline).alias("baseline_ms"), mean_time(rewrite).alias("rewrite_ms"))
-        .where(F.isnotnull("baseline_ms") & F.isnotnull("rewrite_ms"))
+        _side_by_side(timings, baseline, rewrite)
         .groupBy("run_id")
         .agg(
             F.count("*").alias("tasks"),
             F.sum("baseline_ms").alias("baseline_ms"),
             F.sum("rewrite_ms").alias("rewrite_ms"),
         )
-        .withColumn("reduction_pct", F.try_divide(100 * saved, "baseline_ms"))
+        .withColumn("reduction_pct", F.try_divide(100 * _time_saved(), "baseline_ms"))
+    )
+
+
+def task_speedups(
+    timings: DataFrame, baseline: str = "baseline", rewrite: str = "rewrite"
+) -> DataFrame:
+    """Per run and task, how many times faster the rewrite is, and how far that is beyond noise.
+
+    ``t_score`` is Welch's: the time saved in standard errors. It is null unless both sides have two
+    trials and the times vary.
+    """
+    standard_error = F.sqrt(F.col("baseline_variance") + F.col("rewrite_variance"))
+    return _side_by_side(timings, baseline, rewrite).select(
+        "run_id",
+        "task_name",
+        "baseline_ms",
+        "rewrite_ms",
+        F.try_divide("baseline_ms", "rewrite_ms").alias("speedup"),
+        F.try_divide(_time_saved(), standard_error).alias("t_score"),
     )
+
+
+def _side_by_side(timings: DataFrame, baseline: str, rewrite: str) -> DataFrame:
+    """The tasks that both sides completed in a run, with each side's mean time and its variance."""
+    figures = []
+    for side, variant in (("baseline", baseline), ("rewrite", rewrite)):
+        elapsed = F.when(F.col("variant_name") == variant, F.col("elapsed_ms"))
+        variance = F.try_divide(F.var_samp(elapsed), F.count(elapsed))
+        figures += [F.avg(elapsed).alias(f"{side}_ms"), variance.alias(f"{side}_variance")]
+    return (
+        measured_trials(timings)
+        .where(F.col("variant_name").isin(baseline, rewrite))
+        .groupBy("run_id", "task_name")
+        .agg(*figures)
+        .where(F.isnotnull("baseline_ms") & F.isnotnull("rewrite_ms"))
+    )
+
+
+def _time_saved() -> Column:
+    return F.col("baseline_ms") - F.col("rewrite_ms")

@@ -68,9 +68,10 @@ def test_the_gate_refuses_a_damaged_release(spark, odd_dir, tmp_path, capsys):
     assert not list(tmp_path.iterdir())
 
 
-def test_timed_set_ups_can_be_compared_from_the_log(spark, release_dir, tmp_path):
+def test_timed_set_ups_can_be_compared_from_the_log(spark, release_dir, tmp_path, capsys):
     command = ["time", release_dir, "--trials", "2", "--run-id", "5", "--log-dir", str(tmp_path)]
-    assert main(command) == 0
+    assert main([*command, "--verbose"]) == 0
+    assert "contributions" in capsys.readouterr().out
     assert main([*command, "--variant", "rewrite", "--partitions", "2"]) == 0
     assert [row[3] for row in tuples(trial_statistics(spark, tmp_path))] == [2] * 8
     assert [row[:2] for row in tuples(variant_runtime_comparison(spark, tmp_path))] == [(5, 4)]

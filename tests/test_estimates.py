@@ -2,20 +2,18 @@
 
 import bisect
 
+from pyspark.sql import functions as F
+
+from reelbook import Catalogue
 from reelbook.definitions import sql_definition
-from reelbook.estimates import headcounts, jobs
+from reelbook.estimates import distributions, headcounts, jobs
+from reelbook.sources.layouts import CREW, TITLES
 from reelbook.storage.snapshots import read_published
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_matches_definition, assert_same_rows, run_sql, tuples
 
 
 def test_people_per_genre_and_decade_are_close_and_titles_exact(spark, data_dir):
-    exact = f"""
-        SELECT decade, genre, count(DISTINCT tconst), count(DISTINCT nconst)
-        FROM ({sql_definition("title_genres")}) JOIN ({sql_definition("role_credits")}) USING (tconst)
-        WHERE start_year BETWEEN 1900 AND 2029
-        GROUP BY ALL
-    """
-    expected = sorted(tuples(run_sql(data_dir, exact)))
+    expected = sorted(tuples(run_sql(data_dir, sql_definition("exact_crew_by_genre_decade"))))
     found = sorted(tuples(jobs.approx_crew_by_genre_decade(spark, data_dir)))
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert all(abs(a[3] - b[3]) <= max(2, 0.05 * b[3]) for a, b in zip(found, expected))
@@ -42,12 +40,7 @@ def test_spans_are_estimated_from_the_stored_sketches(spark, data_dir, tmp_path)
 
 
 def test_vote_quantiles_are_within_a_thousandth_of_their_rank(spark, data_dir):
-    exact = """
-        SELECT title_type, list(num_votes ORDER BY num_votes)
-        FROM title_basics JOIN title_ratings USING (tconst)
-        GROUP BY title_type
-    """
-    votes_of = dict(tuples(run_sql(data_dir, exact)))
+    votes_of = dict(tuples(run_sql(data_dir, sql_definition("sorted_votes_by_type"))))
     found = jobs.approx_vote_quantiles(spark, data_dir)
     assert_same_rows(
         found.drop("votes"),
@@ -59,18 +52,21 @@ def test_vote_quantiles_are_within_a_thousandth_of_their_rank(spark, data_dir):
         assert bisect.bisect_right(votes_of[title_type], votes) >= titles * (pct - 0.1) / 100 - 1
 
 
-def test_heavy_contributors_are_all_found_with_exact_counts(spark, data_dir):
-    _check_heavy_contributors(spark, data_dir)
-
+def test_heavy_contributors_among_more_people_than_counters(spark, large_dir):
+    found = jobs.approx_prolific_crew(spark, large_dir)
+    assert_matches_definition(found, "approx_prolific_crew", large_dir)
 
-def test_heavy_contributors_among_far_more_people_than_counters(spark, large_dir):
-    _check_heavy_contributors(spark, large_dir)
 
-
-def _check_heavy_contributors(spark, data_dir):
-    exact = f"""
-        SELECT nconst, count(*) FROM ({sql_definition("period_credits")})
-        GROUP BY nconst
-        QUALIFY 1000 * count(*) >= sum(count(*)) OVER ()
-    """
-    assert_same_rows(jobs.approx_prolific_crew(spark, data_dir), tuples(run_sql(data_dir, exact)))
+def test_a_contributor_right_at_the_threshold_is_found_in_a_crowd(spark):
+    number = F.col("id")
+    director = (
+        F.when(number % 1000 == 0, "enough")
+        .when((number % 1000 == 1) & (number > 1), "one_short")
+        .when(number % 3 == 0, "everywhere")
+        .otherwise(number.cast("string"))
+    )
+    titles = spark.range(400_000).withColumn("tconst", number.cast("string"))
+    crew = titles.select("tconst", director.alias("directors"), F.lit("").alias("writers"))
+    catalogue = Catalogue.of({TITLES: titles.withColumn("start_year", F.lit(2015)), CREW: crew})
+    found = dict(tuples(distributions.heavy_contributors(catalogue)))
+    assert (found.keys(), found["enough"]) == ({"enough", "everywhere"}, 400)

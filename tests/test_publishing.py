@@ -102,15 +102,17 @@ def test_the_sample_is_a_tenth_with_exactly_its_dependent_rows(spark, data_dir,
     listed = jobs.catalogue_sample(spark, data_dir, tmp_path)
     drawn = {row_id for table, row_id in tuples(listed) if table == "title_basics"}
     source = stored_tables(data_dir)
-    for title_type, titles in Counter(row["title_type"] for row in source["title_basics"]).items():
-        of_type = {row["tconst"] for row in source["title_basics"] if row["title_type"] == title_type}
-        assert abs(len(drawn & of_type) - titles / 10) <= 2 + 1.5 * math.sqrt(titles)
+    type_of = {row["tconst"]: row["title_type"] for row in source["title_basics"]}
+    drawn_by_type = Counter(type_of[tconst] for tconst in drawn)
+    for title_type, titles in Counter(type_of.values()).items():
+        assert abs(drawn_by_type[title_type] - titles / 10) <= 2 + 1.5 * math.sqrt(titles)
 
     crews = [row for row in source["title_crew"] if row["tconst"] in drawn]
     wanted = drawn | {nconst for row in crews for nconst in items(row["directors"], row["writers"])}
     sample, expected_ids = Catalogue.read(spark, tmp_path), []
     for layout in LAYOUTS:
-        expected = [tuple(row.values()) for row in source[layout.table] if row[layout.key] in wanted]
+        rows = source[layout.table]
+        expected = [tuple(row.values()) for row in rows if row[layout.key] in wanted]
         assert_same_rows(sample.table(layout), expected)
         expected_ids += [(layout.table, row[0]) for row in expected]
     assert_same_rows(listed, expected_ids)

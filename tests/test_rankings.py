@@ -30,7 +30,8 @@ def catalogue_of(spark, titles, **names):
 
 def test_growth_includes_the_ends_of_both_periods_and_may_be_negative(spark):
     years = [1989, 1990, 2000, 2001, 2009, 2010, 2020, 2021, None]
-    titles = [title(year, f"g{year},g{year},") for year in years] + [title(genres="x", kind="short")]
+    titles = [title(year, f"g{year},g{year},") for year in years]
+    titles.append(title(genres="x", kind="short"))
     assert tuples(genres.genre_growth(catalogue_of(spark, titles))) == [
         (1, "g2010", 1),
         (2, "g2020", 1),
@@ -91,7 +92,8 @@ def test_an_id_listed_twice_counts_twice_as_director_but_once_as_contributor(spa
     catalogue = catalogue_of(spark, [title(rating="9.0", directors="a,a", writers="a")] * 2, a="A")
     assert tuples(crew.top_directors(catalogue)) == [(1, "a", "A", 4, 9.0)]
     assert tuples(crew.top_directors(catalogue, count_repeats=False)) == []
-    assert tuples(crew.top_directors(catalogue, min_films=2, role="writer")) == [(1, "a", "A", 2, 9.0)]
+    writers = crew.top_directors(catalogue, min_films=2, role="writer")
+    assert tuples(writers) == [(1, "a", "A", 2, 9.0)]
     assert tuples(crew.prolific_crew(catalogue)) == [(1, "a", "A", 2)]
 
 
@@ -112,27 +114,60 @@ def test_a_ranking_takes_lists_as_arrays_and_comes_in_order(spark, odd_dir, name
 
 
 @pytest.mark.parametrize(
-    ("name", "expected"),
+    ("build", "expected"),
     [
-        ("genre_growth", ["In(title_type", "<title_type:string,start_year:int,genres:string>"]),
-        ("top_genres_by_decade", ["WindowGroupLimit", "<tconst:string,start_year:int,genres:string>"]),
-        ("top_directors", ["TakeOrderedAndProject", "<tconst:string,directors:string>"]),
-        ("prolific_crew", ["TakeOrderedAndProject", "LeftSemi", "<tconst:string,start_year:int>"]),
+        (
+            genres.genre_growth,
+            ["In(title_type", "<title_type:string,start_year:int,genres:string>"],
+        ),
+        (
+            genres.top_genres_by_decade,
+            ["WindowGroupLimit", "<tconst:string,start_year:int,genres:string>"],
+        ),
+        (
+            lambda catalogue: crew.acclaimed_film_totals(catalogue.crew, catalogue.ratings),
+            ["IsNotNull(directors)", "<tconst:string,directors:string>"],
+        ),
+        (crew.count_contributions, ["LeftSemi", "<tconst:string,start_year:int>"]),
+        (crew.top_directors, ["TakeOrderedAndProject"]),
+        (crew.prolific_crew, ["TakeOrderedAndProject"]),
     ],
 )
-def test_plans_prune_push_down_and_force_no_broadcast(spark, as_if_large, odd_dir, name, expected):
-    plan = physical_plan(HEADLINE_RANKINGS[name](Catalogue.read(spark, odd_dir)))
+def test_plans_prune_push_down_and_broadcast_no_table(spark, as_if_large, odd_dir, build, expected):
+    plan = physical_plan(build(Catalogue.read(spark, odd_dir)))
     assert [part for part in expected if part not in plan] == []
     assert "Broadcast" not in plan
 
 
+@pytest.mark.parametrize(
+    ("score_of", "is_named"),
+    [
+        pytest.param(lambda n: n, lambda n: True, id="clear winners"),
+        pytest.param(lambda n: 1, lambda n: True, id="all tie"),
+        pytest.param(lambda n: n // 998, lambda n: True, id="a long tie for the last place"),
+        pytest.param(lambda n: n, lambda n: n < 50 or n == 999, id="the best are nameless"),
+    ],
+)
+def test_the_shortlist_never_changes_a_ranking(spark, as_if_large, score_of, is_named):
+    scores = [(f"nm{n}", score_of(n)) for n in range(1000)]
+    names = {f"nm{n}": f"Name {(n - 500) * 7 % 1000}" for n in range(1000) if is_named(n)}
+    found = crew.top_named(
+        frame(spark, "nconst string, score bigint", scores),
+        frame(spark, "nconst string, primary_name string", names.items()),
+        "score",
+        places=3,
+    )
+    in_order = sorted((-score, names[key], key) for key, score in scores if key in names)
+    assert [row[1] for row in tuples(found)] == [key for *_, key in in_order[:3]]
+
+
 def test_a_cache_split_by_id_joins_without_a_shuffle(spark, as_if_large, odd_dir):
     catalogue = Catalogue.read(spark, odd_dir).cached(partitions=4)
     try:
-        ranking = crew.prolific_crew(catalogue)
-        assert physical_plan(ranking).count("ENSURE_REQUIREMENTS") <= 2
-        assert "ENSURE_REQUIREMENTS" not in physical_plan(catalogue.crew.join(catalogue.titles, "tconst"))
-        assert_matches_definition(ranking, "prolific_crew", odd_dir)
+        assert physical_plan(crew.count_contributions(catalogue)).count("ENSURE_REQUIREMENTS") == 1
+        joined = catalogue.crew.join(catalogue.titles, "tconst")
+        assert "ENSURE_REQUIREMENTS" not in physical_plan(joined)
+        assert_matches_definition(crew.prolific_crew(catalogue), "prolific_crew", odd_dir)
     finally:
         catalogue.unpersist()
     assert not catalogue.titles.storageLevel.useMemory

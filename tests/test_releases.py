@@ -56,7 +56,7 @@ def expected_quarantine(data_dir, *tables):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_each_line_gets_its_values_and_the_first_reason_that_applies(spark, ansi):
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        lines = frame(spark, "raw_line string", [(line,) for line in (RATINGS.header, *RATING_LINES)])
+        lines = frame(spark, "raw_line string", zip([RATINGS.header, *RATING_LINES]))
         parsed = parse_lines(lines, RATINGS).drop("tconst")
         assert_same_rows(parsed, [(line, *values) for line, values in RATING_LINES.items()])
 
@@ -65,8 +65,10 @@ def test_each_line_gets_its_values_and_the_first_reason_that_applies(spark, ansi
 def test_a_text_file_is_loaded_with_quotes_as_data(spark, tmp_path, compressed):
     lines = [TITLES.header, 'tt1\tmovie\t"Open\t\t0\t1999\t\\N\t90\tWar,,War,', "cut\tshort"]
     text = "\r\n".join(lines).encode()
-    name, content = (f"{TITLES.file}.gz", gzip.compress(text)) if compressed else (TITLES.file, text)
-    (tmp_path / name).write_bytes(content)
+    if compressed:
+        (tmp_path / f"{TITLES.file}.gz").write_bytes(gzip.compress(text))
+    else:
+        (tmp_path / TITLES.file).write_bytes(text)
 
     loaded = jobs.load_title_basics(spark, tmp_path, tmp_path / "out")
     assert tuples(loaded) == [("tt1", "movie", '"Open', None, 0, 1999, None, 90, ["War", "War"])]
@@ -79,7 +81,10 @@ def test_lines_are_numbered_across_splits_and_parts(spark, tmp_path):
     (tmp_path / RATINGS.file).mkdir()
     for name, part in (("part-0", lines[:100]), ("part-1", lines[100:])):
         (tmp_path / RATINGS.file / name).write_text("\n".join(part) + "\n")
-    small_splits = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "1"}
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "4000",
+        "spark.sql.files.openCostInBytes": "1",
+    }
     with settings(spark, small_splits):
         assert_same_rows(Release(spark, tmp_path, [RATINGS]).lines(RATINGS), enumerate(lines, 1))
 
@@ -106,9 +111,15 @@ def test_quarantining_again_adds_no_copies(spark, odd_dir, tmp_path):
 
 @pytest.mark.parametrize(
     ("job", "layouts"),
-    [(catalogue_report, LAYOUTS), (jobs.refresh_catalogue, LAYOUTS), (jobs.upsert_title_ratings, [RATINGS])],
+    [
+        (catalogue_report, LAYOUTS),
+        (jobs.refresh_catalogue, LAYOUTS),
+        (jobs.upsert_title_ratings, [RATINGS]),
+    ],
 )
-def test_bad_and_conflicting_lines_are_quarantined(spark, as_if_large, odd_dir, tmp_path, job, layouts):
+def test_bad_and_conflicting_lines_are_quarantined(
+    spark, as_if_large, odd_dir, tmp_path, job, layouts
+):
     job(spark, odd_dir, tmp_path)
     expected = expected_quarantine(odd_dir, *(layout.table for layout in layouts))
     assert_same_rows(read_published(spark, tmp_path, "quarantine"), expected)
@@ -119,16 +130,19 @@ def test_a_refresh_inserts_updates_holds_and_deletes(spark, tmp_path):
     lines = ["same\t5\t1", "edited\t6.0\t1", "new\t6.0\t2", "new\t6.0\t2", "damaged\t6.0"]
     lines += ["disputed\t6.0\t1", "disputed\t7.0\t1"]
     tables = {name: [] for layout in LAYOUTS for name in (layout.table, f"{layout.table}_lines")}
-    tables["title_ratings"] = [(key, five, 1) for key in ("same", "edited", "damaged", "disputed", "gone")]
+    staying = [(key, five, 1) for key in ("same", "damaged", "disputed")]
+    tables["title_ratings"] = [*staying, ("edited", five, 1), ("gone", five, 1)]
     tables["title_ratings_lines"] = list(enumerate(lines))
     jobs.refresh_catalogue(spark, write_tables(tmp_path / "in", **tables), tmp_path / "out")
     assert_same_rows(
         Catalogue.read(spark, tmp_path / "out").ratings,
-        [("edited", six, 1), ("new", six, 2), *((key, five, 1) for key in ("same", "damaged", "disputed"))],
+        [*staying, ("edited", six, 1), ("new", six, 2)],
     )
 
 
-def test_a_refresh_that_stops_changes_nothing_and_can_be_run_again(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_refresh_that_stops_changes_nothing_and_can_be_run_again(
+    spark, odd_dir, tmp_path, monkeypatch
+):
     first = tuples(jobs.refresh_catalogue(spark, odd_dir, tmp_path))
     published = current_folder(spark, tmp_path)
     write = Snapshot.write
@@ -144,7 +158,8 @@ def test_a_refresh_that_stops_changes_nothing_and_can_be_run_again(spark, odd_di
     assert current_folder(spark, tmp_path) == published
 
     again = jobs.refresh_catalogue(spark, tmp_path, tmp_path, release_dir=odd_dir)
-    assert_same_rows(again, [(name, 0, 0, rows - held, held, 0, rows) for name, *_, held, _, rows in first])
+    nothing_new = [(name, 0, 0, rows - held, held, 0, rows) for name, *_, held, _, rows in first]
+    assert_same_rows(again, nothing_new)
     for layout in LAYOUTS:
         before = read_published(spark, published, layout.table)
         assert_same_rows(read_published(spark, tmp_path, layout.table), tuples(before))

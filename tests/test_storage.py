@@ -11,7 +11,7 @@ from reelbook.storage import steps
 from reelbook.storage.scratch import save, scratch_scope, shared_folder
 from reelbook.storage.snapshots import publish, read_published
 from reelbook.storage.versions import Versions
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame
 
 
 def session_without_checkpoints(master):
@@ -69,7 +69,9 @@ def test_live_versions_cover_every_step_once(spark, tmp_path):
     assert versions.next_step() == 5
 
 
-def test_a_long_run_merges_its_folders_but_keeps_those_of_earlier_runs(spark, tmp_path, monkeypatch):
+def test_a_long_run_merges_its_folders_but_keeps_those_of_earlier_runs(
+    spark, tmp_path, monkeypatch
+):
     monkeypatch.setattr(steps, "MERGED_STEPS", 3)
     schema = "key int, amount bigint"
     steps.SumTable(spark, tmp_path, schema, ["key"]).apply(0, frame(spark, schema, [(0, 0)]))

@@ -23,7 +23,6 @@ from tests.support import (
     assert_same_rows,
     frame,
     read_rows,
-    run_sql,
     settings,
     tuples,
     write_tables,
@@ -79,11 +78,14 @@ def fail_after(patch, owner, method_name):
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_a_stream_resumes_without_losing_or_doubling_rows(spark, odd_dir, tmp_path, monkeypatch, name):
+def test_a_stream_resumes_without_losing_or_doubling_rows(
+    spark, odd_dir, tmp_path, monkeypatch, name
+):
     landing = Landing(odd_dir, tmp_path / "data", STREAMED_TABLES[name])
     output_dir = str(tmp_path / "output")
     landing.deliver(0, 1)
-    assert_matches_definition(JOBS[name](spark, landing.data_dir, output_dir), name, landing.data_dir)
+    so_far = JOBS[name](spark, landing.data_dir, output_dir)
+    assert_matches_definition(so_far, name, landing.data_dir)
 
     landing.deliver(2, 3, 4)
     # First after the batch's first table, then after its last one but before the checkpoint.
@@ -94,12 +96,11 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, odd_dir, tmp_pa
     assert_matches_definition(JOBS[name](spark, landing.data_dir, output_dir), name, odd_dir)
 
     if name == "stream_title_ingest":
-        bad = tuples(JOBS["quarantine_bad_lines"](spark, odd_dir).where("file_name = 'title_basics'"))
-        assert_same_rows(TitleIngest(spark, output_dir).quarantine(), bad)
+        bad = JOBS["quarantine_bad_lines"](spark, odd_dir).where("file_name = 'title_basics'")
+        assert_same_rows(TitleIngest(spark, output_dir).quarantine(), tuples(bad))
     if name == "stream_daily_genre_activity":
-        late = "SELECT DISTINCT * FROM rating_updates WHERE received_at > published_at + INTERVAL 1 DAY"
         job = DailyGenreActivity(spark, output_dir, Catalogue.read(spark, odd_dir))
-        assert_same_rows(job.late_updates(), tuples(run_sql(odd_dir, late)))
+        assert_matches_definition(job.late_updates(), "late_updates", odd_dir)
 
 
 def test_before_any_update_the_ranking_is_that_of_the_stored_ratings(spark, odd_dir, tmp_path):
@@ -122,7 +123,9 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, odd_dir, tmp_path):
 
 
 @pytest.mark.parametrize("order", ["received_at", "update_id"])
-def test_late_deliveries_correct_the_history(spark, as_if_large, odd_dir, tmp_path, monkeypatch, order):
+def test_late_deliveries_correct_the_history(
+    spark, as_if_large, odd_dir, tmp_path, monkeypatch, order
+):
     updates = sorted(read_rows(odd_dir, "rating_updates"), key=lambda update: update[order])
     history = RatingHistory(spark, str(tmp_path))
     history.add(frame(spark, UPDATES_SCHEMA, updates[:500]))
