@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.functions.times import midnight, on_days
+from reelbook.operators.sizing import prefilter
 from reelbook.operators.skew import spread_join
 from reelbook.sources.layouts import UPDATES_SCHEMA
 from reelbook.storage.scratch import Saved, save
@@ -27,7 +28,7 @@ class UpdateLog(AppendTable):
             day = F.to_date("published_at")
             first_day, last_day = updates.select(F.min(day), F.max(day)).first()
             seen = self.read(step).where(on_days("published_at", first_day, last_day))
-            fresh = fresh.join(seen, "update_id", "left_anti")
+            fresh = fresh.join(prefilter(seen, updates, ["update_id"]), "update_id", "left_anti")
         return self.apply(step, fresh)
 
     def tails(self, cuts: Saved) -> DataFrame:

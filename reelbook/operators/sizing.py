@@ -22,3 +22,9 @@ def join_few(
     if not (fits_broadcast(table) or fits_broadcast(few)):
         few = materialize(few)
     return table.join(few, on, how)
+
+
+def prefilter(table: DataFrame, few: DataFrame, on: list[str]) -> DataFrame:
+    """Ahead of a shuffle, drop the rows that match none of ``few``, if these can be broadcast."""
+    keys = few.select(*on)
+    return table.join(keys, on, "left_semi") if fits_broadcast(keys) else table

@@ -9,6 +9,7 @@ from reelbook.functions.ratings import is_rated
 from reelbook.functions.times import duration, midnight, on_days, time_slot
 from reelbook.history.update_log import UpdateLog, earliest_per_title, save_cuts
 from reelbook.operators.combine import sum_by
+from reelbook.operators.sizing import prefilter
 from reelbook.plans.titles import by_genre
 from reelbook.sources.catalogue import Catalogue
 from reelbook.sources.layouts import UPDATES_SCHEMA
@@ -67,6 +68,7 @@ class DailyGenreActivity(StreamJob):
             self._log.read(step)
             .where(on_days("published_at", **title_days.measures) & ~self._is_late)
             .select("tconst", day, F.lit(0).alias("titles"))
+            .transform(prefilter, title_days.rows, ["tconst", "activity_date"])
             .distinct()
         )
         activity = by_genre(

@@ -5,17 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from reelbook.operators.skew import HOT_KEY_SETTING
 from reelbook.session import session_builder
 from tests.odd_catalogue import odd_tables
-from tests.support import SCHEMAS, settings, write_tables
-
-# Makes a few hundred rows behave like many: keys are hot, and blocks and shuffles stay apart.
-AS_IF_LARGE = {
-    HOT_KEY_SETTING: "7",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
+from tests.support import AS_IF_LARGE, SCHEMAS, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +18,10 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         # A zone with daylight saving time shows up code that gives zoneless timestamps a zone.
         .config("spark.sql.session.timeZone", "America/New_York")
+        # Spark would fill the small default heap with the plans of thousands of past queries.
+        .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()

@@ -28,6 +28,11 @@ def test_list_describes_every_job(capsys):
     assert [words[0] for words in described if len(words) == 2] == list(all_jobs())
 
 
+def test_the_readme_names_every_job(pytestconfig):
+    readme = (pytestconfig.rootpath / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_run_prints_and_publishes_the_result(spark, small_dir, tmp_path, capsys):
     assert main(["run", "genre_growth", small_dir, "--output", str(tmp_path)]) == 0
     assert "growth" in capsys.readouterr().out

@@ -9,8 +9,8 @@ import pytest
 from reelbook import Catalogue
 from reelbook.definitions import sql_definition
 from reelbook.network import centrality, jobs
-from tests.conftest import AS_IF_LARGE
 from tests.support import (
+    AS_IF_LARGE,
     assert_matches_definition,
     assert_same_rows,
     items,
