@@ -18,7 +18,6 @@ def director_writer_partnerships(catalogue: Catalogue, min_titles: int = 3) -> D
     crew = materialize(directed.join(catalogue.ratings, "tconst", "left"))
     pairs = recurring_pairs(
         crew,
-        "tconst",
         distinct_items("directors"),
         distinct_items("writers"),
         min_count=min_titles,

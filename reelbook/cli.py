@@ -7,6 +7,7 @@ import sys
 import time
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from reelbook.rankings.report import headline_rankings
@@ -43,7 +44,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             arguments.action(spark, arguments)
-    except (FileNotFoundError, ReleaseRefused) as error:
+    except (FileNotFoundError, ReleaseRefused, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
+            raise
         print(f"reelbook: {error}", file=sys.stderr)
         return 1
     return 0

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelbook.operators.components import both_directions
 from reelbook.operators.pairs import recurring_pairs
 from reelbook.operators.repeated_join import RepeatedJoin
+from reelbook.operators.sizing import fits_broadcast
 from reelbook.operators.skew import HotKeys
 from reelbook.plans.credits import crew_members
 from reelbook.sources.catalogue import Catalogue
@@ -20,7 +21,7 @@ MIN_SHARED_TITLES = 2
 
 def partner_links(catalogue: Catalogue, min_titles: int = MIN_SHARED_TITLES) -> DataFrame:
     """Each pair of partners once, as ``a`` and a greater ``b``."""
-    pairs = recurring_pairs(catalogue.crew, "tconst", crew_members(), min_count=min_titles)
+    pairs = recurring_pairs(catalogue.crew, crew_members(), min_count=min_titles)
     return materialize(pairs.select("a", "b"))
 
 
@@ -80,12 +81,22 @@ def collaboration_triangles(catalogue: Catalogue, min_titles: int = MIN_SHARED_T
             F.when(flip, F.col("a")).otherwise(F.col("b")).alias("b"),
         )
     )
-    corners = (
-        at_both_ends(upward, upward.groupBy("a").agg(F.collect_list("b")))
-        .select("a", "b", F.explode(F.array_intersect("of_a", "of_b")).alias("c"))
-        .select(F.explode(F.array("a", "b", "c")).alias("nconst"))
+    pointed_to = upward.groupBy("a").agg(F.collect_list("b"))
+    if fits_broadcast(upward):
+        # Few links can hold a great many triangles, and no shuffle would spread that work.
+        upward = upward.repartition(upward.sparkSession.sparkContext.defaultParallelism, "a", "b")
+
+    # A link's two ends are in all of its triangles, and each third corner is in one.
+    corners = F.posexplode(F.concat(F.array("a", "b"), "thirds")).alias("position", "nconst")
+    triangles_at_corner = F.when(F.col("position") < 2, F.col("found")).otherwise(1)
+    triangles = (
+        at_both_ends(upward, pointed_to)
+        .select("a", "b", F.array_intersect("of_a", "of_b").alias("thirds"))
+        .withColumn("found", F.size("thirds"))
+        .select("found", corners)
+        .groupBy("nconst")
+        .agg(F.sum(triangles_at_corner).alias("triangles"))
     )
-    triangles = corners.groupBy("nconst").agg(F.count("*").alias("triangles"))
     partner_pairs = F.col("partners") / 2 * (F.col("partners") - 1)
     return (
         people.rows.join(triangles, "nconst", "left")

@@ -8,10 +8,6 @@ RECOMMENDED_SETTINGS = {
     # Ids are text with long common beginnings, which sorts slowly. Let adaptive execution use a
     # hash join instead wherever it has seen that every partition of one side is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
-    # Two streams that may wait for each other without limit hold more state than a heap does.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Recording the Python call site of every column doubles the JVM calls that build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -1,12 +1,20 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reelbook.operators.skew import shuffle_partitions
 from reelbook.storage import files
-from reelbook.storage.scratch import scratch_scope
+from reelbook.storage.scratch import is_local, scratch_scope
+
+_OFF_HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_starting = Lock()
 
 
 class StreamJob(ABC):
@@ -27,14 +35,15 @@ class StreamJob(ABC):
         """Look for input every ``interval``, or without one take what is there and stop."""
         self._begin()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self._prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._process)
             .option("checkpointLocation", self._path("checkpoint"))
             .trigger(**trigger)
-            .start()
         )
+        with _starting, _state_defaults(self._spark):
+            return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all input that has arrived, and return the result."""
@@ -63,3 +72,26 @@ class StreamJob(ABC):
 
     def _path(self, name: str) -> str:
         return files.child(self._folder, name)
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """While a stream starts, fill in the settings for its state that the session leaves open.
+
+    A checkpoint keeps both for life. State that is never dropped must lie off the heap, and Spark's
+    200 partitions are too many for one machine and too few for a large cluster.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, shuffle_partitions(spark))
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _OFF_HEAP_STATE_STORE,
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+    left_open = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in left_open:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in left_open:
+            spark.conf.unset(key)

@@ -80,8 +80,7 @@ class CrewContributions(StreamJob):
     """From a stream of titles and one of crew rows: each person's number of titles in the periods.
 
     Either row of a title may wait for the other without limit, so Spark's join state grows with
-    the catalogue. Both sides are cut down to what the count needs before they enter it; give the
-    session the RocksDB state store to keep it off the heap.
+    the catalogue. Both sides are cut down to what the count needs before they enter it.
     """
 
     def __init__(

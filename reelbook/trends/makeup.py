@@ -34,13 +34,11 @@ def genre_pairs(catalogue: Catalogue, min_titles: int = MIN_GENRE_TITLES) -> Dat
             F.count("*").alias("titles"),
             F.sum("num_votes").alias("votes"),
             F.sum(rating_points()).alias("points"),
-        )
-        .withColumn("list_id", F.monotonically_increasing_id()),
+        ),
         all_titles=F.zeroifnull(F.sum("titles")),
     )
     pairs = recurring_pairs(
         lists.rows,
-        "list_id",
         distinct_items("genres"),
         min_count=min_titles,
         count=F.col("titles"),

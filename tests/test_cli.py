@@ -56,6 +56,11 @@ def test_missing_files_are_named(spark, tmp_path, capsys):
     assert "lacks title.ratings.tsv, title.crew.tsv, name.basics.tsv" in capsys.readouterr().err
 
 
+def test_a_missing_table_is_named(spark, tmp_path, capsys):
+    assert main(["run", "genre_growth", str(tmp_path)]) == 1
+    assert "title_basics.parquet" in capsys.readouterr().err
+
+
 def test_a_release_folder_is_rejected_where_it_means_nothing(small_dir):
     with pytest.raises(SystemExit):
         main(["run", "genre_growth", small_dir, "--release", small_dir])

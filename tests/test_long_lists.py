@@ -5,7 +5,7 @@ from decimal import Decimal
 from reelbook.careers.jobs import director_writer_partnerships
 from reelbook.models.jobs import recommend_writers
 from reelbook.trends.jobs import genre_pairs
-from tests.support import assert_same_rows, tuples, write_tables
+from tests.support import assert_matches_definition, assert_same_rows, tuples, write_tables
 
 LENGTH = 20_000
 
@@ -28,6 +28,13 @@ def test_a_long_genre_list_counts_towards_a_pair(spark, tmp_path):
     assert_same_rows(genre_pairs(spark, data_dir), [("g1", "g19999", 5, 1.0, 7.0)])
 
 
+def test_copies_of_a_long_genre_list_make_pairs_by_themselves(spark, tmp_path):
+    genres = [f"g{number}" for number in range(15)]
+    lists = [genres] * 5 + [[*genres[1:], "x"]] * 3 + [["x", *genres]] * 2
+    data_dir = catalogue_with(tmp_path, {}, [{"genres": ",".join(each)} for each in lists])
+    assert_matches_definition(genre_pairs(spark, data_dir), "genre_pairs", data_dir)
+
+
 def test_long_crew_lists_count_towards_a_partnership(spark, tmp_path):
     crowd = {"directors": long_list("d"), "writers": long_list("w")}
     data_dir = catalogue_with(tmp_path, crowd, [{"directors": "d7", "writers": "w19999"}] * 2)

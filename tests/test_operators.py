@@ -140,6 +140,7 @@ def test_runs_are_joined_up_across_any_number_of_blocks(spark):
 @pytest.mark.parametrize("min_count", [1, 2, 4])
 @pytest.mark.parametrize("symmetric", [True, False])
 def test_recurring_pairs_equal_counting_all_pairs(spark, lists, symmetric, min_count):
+    lists = lists + lists[-4::2] + lists[-4:-3]
     counts, sums = Counter(), Counter()
     for number, left, right in lists:
         within, across = itertools.combinations(sorted(left), 2), itertools.product(left, right)
@@ -148,7 +149,6 @@ def test_recurring_pairs_equal_counting_all_pairs(spark, lists, symmetric, min_c
             sums[a, b] += number
     found = recurring_pairs(
         frame(spark, "id int, x array<int>, y array<int>", lists),
-        "id",
         F.col("x"),
         None if symmetric else F.col("y"),
         min_count=min_count,
@@ -160,7 +160,7 @@ def test_recurring_pairs_equal_counting_all_pairs(spark, lists, symmetric, min_c
 
 def test_a_huge_list_counts_in_full_without_being_paired_up(spark):
     rows = frame(spark, "id int, x array<int>", [(1, list(range(100_000))), (2, [5, 99_999])])
-    assert tuples(recurring_pairs(rows, "id", F.col("x"), min_count=2)) == [(5, 99_999, 2)]
+    assert tuples(recurring_pairs(rows, F.col("x"), min_count=2)) == [(5, 99_999, 2)]
 
 
 def test_known_pairs_are_removed_whether_their_row_is_short_or_long(spark, lists):
@@ -168,7 +168,7 @@ def test_known_pairs_are_removed_whether_their_row_is_short_or_long(spark, lists
     everything = set(itertools.product(range(50), repeat=2))
     known = {pair for _, left, right in lists for pair in itertools.product(left, right)}
     asked = frame(spark, "a int, b int", everything)
-    found = KnownPairs(rows, "id", F.col("x"), F.col("y")).remove_from(asked)
+    found = KnownPairs(rows, F.col("x"), F.col("y")).remove_from(asked)
     assert_same_rows(found, everything - known)
 
 

@@ -109,6 +109,13 @@ def test_before_any_update_the_ranking_is_that_of_the_stored_ratings(spark, odd_
     assert_matches_definition(ranking, "top_directors", odd_dir)
 
 
+def test_state_lies_off_the_heap_and_the_session_is_left_as_it_was(spark, odd_dir, tmp_path):
+    settings_before = spark.conf.getAll
+    JOBS["stream_genre_growth"](spark, odd_dir, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.getAll == settings_before
+
+
 def test_a_running_stream_picks_up_files_as_they_land(spark, odd_dir, tmp_path):
     landing = Landing(odd_dir, tmp_path / "data", ["rating_updates"])
     job = LatestRatings(spark, str(tmp_path / "output"), Catalogue.read(spark, odd_dir))
