@@ -40,7 +40,10 @@ def cluster_directors(profiles: DataFrame, clusters: int = 8) -> DataFrame:
     # The first centres are drawn per partition, so the same rows must always lie in the same order.
     partitions = math.ceil(vectors.count / _DIRECTORS_PER_PARTITION)
     in_fixed_order = vectors.rows.repartition(partitions, "nconst").sortWithinPartitions("nconst")
-    k_means = KMeans(k=clusters, seed=_SEED, maxIter=100, tol=1e-3, predictionCol="cluster_no")
+    # The block solver fails if there are fewer different profiles than clusters.
+    k_means = KMeans(
+        k=clusters, seed=_SEED, maxIter=100, tol=1e-3, solver="row", predictionCol="cluster_no"
+    )
     return k_means.fit(in_fixed_order).transform(vectors.rows).drop("features")
 
 
