@@ -2,23 +2,21 @@
 
 import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable
+from importlib import resources
 
 from pyspark.sql import DataFrame
 
-import reelbook
-
 Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
     """Every job by name. A job takes a session and a data folder and returns a DataFrame."""
+    folders = resources.files("reelbook").iterdir()
     jobs = {}
-    for found in pkgutil.walk_packages(reelbook.__path__, "reelbook."):
-        if found.name.endswith(".jobs"):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == found.name and not name.startswith("_"):
-                    jobs[name] = function
+    for subject in sorted(folder.name for folder in folders if (folder / "jobs.py").is_file()):
+        module = importlib.import_module(f"reelbook.{subject}.jobs")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                jobs[name] = function
     return jobs

@@ -1,5 +1,7 @@
 """File operations through Hadoop, so that they work on every file system that Spark reads."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -34,6 +36,19 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; fails if the path is taken."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(content)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path``, with the scheme of the file system that Spark would use."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a file or folder that the caller named and created in this run, and no other."""
     filesystem, location = _locate(spark, path)
