@@ -58,15 +58,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.child(shared_folder(spark), f"reelbook-{label}-{uuid.uuid4().hex}")
 
 
-def save(rows: DataFrame, **measures: Column) -> Saved:
-    """Write ``rows`` as an intermediate table and take aggregates of them in the same pass."""
+def save(rows: DataFrame, compression: str | None = None, **measures: Column) -> Saved:
+    """Write ``rows`` as an intermediate table and take aggregates of them in the same pass.
+
+    ``compression`` names a Parquet codec to use in place of the session's.
+    """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
     if (made_in_scope := _scope.get()) is not None:
         made_in_scope.append(path)
     observation = Observation()
     aggregates = [measure.alias(name) for name, measure in measures.items()]
-    rows.observe(observation, F.count("*").alias("_count"), *aggregates).write.parquet(path)
+    observed = rows.observe(observation, F.count("*").alias("_count"), *aggregates)
+    observed.write.parquet(path, compression=compression)
     measured = dict(observation.get)
     stored = spark.read.schema(rows.schema).parquet(path)
     return Saved(stored, measured.pop("_count"), measured, path)
