@@ -5,7 +5,9 @@ Token ids travel packed: one binary value per text, of little-endian unsigned 32
 
 import json
 import os
-from functools import cached_property
+import re
+import struct
+from functools import cache, cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -21,17 +23,20 @@ DEFAULT_FILE = "word_bpe_49k.json"
 
 # The split pattern of word-end BPE vocabularies. None of its alternatives matches white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD_SPLITTERS = [
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
+_WORD_SPLITTER = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 _WORDWISE_NORMALIZERS = [
     *({"type": kind} for kind in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")),
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 
+# Latin-1 letters and then common signs: two pieces, whose characters are all prepared one by one.
+_PLAIN_WORD = re.compile(r"([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]*)([!\"#$%&()*,.:;?]*)")
+
 _TEXTS_PER_CALL = 2048
+_REMEMBERED_WORDS = 800_000
 
 
 def default_tokenizer_path() -> str:
@@ -86,7 +91,35 @@ class ColumnTokenizer:
 
     @cached_property
     def _wordwise(self) -> WordMemo:
-        return WordMemo(lambda words: self._ask_library(words).to_numpy(zero_copy_only=False), b"")
+        return WordMemo(self._encode_words, b"", _REMEMBERED_WORDS)
+
+    @cached_property
+    def _prepared_characters(self) -> list[str]:
+        """What the library's normalizer and pre-tokenizer make of each Latin-1 character."""
+        normalize = getattr(self._library.normalizer, "normalize_str", str)
+        split = self._library.pre_tokenizer.pre_tokenize_str
+        return ["".join(piece for piece, _ in split(normalize(chr(point)))) for point in range(256)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The packed ids of each word.
+
+        Most of the library's time goes into normalizing and splitting. A plain word's pieces are
+        known without that, so they go straight to the library's model.
+        """
+        tokenize, prepared = self._library.model.tokenize, self._prepared_characters
+
+        def encode_piece(piece: str) -> bytes:
+            ids = [token.id for token in tokenize(piece.translate(prepared))]
+            return struct.pack(f"<{len(ids)}I", *ids)
+
+        encode_signs = cache(encode_piece)
+        answers = [
+            plain and encode_piece(plain[1]) + encode_signs(plain[2])
+            for plain in map(_PLAIN_WORD.fullmatch, words)
+        ]
+        others = self._ask_library([word for word, ids in zip(words, answers) if ids is None])
+        other_answers = iter(others.to_pylist())
+        return [next(other_answers) if ids is None else ids for ids in answers]
 
     def _ask_library(self, texts: list[str]) -> pa.Array:
         rows = []
@@ -101,13 +134,11 @@ class ColumnTokenizer:
 def _encodes_words_alone(definition: dict) -> bool:
     """Whether the ids of a text are sure to be those of its space-separated words, end to end."""
     normalizers = _steps(definition.get("normalizer"), "normalizers")
-    splitter, *later = _steps(definition.get("pre_tokenizer"), "pretokenizers") or [None]
     added = [token["content"] for token in definition.get("added_tokens", [])]
     return (
-        splitter in _WORD_SPLITTERS
-        and all(step["type"] == "ByteLevel" for step in later)
+        _steps(definition.get("pre_tokenizer"), "pretokenizers") == _WORD_SPLITTER
         and all(step in _WORDWISE_NORMALIZERS for step in normalizers)
-        and all(content.split() == [content] for content in added)
+        and all(token.split() == [token] and not _PLAIN_WORD.fullmatch(token) for token in added)
     )
 
 

@@ -45,6 +45,14 @@ def test_repaired_joins_give_the_ids_of_the_whole_text(name, text):
     assert encode_in_chunks(text, Chunker(20, 40), encode) == packed(library_ids(library, text))
 
 
+def test_all_pairs_of_latin_characters_are_encoded_as_the_library_does():
+    library, columns = tokenizers_of(VOCABULARIES[0])
+    characters = list(map(chr, range(256)))
+    texts = [" ".join(f"{a}{b} x{a}{b}." for b in characters) for a in characters]
+    expected = [packed(library_ids(library, text)) for text in texts]
+    assert columns.encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_windows_widen_where_tokens_span_words():
     merges = [("a", " "), ("a ", "a "), ("a a ", "a a "), ("b", " "), ("b ", "a a ")]
     tokens = [*"abcd ", *("".join(pair) for pair in merges)]
