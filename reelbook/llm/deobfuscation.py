@@ -6,7 +6,7 @@ channel's costs and those of a character language model add up to least.
 """
 
 import re
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import groupby
 
 import numpy as np
@@ -56,7 +56,7 @@ class Deobfuscator:
     def restore(self, texts: pa.Array) -> pa.Array:
         """The restored form of each text; there must be no nulls."""
         joined = [_SPACED_OUT.sub(_close_gaps, f" {text.lower()}") for text in texts.to_pylist()]
-        return self._wordwise(pa.array(joined, pa.string()))
+        return self._wordwise(pa.array(joined, pa.string()), partial(map, self._restore_word))
 
     def decode(self, lattice: list[list[Arc]]) -> str:
         """The cheapest reading of a lattice, which is a list of choices between arcs."""
@@ -84,7 +84,7 @@ class Deobfuscator:
 
     @cached_property
     def _wordwise(self) -> WordMemo:
-        return WordMemo(lambda words: [self._restore_word(word) for word in words], " ")
+        return WordMemo(" ")
 
     def _restore_word(self, word: str) -> str:
         letters = _WORD.findall(word)

@@ -36,7 +36,6 @@ _WORDWISE_NORMALIZERS = [
 _PLAIN_WORD = re.compile(r"([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]*)([!\"#$%&()*,.:;?]*)")
 
 _TEXTS_PER_CALL = 2048
-_REMEMBERED_WORDS = 800_000
 
 
 def default_tokenizer_path() -> str:
@@ -61,7 +60,9 @@ class ColumnTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text; there must be no nulls."""
-        return self._wordwise(texts) if self._by_word else self._ask_library(texts.to_pylist())
+        if self._by_word:
+            return self._wordwise(texts, self._encode_words)
+        return self._ask_library(texts.to_pylist())
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The text of each row of packed ids, with special tokens kept and unknown ids skipped."""
@@ -91,7 +92,7 @@ class ColumnTokenizer:
 
     @cached_property
     def _wordwise(self) -> WordMemo:
-        return WordMemo(self._encode_words, b"", _REMEMBERED_WORDS)
+        return WordMemo(b"")
 
     @cached_property
     def _prepared_characters(self) -> list[str]:

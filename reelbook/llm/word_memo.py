@@ -1,40 +1,41 @@
 """Applying a costly function to the words of many texts, once per distinct word."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Answerer = Callable[[list[str]], Iterable]
+
 _MAX_WORD_LENGTH = 40
 
 
 class WordMemo:
     """Replaces each space-separated word by its answer, and remembers a bounded number of those."""
 
-    def __init__(
-        self,
-        answer: Callable[[list[str]], Sequence],
-        separator: str | bytes,
-        capacity: int = 500_000,
-    ) -> None:
-        self._answer = answer
+    def __init__(self, separator: str | bytes, capacity: int = 600_000) -> None:
         self._separator = pa.scalar(separator)
         self._capacity = capacity
         self._known: dict[str, str | bytes] = {}
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        """For each text, the answers for its words joined by the separator."""
+    def __call__(self, texts: pa.Array, answer_all: Answerer) -> pa.Array:
+        """For each text, the answers for its words joined by the separator.
+
+        ``answer_all`` must always be the same function. It isn't kept here because, as a method of
+        the memo's owner, it would form a cycle that keeps the memo alive long after its job.
+        """
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        answers = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        answers = self._look_up(distinct, answer_all)
         per_word = pa.array(answers, self._separator.type).take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, per_word), self._separator)
 
-    def _look_up(self, words: list[str]) -> list:
+    def _look_up(self, words: list[str], answer_all: Answerer) -> list:
         known = self._known
         answers = list(map(known.get, words))
         missing = [place for place, answer in enumerate(answers) if answer is None]
-        for place, answer in zip(missing, self._answer([words[place] for place in missing])):
+        for place, answer in zip(missing, answer_all([words[place] for place in missing])):
             answers[place] = answer
             if len(words[place]) <= _MAX_WORD_LENGTH:
                 known[words[place]] = answer

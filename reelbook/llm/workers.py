@@ -24,6 +24,11 @@ Batches = Iterator[pa.RecordBatch]
 # Array code needs many times its input as working memory, so it takes about this much at once.
 SLICE_BYTES = 1 << 20
 
+# Both the JVM, off its heap, and Python hold several copies of an Arrow batch. Unless the session
+# has a limit of its own, it gets this one. No result depends on it.
+BATCH_BYTES = 7 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _prepared_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
@@ -31,7 +36,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -61,7 +66,7 @@ def text_function(
     slice_bytes: int = SLICE_BYTES,
 ) -> Callable[[Column | str], Column]:
     """A column function that hands ``function`` slices of texts, with empty text for null."""
-    _ship_library(spark)
+    _prepare(spark)
 
     @F.arrow_udf(returns)
     def over_slices(texts: pa.Array) -> pa.Array:
@@ -86,7 +91,7 @@ def spans_by_size(sizes: np.ndarray, size: int) -> list[tuple[int, int]]:
 
 
 def _grouped(rows: DataFrame, keys: list[str]) -> GroupedData:
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     # A fixed count stops Spark from merging partitions that are small but hold much work.
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
 
@@ -96,6 +101,12 @@ def _spans(values: pa.Array, size: int) -> list[tuple[int, int]]:
     return spans_by_size(pc.binary_length(values).fill_null(0).to_numpy() + 32, size)
 
 
+def _prepare(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Send the library's sources to the executors, unless they can import it already."""
     context = spark.sparkContext

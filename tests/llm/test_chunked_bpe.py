@@ -76,10 +76,11 @@ def test_a_passage_gets_the_same_chunks_wherever_it_stands():
 
 
 def test_the_word_memo_stays_right_when_it_forgets():
-    memo = WordMemo(lambda words: [word.upper() for word in words], " ", capacity=5)
+    memo = WordMemo(" ", capacity=5)
     for seed in range(3):
         text = " ".join(prose(seed, 50).split())
-        assert memo(pa.array(["skipped", text, ""])[1:]).to_pylist() == [text.upper(), ""]
+        found = memo(pa.array(["skipped", text, ""])[1:], lambda words: map(str.upper, words))
+        assert found.to_pylist() == [text.upper(), ""]
 
 
 @pytest.mark.parametrize("name", VOCABULARIES)
