@@ -6,6 +6,8 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
+TOKEN_ID = np.dtype("<u4")
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each sequence starts, followed by the total length."""
@@ -25,18 +27,19 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def unpack_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The little-endian 32-bit ids of a binary column, end to end, and each row's offset."""
+def unpack(packed: pa.Array, dtype: np.dtype = TOKEN_ID) -> tuple[np.ndarray, np.ndarray]:
+    """The values that the rows of a binary column hold, end to end, and each row's offset."""
     packed = packed.cast(pa.large_binary())
     _, bounds, data = packed.buffers()
-    offsets = np.frombuffer(bounds, np.int64, len(packed) + 1, 8 * packed.offset)
-    ids = np.frombuffer(data or b"", "<u4", (offsets[-1] - offsets[0]) // 4, offsets[0])
-    return ids, (offsets - offsets[0]) // 4
+    starts = np.frombuffer(bounds, np.int64, len(packed) + 1, 8 * packed.offset)
+    offsets = (starts - starts[0]) // dtype.itemsize
+    return np.frombuffer(data or b"", dtype, offsets[-1], starts[0]), offsets
 
 
-def pack_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The inverse of ``unpack_ids``."""
-    bounds, data = (4 * offsets).astype(np.int64), np.ascontiguousarray(ids, "<u4")
+def pack(values: np.ndarray, offsets: np.ndarray, dtype: np.dtype = TOKEN_ID) -> pa.Array:
+    """The inverse of ``unpack``."""
+    bounds = dtype.itemsize * offsets.astype(np.int64)
+    data = np.ascontiguousarray(values, dtype).view(np.uint8)
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 from reelbook.llm import rans
-from reelbook.llm.arrays import offsets_of, pack_ids
+from reelbook.llm.arrays import offsets_of, pack
 
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_blocks", "<u4")])
 
@@ -80,7 +80,7 @@ class ShardReader:
         words = np.frombuffer(self._file.read_at(end - begin, begin), _WORD)
         checkpoints = self._checkpoints[self._first_block[start] : self._first_block[stop]]
         offsets = self.token_offsets[start : stop + 1] - self.token_offsets[start]
-        return pack_ids(rans.decode(self._table, checkpoints, words), offsets)
+        return pack(rans.decode(self._table, checkpoints, words), offsets)
 
 
 def _read_footer(file: pa.NativeFile) -> list[np.ndarray]:

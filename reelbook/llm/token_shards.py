@@ -14,9 +14,10 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelbook.llm import rans, task_files
-from reelbook.llm.arrays import offsets_of, pack_ids, ranges, unpack_ids
+from reelbook.llm.arrays import offsets_of, pack, ranges, unpack
 from reelbook.llm.rows import ids_and_texts
 from reelbook.llm.shard_format import ShardReader, ShardWriter
 from reelbook.llm.tokenizer import ColumnTokenizer
@@ -27,9 +28,14 @@ from reelbook.storage.scratch import save
 from reelbook.storage.snapshots import publishing, table_path
 from reelbook.storage.versions import current_folder
 
+# A row holds one document, in 16-bit or 32-bit ids, or else a task's count of every token id.
+_TOKENIZED = pa.schema(
+    {"doc_id": pa.int64(), "ids": pa.binary(), "id_bytes": pa.int8(), "counts": pa.list_(pa.int64())}
+)
+_ENCODED = "doc_id long, checkpoints binary, words binary"
 _SHARDS = "shard string, n_documents long, n_tokens long"
 
-_TEXT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE = 8 << 20
 _TOKENS_AT_ONCE = 2 << 20
 
 
@@ -74,14 +80,12 @@ def write_token_shards(
     spark = docs.sparkSession
     tokenizer = spark.sparkContext.broadcast(ColumnTokenizer(tokenizer_path))
     tokenize = partial(_tokenize, tokenizer, end_id)
-    tokens = map_batches(ids_and_texts(docs), tokenize, "doc_id long, token_ids binary")
-    tokenized = save(tokens, compression="zstd")
+    tokenized = save(map_batches(ids_and_texts(docs), tokenize, from_arrow_schema(_TOKENIZED)))
     table = spark.sparkContext.broadcast(_frequency_table(tokenized.rows, end_id))
     compress = partial(_compress, table, block_tokens)
     # Written out because the sort reads its input twice, first to choose the ranges.
-    encoded = save(
-        map_batches(tokenized.rows, compress, "doc_id long, checkpoints binary, words binary")
-    )
+    documents = tokenized.rows.where(F.isnull("counts")).drop("counts")
+    encoded = save(map_batches(documents, compress, _ENCODED))
     tokenized.discard()
 
     in_order = encoded.rows.orderBy("doc_id", F.xxhash64("checkpoints"))
@@ -96,45 +100,49 @@ def write_token_shards(
 
 
 def _tokenize(tokenizer: Broadcast, end_id: int, batches: Batches) -> Batches:
-    ending = end_id.to_bytes(4, "little")
+    ending, counts = end_id.to_bytes(4, "little"), np.zeros(0, np.int64)
     for batch in slices(batches, "text", _TEXT_BYTES_AT_ONCE):
-        ids = pc.binary_join_element_wise(tokenizer.value.encode(batch["text"]), ending, b"")
-        yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids})
+        ended = pc.binary_join_element_wise(tokenizer.value.encode(batch["text"]), ending, b"")
+        ids, offsets = unpack(ended)
+        earlier, counts = counts, np.bincount(ids, minlength=len(counts))
+        counts[: len(earlier)] += earlier
+        id_bytes = 2 if len(counts) <= 1 << 16 else 4
+        narrowed = pack(ids, offsets, np.dtype(f"<u{id_bytes}"))
+        columns = [batch["doc_id"], narrowed, [id_bytes] * len(batch), [None] * len(batch)]
+        yield pa.record_batch(columns, schema=_TOKENIZED)
+    yield pa.record_batch([[None], [None], [None], [counts]], schema=_TOKENIZED)
 
 
 def _frequency_table(tokenized: DataFrame, end_id: int) -> rans.FrequencyTable:
     """The table for a whole corpus. One count per token id reaches the caller."""
-    per_task = map_batches(tokenized.select("token_ids"), _count_tokens, "token long, n long")
+    per_task = tokenized.select(F.posexplode("counts").alias("token", "n")).where("n > 0")
     totals = per_task.groupBy("token").agg(F.sum("n").alias("n")).toArrow()
     counts = np.bincount(totals["token"].to_numpy(), totals["n"].to_numpy(), end_id + 1)
     counts[end_id] = max(counts[end_id], 1)
     return rans.FrequencyTable.from_counts(counts)
 
 
-def _count_tokens(batches: Batches) -> Batches:
-    counts = np.zeros(0, np.int64)
-    for batch in slices(batches, "token_ids", 4 * _TOKENS_AT_ONCE):
-        earlier, counts = counts, np.bincount(unpack_ids(batch["token_ids"])[0], None, len(counts))
-        counts[: len(earlier)] += earlier
-    yield pa.record_batch({"token": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-
 def _compress(table: Broadcast, block_tokens: int, batches: Batches) -> Batches:
-    for batch in slices(batches, "token_ids", 4 * _TOKENS_AT_ONCE):
-        ids, offsets = unpack_ids(batch["token_ids"])
-        n_tokens = np.diff(offsets)
-        n_blocks = -(-n_tokens // block_tokens)
-        tokens_left = np.repeat(n_tokens, n_blocks) - block_tokens * ranges(0, n_blocks)
-        checkpoints, words = rans.encode(table.value, ids, np.minimum(tokens_left, block_tokens))
-        first_block = offsets_of(n_blocks)
-        words_per_checkpoint = rans.CHECKPOINT.itemsize // 4
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "checkpoints": pack_ids(checkpoints.view("<u4"), first_block * words_per_checkpoint),
-                "words": pack_ids(words, offsets_of(checkpoints["n_words"])[first_block]),
-            }
-        )
+    for batch in slices(batches, "ids", 2 * _TOKENS_AT_ONCE):
+        for id_bytes in batch["id_bytes"].unique():
+            alike = batch.filter(pc.equal(batch["id_bytes"], id_bytes))
+            ids, offsets = unpack(alike["ids"], np.dtype(f"<u{id_bytes}"))
+            checkpoints, words = _encode_blocks(table.value, ids, np.diff(offsets), block_tokens)
+            yield pa.record_batch(
+                {"doc_id": alike["doc_id"], "checkpoints": checkpoints, "words": words}
+            )
+
+
+def _encode_blocks(
+    table: rans.FrequencyTable, ids: np.ndarray, n_tokens: np.ndarray, block_tokens: int
+) -> tuple[pa.Array, pa.Array]:
+    """Per document, the checkpoints and the words of its blocks."""
+    n_blocks = -(-n_tokens // block_tokens)
+    tokens_left = np.repeat(n_tokens, n_blocks) - block_tokens * ranges(0, n_blocks)
+    checkpoints, words = rans.encode(table, ids, np.minimum(tokens_left, block_tokens))
+    first_block = offsets_of(n_blocks)
+    first_word = offsets_of(checkpoints["n_words"])[first_block]
+    return pack(checkpoints, first_block, rans.CHECKPOINT), pack(words, first_word)
 
 
 def _write_shards(folder: str, table: Broadcast, shard_tokens: int, batches: Batches) -> Batches:
@@ -145,10 +153,8 @@ def _write_shards(folder: str, table: Broadcast, shard_tokens: int, batches: Bat
         with task_files.creating(files.child(folder, "shards", name)) as stream:
             shard = ShardWriter(stream, table.value)
             for batch in chain([first], pending):
-                checkpoints, offsets = unpack_ids(batch["checkpoints"])
-                n_blocks = 4 * np.diff(offsets) // rans.CHECKPOINT.itemsize
-                words, _ = unpack_ids(batch["words"])
-                shard.add(batch["doc_id"], n_blocks, checkpoints.view(rans.CHECKPOINT), words)
+                checkpoints, offsets = unpack(batch["checkpoints"], rans.CHECKPOINT)
+                shard.add(batch["doc_id"], np.diff(offsets), checkpoints, unpack(batch["words"])[0])
                 if shard.n_tokens >= shard_tokens:
                     break
             shard.finish()

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from reelbook.llm.arrays import offsets_of, pack_ids, unpack_ids
+from reelbook.llm.arrays import offsets_of, pack, unpack
 from reelbook.llm.word_memo import WordMemo
 
 DEFAULT_FILE = "word_bpe_49k.json"
@@ -66,7 +66,7 @@ class ColumnTokenizer:
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The text of each row of packed ids, with special tokens kept and unknown ids skipped."""
-        ids, offsets = unpack_ids(packed)
+        ids, offsets = unpack(packed)
         if self._library.decoder is None and ids.max(initial=0) < len(self._tokens):
             # Without a decoder the library joins the tokens with spaces, which Arrow does faster.
             tokens = pa.LargeListArray.from_arrays(offsets, self._tokens.take(ids))
@@ -129,7 +129,7 @@ class ColumnTokenizer:
             encodings = self._library.encode_batch_fast(some, add_special_tokens=False)
             rows += [encoding.ids for encoding in encodings]
         offsets = offsets_of(np.fromiter(map(len, rows), np.int64, len(rows)))
-        return pack_ids(np.fromiter(chain.from_iterable(rows), np.uint32, offsets[-1]), offsets)
+        return pack(np.fromiter(chain.from_iterable(rows), np.uint32, offsets[-1]), offsets)
 
 
 def _encodes_words_alone(definition: dict) -> bool:
