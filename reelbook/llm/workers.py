@@ -1,11 +1,6 @@
 """Running NumPy and Arrow code inside Spark tasks, on a bounded amount of text at a time."""
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from importlib.util import find_spec
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +11,7 @@ from pyspark.sql.types import StructType
 
 from reelbook.llm.rows import valid_text
 from reelbook.operators.skew import shuffle_partitions
-from reelbook.storage import files
-from reelbook.storage.scratch import new_folder
+from reelbook.shipping import ship_library
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -29,8 +23,6 @@ SLICE_BYTES = 1 << 20
 BATCH_BYTES = 7 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-_prepared_contexts: weakref.WeakSet = weakref.WeakSet()
-
 
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
@@ -104,22 +96,4 @@ def _spans(values: pa.Array, size: int) -> list[tuple[int, int]]:
 def _prepare(spark: SparkSession) -> None:
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
-    _ship_library(spark)
-
-
-def _ship_library(spark: SparkSession) -> None:
-    """Send the library's sources to the executors, unless they can import it already."""
-    context = spark.sparkContext
-    if context in _prepared_contexts:
-        return
-    is_installed = F.udf(lambda: find_spec("reelbook") is not None, "boolean")
-    if not spark.range(1, numPartitions=1).select(is_installed()).first()[0]:
-        package = Path(__file__).parents[1]
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in package.rglob("*.py"):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = files.child(new_folder(spark, "sources"), "reelbook-sources.zip")
-        files.write_bytes(spark, path, content.getvalue())
-        context.addPyFile(files.qualified(spark, path))
-    _prepared_contexts.add(context)
+    ship_library(spark)
