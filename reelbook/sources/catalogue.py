@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType
 
-from reelbook.functions.lists import join_list
 from reelbook.sources.layouts import CREW, LAYOUTS, PEOPLE, RATINGS, TITLES, Layout
-from reelbook.storage.snapshots import table_path
+from reelbook.sources.tables import read_rows, with_text_lists
 from reelbook.storage.versions import current_folder
 
 
@@ -26,13 +25,11 @@ class Catalogue:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Catalogue:
-        """The Parquet tables of a plain folder, or of the snapshot that is newest right now."""
-        folder = current_folder(spark, data_dir)
+        """The Parquet tables of a plain folder, or of the snapshot that is newest right now.
 
-        def open_table(layout: Layout) -> DataFrame:
-            return spark.read.schema(layout.schema).parquet(table_path(folder, layout.table))
-
-        return cls(open_table)
+        Their lists may be text, or arrays as the loaders publish them.
+        """
+        return cls(partial(read_rows, spark, current_folder(spark, data_dir)))
 
     @classmethod
     def of(cls, tables: Mapping[Layout, DataFrame]) -> Catalogue:
@@ -41,10 +38,7 @@ class Catalogue:
         def open_table(layout: Layout) -> DataFrame:
             if layout not in tables:
                 raise LookupError(f"the catalogue has no table {layout.table}")
-            table = tables[layout]
-            arrays = [field.name for field in table.schema if isinstance(field.dataType, ArrayType)]
-            lists = [name for name in layout.list_columns if name in arrays]
-            return table.withColumns({name: join_list(name) for name in lists})
+            return with_text_lists(tables[layout], layout)
 
         return cls(open_table)
 

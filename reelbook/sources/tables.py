@@ -1,8 +1,9 @@
-"""The logs of a data folder, and its tables as streams of landing Parquet files."""
+"""The tables and logs of a data folder, read whole or as streams of landing Parquet files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from reelbook.functions.lists import join_list
 from reelbook.sources import layouts
 from reelbook.sources.layouts import Layout
 from reelbook.storage import files
@@ -12,6 +13,19 @@ FILES_PER_BATCH_SETTING = "spark.reelbook.filesPerBatch"
 _DEFAULT_FILES_PER_BATCH = 1000
 
 
+def read_rows(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+    """A catalogue table with its lists as text, whether they are stored as text or as arrays."""
+    schema = _stored_schema(spark, folder, layout)
+    rows = spark.read.schema(schema).parquet(table_path(folder, layout.table))
+    return rows if schema == layout.schema else with_text_lists(rows, layout)
+
+
+def with_text_lists(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The rows with those of their list columns that are arrays joined into text."""
+    arrays = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
+    return rows.withColumns({name: join_list(name) for name in layout.list_columns if name in arrays})
+
+
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of rating updates so far."""
     path = table_path(data_dir, layouts.UPDATES_TABLE)
@@ -30,8 +44,13 @@ def stream_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rows(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
-    """The rows of a catalogue table as a stream."""
-    return _stream(spark, data_dir, layout.table, layout.schema)
+    """The rows of a catalogue table as a stream, with lists as text.
+
+    ``data_dir`` is a plain folder or a single snapshot. A later snapshot repeats the rows of an
+    earlier one, so a stream must never move on from one to the next.
+    """
+    rows = _stream(spark, data_dir, layout.table, _stored_schema(spark, data_dir, layout))
+    return with_text_lists(rows, layout)
 
 
 def stream_lines(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
@@ -39,7 +58,17 @@ def stream_lines(spark: SparkSession, data_dir: str, layout: Layout) -> DataFram
     return _stream(spark, data_dir, f"{layout.table}_lines", layouts.LINES_SCHEMA)
 
 
+def _stored_schema(spark: SparkSession, folder: str, layout: Layout) -> StructType:
+    arrays = files.nested_columns(spark, table_path(folder, layout.table), layout.list_columns)
+    schema = layout.schema
+    for name in arrays:
+        schema[name].dataType = ArrayType(schema[name].dataType)
+    return schema
+
+
 def _stream(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    if not files.exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(f"{data_dir} lacks the table {name}.parquet")
     files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, str(_DEFAULT_FILES_PER_BATCH))
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # Spark would otherwise skip a file that lands with a time stamp a week behind the newest.

@@ -1,5 +1,6 @@
 """File operations through Hadoop, so that they work on every file system that Spark reads."""
 
+from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -49,6 +50,26 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def nested_columns(spark: SparkSession, path: str, names: Sequence[str]) -> list[str]:
+    """Those of ``names`` that a Parquet table stores as lists or other nested values.
+
+    This reads one footer directly, which spares the Spark job that inferring a schema takes.
+    """
+    filesystem, location = _locate(spark, path)
+    if not (names and filesystem.exists(location)):
+        return []
+    status = filesystem.getFileStatus(location)
+    while status.isDirectory():
+        inside = filesystem.listStatus(status.getPath())
+        status = next((each for each in inside if each.getPath().getName()[0] not in "._"), None)
+        if status is None:
+            return []
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(filesystem.getConf(), status).getFileMetaData().getSchema()
+    stored = [name for name in names if schema.containsField(name)]
+    return [name for name in stored if not schema.getType(name).isPrimitive()]
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a file or folder that the caller named and created in this run, and no other."""
     filesystem, location = _locate(spark, path)
@@ -56,6 +77,6 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     configuration = spark._jsparkSession.sessionState().newHadoopConf()
     return location.getFileSystem(configuration), location

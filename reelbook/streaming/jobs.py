@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reelbook.sources.catalogue import Catalogue
 from reelbook.sources.layouts import CREW, TITLES
 from reelbook.sources.tables import stream_lines, stream_rows, stream_updates
+from reelbook.storage import files
 from reelbook.storage.snapshots import output_folder
+from reelbook.storage.versions import Versions
 from reelbook.streaming.acclaim import AcclaimChanges
 from reelbook.streaming.activity import DailyGenreActivity, UpdateBursts
 from reelbook.streaming.ratings import LatestRatings, TopDirectors, TopGenresByDecade
@@ -28,16 +30,17 @@ def stream_genre_growth(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the growth ranking of all genres as titles arrive."""
-    job = GenreGrowth(spark, output_folder(spark, output_dir))
-    return job.catch_up(stream_rows(spark, data_dir, TITLES))
+    source, state = _source_and_state(spark, data_dir, output_dir)
+    return GenreGrowth(spark, state).catch_up(stream_rows(spark, source, TITLES))
 
 
 def stream_crew_contributions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each person's contributions current as titles and crew rows arrive separately."""
-    job = CrewContributions(spark, output_folder(spark, output_dir))
-    return job.catch_up(stream_rows(spark, data_dir, TITLES), stream_rows(spark, data_dir, CREW))
+    source, state = _source_and_state(spark, data_dir, output_dir)
+    job = CrewContributions(spark, state)
+    return job.catch_up(stream_rows(spark, source, TITLES), stream_rows(spark, source, CREW))
 
 
 def stream_latest_ratings(
@@ -88,3 +91,15 @@ def stream_update_bursts(
     """Find bursts of five or more updates on a title, which may point to a vote campaign."""
     job = UpdateBursts(spark, output_folder(spark, output_dir))
     return job.catch_up(stream_updates(spark, data_dir))
+
+
+def _source_and_state(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[str, str]:
+    """The folder to stream catalogue tables from, and the folder for the stream's own tables.
+
+    Each snapshot of a published catalogue is complete in itself, so each is counted afresh in a
+    subfolder of its name. A restart on the same snapshot goes on where the last run stopped.
+    """
+    state, snapshots = output_folder(spark, output_dir), Versions(spark, data_dir).live()
+    if not snapshots:
+        return data_dir, state
+    return snapshots[-1].path, files.child(state, snapshots[-1].name)
