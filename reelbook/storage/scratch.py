@@ -6,7 +6,7 @@ tells the planner its real size, so that it is broadcast only when it is small.
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -84,15 +84,24 @@ def read_together(tables: Sequence[Saved]) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[Saved], Saved]]:
     """Remove the intermediate tables written inside the block when it ends.
 
-    Lazy results may read those tables, so write or collect them before leaving the block.
+    Lazy results may read those tables, so write or collect them before leaving the block. The
+    block is given a function that keeps a table, by handing it on to the scope around this one.
     """
     made: list[str] = []
+    outer = _scope.get()
+
+    def keep(table: Saved) -> Saved:
+        made.remove(table.path)
+        if outer is not None:
+            outer.append(table.path)
+        return table
+
     token = _scope.set(made)
     try:
-        yield
+        yield keep
     finally:
         _scope.reset(token)
         for path in made:

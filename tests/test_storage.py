@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelbook.concurrency import map_concurrently
+from reelbook.models import jobs, writer_suggestions
+from reelbook.operators import communities
 from reelbook.storage import steps
 from reelbook.storage.scratch import save, scratch_scope, shared_folder
 from reelbook.storage.snapshots import publish, read_published
@@ -85,3 +87,32 @@ def test_a_long_run_merges_its_folders_but_keeps_those_of_earlier_runs(
     assert len(Versions(spark, tmp_path).live()) == 2
     assert earlier_run < set(tmp_path.iterdir())
     assert len(list(tmp_path.iterdir())) < 12
+
+
+def test_a_kept_table_lives_until_the_outer_scope_ends(spark):
+    with scratch_scope(spark):
+        with scratch_scope(spark) as keep:
+            kept, other = keep(save(spark.range(1))), save(spark.range(1))
+        assert Path(kept.path).exists() and not Path(other.path).exists()
+    assert not Path(kept.path).exists()
+
+
+def test_iterative_jobs_do_not_pile_up_tables(spark, as_if_large, odd_dir, monkeypatch):
+    live = {"_move": [], "top_k_per_group": []}
+
+    def count_tables_at(module, name):
+        function = getattr(module, name)
+
+        def counting(*arguments):
+            live[name].append(len(list(Path(shared_folder(spark)).glob("reelbook-scratch-*"))))
+            return function(*arguments)
+
+        monkeypatch.setattr(module, name, counting)
+
+    count_tables_at(communities, "_move")
+    count_tables_at(writer_suggestions, "top_k_per_group")
+    monkeypatch.setattr(communities, "_MIN_GAIN", 1e-4)
+    monkeypatch.setattr(writer_suggestions, "_FIRST_STRETCH", 1)
+    jobs.recommend_writers(spark, odd_dir)
+    for counts in live.values():
+        assert len(counts) >= 3 and max(counts[2:]) <= counts[1]
