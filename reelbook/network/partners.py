@@ -1,16 +1,20 @@
-"""Regular partners: people who have shared several titles."""
+"""Regular partners: people who have shared several titles.
+
+People with the same crews have the same partners, so the graph here links whole teams of them.
+What happens inside a team is counted by formula.
+"""
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelbook.network.crews import memberships, team_size, teams
 from reelbook.operators.components import both_directions
 from reelbook.operators.pairs import recurring_pairs
 from reelbook.operators.repeated_join import RepeatedJoin
 from reelbook.operators.sizing import fits_broadcast
 from reelbook.operators.skew import HotKeys
-from reelbook.plans.credits import crew_members
 from reelbook.sources.catalogue import Catalogue
 from reelbook.storage.scratch import materialize, save
 
@@ -19,10 +23,21 @@ logger = logging.getLogger(__name__)
 MIN_SHARED_TITLES = 2
 
 
-def partner_links(catalogue: Catalogue, min_titles: int = MIN_SHARED_TITLES) -> DataFrame:
-    """Each pair of partners once, as ``a`` and a greater ``b``."""
-    pairs = recurring_pairs(catalogue.crew, crew_members(), min_count=min_titles)
-    return materialize(pairs.select("a", "b"))
+def partner_graph(catalogue: Catalogue, min_titles: int) -> tuple[DataFrame, DataFrame]:
+    """Each ``nconst`` with enough titles and their ``team``, and the partner teams ``a``, ``b``.
+
+    Everyone in a team is a partner of everyone else in it, and of everyone in a linked team.
+    """
+    crews = memberships(catalogue.crew)
+    people = teams(crews).where(F.col("titles") >= min_titles)
+    teams_by_crew = materialize(
+        HotKeys(people, ["node"], weight="crews")
+        .join(crews, people)
+        .groupBy("group", "weight")
+        .agg(F.collect_set("team").alias("teams"))
+    )
+    links = recurring_pairs(teams_by_crew, F.col("teams"), min_count=min_titles, count=F.col("weight"))
+    return people.select(F.col("node").alias("nconst"), "team"), materialize(links.select("a", "b"))
 
 
 def collaboration_core(
@@ -33,50 +48,52 @@ def collaboration_core(
     People with too few partners are peeled off until none is left. The links stay as they are; a
     pass only takes the links of those who leave off the counts of those who remain.
     """
-    links = both_directions(partner_links(catalogue, min_titles))
+    people, team_links = partner_graph(catalogue, min_titles)
+    links = both_directions(team_links)
     too_few = F.col("core_partners") < min_partners
-    counts = links.groupBy(F.col("a").alias("nconst")).agg(
-        F.count("*").alias("core_partners"), F.count("*").alias("all_partners")
+    counts = _partner_counts(people, team_links).select(
+        "team", F.col("partners").alias("core_partners"), F.col("partners").alias("all_partners")
     )
     core = save(counts, leaving=F.count_if(too_few))
-    with RepeatedJoin(links, HotKeys(links, ["a"])) as by_person:
+    with RepeatedJoin(links, HotKeys(links, ["a"])) as by_team:
         while core.measures["leaving"]:
-            logger.info("%d of %d people leave the core", core.measures["leaving"], core.count)
-            leaving = core.rows.where(too_few).select(F.col("nconst").alias("a"))
-            lost_links = by_person.join(leaving, "left_semi")
+            logger.info("%d of %d teams leave the core", core.measures["leaving"], core.count)
+            leaving = core.rows.where(too_few).select(F.col("team").alias("a"))
+            losses = (
+                by_team.join(leaving, "left_semi")
+                .groupBy(F.col("b").alias("team"))
+                .agg(F.sum(team_size("a")).alias("lost"))
+            )
             remaining = (
                 core.rows.where(~too_few)
-                .join(lost_links.groupBy(F.col("b").alias("nconst")).count(), "nconst", "left")
-                .withColumn("core_partners", F.col("core_partners") - F.zeroifnull("count"))
+                .join(losses, "team", "left")
+                .withColumn("core_partners", F.col("core_partners") - F.zeroifnull("lost"))
             )
-            peeled = save(remaining.drop("count"), leaving=F.count_if(too_few))
+            peeled = save(remaining.drop("lost"), leaving=F.count_if(too_few))
             core.discard()
             core = peeled
-    return core.rows
+    return people.join(core.rows, "team").drop("team")
 
 
 def collaboration_triangles(catalogue: Catalogue, min_titles: int = MIN_SHARED_TITLES) -> DataFrame:
     """How many pairs of each person's partners are partners too, and what share of pairs that is.
 
-    Every link points to the end with more partners. Nobody then points to more people than the
-    square root of twice the number of links, and each triangle is found once, where the lists of a
-    link's two ends meet.
+    Every link points to the team with more links. No team then points to more others than the
+    square root of twice the number of links, and each triangle of teams is found once, where the
+    lists of a link's two ends meet.
     """
-    links = partner_links(catalogue, min_titles)
-    people = save(
-        both_directions(links).groupBy("a").count().toDF("nconst", "partners"),
-        most=F.max("partners"),
-    )
-    hot = HotKeys(people.rows, ["nconst"], weight="partners", largest=people.measures["most"])
+    people, links = partner_graph(catalogue, min_titles)
+    counts = save(_partner_counts(people, links), most=F.max("links"))
+    hot = HotKeys(counts.rows, ["team"], weight="links", largest=counts.measures["most"])
 
-    def at_both_ends(pairs: DataFrame, by_person: DataFrame) -> DataFrame:
+    def at_both_ends(pairs: DataFrame, by_team: DataFrame) -> DataFrame:
         for end in ("a", "b"):
-            pairs = hot.join(pairs, by_person.toDF(end, f"of_{end}"), on=[end])
+            pairs = hot.join(pairs, by_team.toDF(end, f"of_{end}"), on=[end])
         return pairs
 
     flip = F.col("of_a") > F.col("of_b")
     upward = materialize(
-        at_both_ends(links, people.rows).select(
+        at_both_ends(links, counts.rows.select("team", "links")).select(
             F.when(flip, F.col("b")).otherwise(F.col("a")).alias("a"),
             F.when(flip, F.col("a")).otherwise(F.col("b")).alias("b"),
         )
@@ -86,20 +103,50 @@ def collaboration_triangles(catalogue: Catalogue, min_titles: int = MIN_SHARED_T
         # Few links can hold a great many triangles, and no shuffle would spread that work.
         upward = upward.repartition(upward.sparkSession.sparkContext.defaultParallelism, "a", "b")
 
-    # A link's two ends are in all of its triangles, and each third corner is in one.
-    corners = F.posexplode(F.concat(F.array("a", "b"), "thirds")).alias("position", "nconst")
-    triangles_at_corner = F.when(F.col("position") < 2, F.col("found")).otherwise(1)
-    triangles = (
+    # Three teams hold as many triangles for a member of one as the other two's sizes multiplied.
+    size_a, size_b = team_size("a"), team_size("b")
+    third_people = F.aggregate("thirds", F.lit(0).cast("long"), lambda n, team: n + team_size(team))
+    corners = F.posexplode(F.concat(F.array("a", "b"), "thirds")).alias("position", "team")
+    at_ends = F.array(size_b * F.col("third_people"), size_a * F.col("third_people"))
+    across_teams = (
         at_both_ends(upward, pointed_to)
         .select("a", "b", F.array_intersect("of_a", "of_b").alias("thirds"))
-        .withColumn("found", F.size("thirds"))
-        .select("found", corners)
-        .groupBy("nconst")
-        .agg(F.sum(triangles_at_corner).alias("triangles"))
+        .withColumn("third_people", third_people)
+        .select("a", "b", "third_people", corners)
+        .groupBy("team")
+        .agg(F.sum(F.coalesce(F.get(at_ends, "position"), size_a * size_b)).alias("across"))
+    )
+    mates = team_size("team") - 1
+    with_a_mate = _pairs(mates) + mates * (F.col("partners") - mates)
+    triangles = with_a_mate + F.col("pairs_in_other_teams") + F.zeroifnull("across")
+    return (
+        counts.rows.where("partners > 0")
+        .join(across_teams, "team", "left")
+        .join(people, "team")
+        .select("nconst", "partners", triangles.alias("triangles"))
+        .withColumn("clustering", F.try_divide("triangles", _pairs(F.col("partners"))))
+    )
+
+
+def _partner_counts(people: DataFrame, links: DataFrame) -> DataFrame:
+    """Per team, its ``links``, a member's ``partners``, and the pairs inside the linked teams."""
+    linked = (
+        both_directions(links)
+        .groupBy(F.col("a").alias("team"))
+        .agg(
+            F.count("*").alias("links"),
+            F.sum(team_size("b")).alias("partners"),
+            F.sum(_pairs(team_size("b"))).alias("pairs_in_other_teams"),
+        )
     )
-    partner_pairs = F.col("partners") / 2 * (F.col("partners") - 1)
     return (
-        people.rows.join(triangles, "nconst", "left")
-        .fillna({"triangles": 0})
-        .withColumn("clustering", F.try_divide("triangles", partner_pairs))
+        people.select("team")
+        .distinct()
+        .join(linked, "team", "left")
+        .fillna(0, linked.columns[1:])
+        .withColumn("partners", F.col("partners") + team_size("team") - 1)
     )
+
+
+def _pairs(count: Column) -> Column:
+    return F.shiftright(count * (count - 1), 1)

@@ -1,9 +1,11 @@
 """Single rows with lists so long that pairing up their items would never finish."""
 
 from decimal import Decimal
+from math import comb
 
 from reelbook.careers.jobs import director_writer_partnerships
 from reelbook.models.jobs import recommend_writers
+from reelbook.network.jobs import collaboration_core, collaboration_triangles
 from reelbook.trends.jobs import genre_pairs
 from tests.support import assert_matches_definition, assert_same_rows, tuples, write_tables
 
@@ -47,3 +49,17 @@ def test_directors_of_a_long_list_are_offered_writers_from_outside_it(spark, tmp
     data_dir = catalogue_with(tmp_path, crowd, [{"directors": "x", "writers": "a,b,c,e,f"}] * 3)
     suggested = recommend_writers(spark, data_dir).where("director_id != 'x'")
     assert dict(tuples(suggested.groupBy("writer_id").count())) == dict.fromkeys("abcef", LENGTH)
+
+
+def test_a_long_crew_that_repeats_is_counted_as_one_team(spark, tmp_path):
+    crowd = {"directors": long_list("p")}
+    outside = [{"directors": "p0,p1", "writers": "x"}, {"directors": "x", "writers": "y"}]
+    data_dir = catalogue_with(tmp_path, crowd, [crowd, *outside * 2])
+    mates, pairs = LENGTH - 1, comb(LENGTH - 1, 2)
+    assert_same_rows(
+        collaboration_triangles(spark, data_dir).drop("clustering"),
+        [(f"p{n}", mates + (n < 2), pairs + (n < 2)) for n in range(LENGTH)]
+        + [("x", 3, 1), ("y", 1, 0)],
+    )
+    core = [(f"p{n}", mates, mates + (n < 2)) for n in range(LENGTH)]
+    assert_same_rows(collaboration_core(spark, data_dir), core)
