@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 from reelbook.operators.skew import HotKeys, join_group_aggregates
 from reelbook.storage.scratch import materialize, save
 
-# In shorter texts one character makes too much of a difference, so they must match in full.
-_MIN_LENGTH_FOR_SLIP = 6
-
 
 def with_shared_spellings(rows: DataFrame, text: str) -> DataFrame:
     """Each row once per hashed ``spelling`` that it shares with others, with all its ``bearers``.
 
     Spellings are made once per different text. A text that is very common but has no misspelt form
-    therefore gives each of its rows one spelling, and not one per character.
+    therefore gives each of its rows one spelling, and not one per character. ``is_whole`` says
+    whether the spelling is the row's text itself, and ``spelling_bytes`` is its length in UTF-8.
     """
     texts = save(rows.where(F.col(text) != "").groupBy(text).count(), most=F.max("count"))
     shared = join_group_aggregates(
@@ -34,22 +32,24 @@ def with_shared_spellings(rows: DataFrame, text: str) -> DataFrame:
         weight="count",
         largest=texts.measures["most"],
     )
-    lookup = materialize(shared.select("_text_hash", "spelling", "bearers"))
+    lookup = materialize(shared.drop("count", "is_needed"))
     return hot.join(rows.withColumn("_text_hash", F.xxhash64(text)), lookup).drop("_text_hash")
 
 
 def _spellings(texts: DataFrame, text: str) -> DataFrame:
     """One row per different spelling. Position 0 leaves nothing out."""
     length, position, one = F.length(text), F.col("position"), F.lit(1)
-    positions = F.sequence(F.lit(0), F.when(length >= _MIN_LENGTH_FOR_SLIP, length).otherwise(0))
+    positions = F.sequence(F.lit(0), length)
     is_doubled = F.substr(text, position, one) == F.substr(text, position - 1, one)
     shortened = F.when(position > 0, F.overlay(text, F.lit(""), position, one))
+    spelling = shortened.otherwise(F.col(text))
     return (
         texts.withColumn("position", F.explode(positions))
         .where((position <= 1) | ~is_doubled)
         .select(
             F.xxhash64(text).alias("_text_hash"),
-            F.xxhash64(shortened.otherwise(F.col(text))).alias("spelling"),
+            F.xxhash64(spelling).alias("spelling"),
+            F.octet_length(spelling).alias("spelling_bytes"),
             (position == 0).alias("is_whole"),
             "count",
         )

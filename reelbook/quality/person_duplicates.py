@@ -5,6 +5,7 @@ Two ids are taken for one person if
 * their names agree but for case, spacing, punctuation and one slip of the pen,
 * they share a clue that namesakes would hardly share by chance: a title that they are credited on
   or known for, a colleague, or their whole record of life years and known-for titles,
+* they share the more such facts the less of the name is left beside the slip,
 * their years of birth, death and debut don't contradict each other, and
 * no title credits both.
 
@@ -12,23 +13,27 @@ No pairs are compared. Ids meet in blocks of one spelling and one clue, and the
 are joined up as connected components.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelbook.functions.lists import distinct_items
 from reelbook.functions.names import name_letters
+from reelbook.network.crews import memberships, team_size, teams
 from reelbook.operators.combine import union_all
 from reelbook.operators.components import connected_components
 from reelbook.operators.sizing import join_few
-from reelbook.operators.skew import join_group_aggregates, spread_join
+from reelbook.operators.skew import HotKeys, join_group_aggregates, pairing_join, spread_join
 from reelbook.operators.spellings import with_shared_spellings
-from reelbook.plans.credits import by_person, crew_members
+from reelbook.plans.credits import by_person
 from reelbook.plans.titles import dated_titles
 from reelbook.sources.catalogue import Catalogue
 from reelbook.storage.scratch import Saved, materialize, save
 
 _LIFE = ["birth_year", "death_year", "debut_year"]
 
+# A cautious guess at how often a byte of two unrelated names agrees.
+_CHANCE_PER_BYTE = 1 / 3
+
 
 def resolve_duplicate_people(catalogue: Catalogue, max_chance: float = 0.02) -> DataFrame:
     """Every ``nconst`` with the ``person_id`` that it belongs to, and the titles of both.
@@ -43,7 +48,8 @@ def resolve_duplicate_people(catalogue: Catalogue, max_chance: float = 0.02) ->
     entries = catalogue.people.drop("primary_profession")
     people = save(entries.join(careers, "nconst", "left").fillna({"titles": 0}))
 
-    components = connected_components(_block_memberships(people, credits, max_chance))
+    blocks = _block_memberships(people, credits, catalogue.crew, max_chance)
+    components = connected_components(blocks)
     linked = materialize(
         join_few(people.rows, components.withColumnRenamed("node", "nconst"), "nconst")
     )
@@ -68,49 +74,86 @@ def resolve_duplicate_people(catalogue: Catalogue, max_chance: float = 0.02) ->
 
 
 def _credits(catalogue: Catalogue) -> DataFrame:
-    """Every credit with its year, if that is plausible, and one ``colleague`` on the title."""
+    """Every credit with its year, if that is plausible."""
     years = dated_titles(catalogue.titles).select("tconst", "start_year")
-    crews = catalogue.crew.join(years, "tconst", "left").withColumns(
-        {"least": F.array_min(crew_members()), "greatest": F.array_max(crew_members())}
-    )
-    colleague = F.coalesce(F.nullif("least", "nconst"), F.nullif("greatest", "nconst"))
-    return by_person(crews).select("tconst", "nconst", "start_year", colleague.alias("colleague"))
+    return by_person(catalogue.crew.join(years, "tconst", "left"))
 
 
-def _clues(people: DataFrame, credits: DataFrame) -> DataFrame:
-    """Each id's different clues, hashed."""
+def _own_clues(people: DataFrame, credits: DataFrame) -> DataFrame:
+    """The titles and records that ids share, as a hashed ``clue`` with its ``facts`` and ``holders``."""
     known_for = distinct_items("known_for_titles")
     record = F.struct("birth_year", "death_year", F.sort_array(known_for)).cast("string")
-    has_record = F.isnotnull("birth_year") | F.isnotnull("death_year") | (F.size(known_for) > 0)
+    # A record's titles are clues of their own, so only its years are further facts.
+    years = F.size(F.array_compact(F.array("birth_year", "death_year")))
     sources = [
-        (credits, "title", "tconst"),
-        (people.withColumn("tconst", F.explode(known_for)), "title", "tconst"),
-        (credits.where(F.isnotnull("colleague")), "colleague", "colleague"),
-        (people.where(has_record), "record", record),
+        (credits, "title", "tconst", F.lit(1)),
+        (people.withColumn("tconst", F.explode(known_for)), "title", "tconst", F.lit(1)),
+        (people.where(years + F.size(known_for) > 0), "record", record, years),
     ]
-    return union_all(
-        rows.select("nconst", F.xxhash64(F.lit(kind), value).alias("clue"))
-        for rows, kind, value in sources
-    ).distinct()
+    clues = union_all(
+        rows.select("nconst", F.xxhash64(F.lit(kind), value).alias("clue"), facts.alias("facts"))
+        for rows, kind, value, facts in sources
+    )
+    return _shared(materialize(clues.distinct()), ["clue"], "holders")
+
+
+def _colleague_clues(crew: DataFrame, suspects: DataFrame) -> DataFrame:
+    """As ``_own_clues``, for all colleagues that two ids of one spelling could have in common.
+
+    Ids meet their colleagues through the crews. Colleagues who are in the same crews make one clue,
+    and those in a single crew make none, so a long list isn't paired up with itself.
+    """
+    crews = memberships(crew)
+    people = teams(crews)
+    members = HotKeys(people, ["node"], weight="crews").join(crews, people)
+    members = materialize(members.withColumnRenamed("node", "nconst"))
+    colleagues = join_group_aggregates(
+        members.where("crews > 1").select("group", "size", F.col("team").alias("other")).distinct(),
+        ["other"],
+        F.sum(F.col("size") - team_size("other")).alias("holders"),
+    )
+    credited = suspects.join(people, suspects["nconst"] == people["node"], "left_semi")
+    rivals = _shared(credited.select("nconst", "spelling"), ["spelling"], "ids").select("nconst")
+    seekers = spread_join(members["group", "nconst", "team"], rivals, ["nconst"], "left_semi")
+    return (
+        pairing_join(materialize(seekers), materialize(colleagues), ["group"])
+        .where("team != other")
+        .select(
+            "nconst",
+            F.xxhash64(F.lit("colleagues"), "other").alias("clue"),
+            team_size("other").alias("facts"),
+            "holders",
+        )
+        .distinct()
+    )
 
 
-def _block_memberships(people: Saved, credits: DataFrame, max_chance: float) -> DataFrame:
+def _block_memberships(
+    people: Saved, credits: DataFrame, crew: DataFrame, max_chance: float
+) -> DataFrame:
     """Links from each id ``a`` to each convincing block ``b`` that it is in."""
     names = people.rows.select("nconst", *_LIFE, name_letters("primary_name").alias("letters"))
     suspects = materialize(with_shared_spellings(names, "letters").drop("letters"))
-    clues = materialize(_clues(people.rows, credits))
-    members = _shared(
-        materialize(spread_join(clues, suspects, ["nconst"])),
+    clues = _own_clues(people.rows, credits).unionByName(_colleague_clues(crew, suspects))
+    blocks = _shared(
+        materialize(spread_join(materialize(clues), suspects, ["nconst"])),
         ["spelling", "clue"],
         "members",
         _lives_agree().alias("lives_agree"),
+        F.bool_and("is_whole").alias("same_name"),
+        F.bit_xor(F.xxhash64("nconst")).alias("member_set"),
     )
-    holders = clues.groupBy("clue").agg(F.count("*").alias("holders"))
-    blocks = spread_join(members, holders, ["clue"])
+    # Others of this spelling may have the clue by chance ...
     clue_elsewhere = (F.col("holders") - F.col("members")) / max(people.count, 1)
-    by_chance = (F.col("bearers") - 1) * clue_elsewhere
-    return blocks.where(by_chance <= max_chance * (F.col("members") - 1)).select(
-        F.col("nconst").alias("a"), _split_by_life("spelling", "clue").alias("b")
+    clue_by_chance = (F.col("bearers") - 1) * clue_elsewhere / (F.col("members") - 1)
+    # ... and other names may have the spelling by chance, the more so the shorter it is.
+    facts = F.sum("facts").over(Window.partitionBy("nconst", "spelling", "member_set"))
+    name_by_chance = F.pow(_CHANCE_PER_BYTE, F.col("spelling_bytes") * facts)
+    by_chance = F.greatest(clue_by_chance, F.when(~F.col("same_name"), name_by_chance))
+    return (
+        blocks.withColumn("by_chance", by_chance)
+        .where(F.col("by_chance") <= max_chance)
+        .select(F.col("nconst").alias("a"), _split_by_life("spelling", "clue").alias("b"))
     )
 
 

@@ -34,6 +34,12 @@ PEOPLE = [
     ("unborn", "Pell Marrow", 1980, None, None, "k8"),
     ("short1", "Al Wu", None, None, None, "k9"),
     ("short2", "Al Xu", None, None, None, "k9"),
+    ("short3", "Bo Li", None, None, None, "k11,k12,k13"),
+    ("short4", "Bo Lu", None, None, None, "k11,k12"),
+    ("guest1", "Ilse Varnok", None, None, None, None),
+    ("guest2", "Ilse Varnk", None, None, None, None),
+    ("kanji1", "山田太郎", None, None, None, None),
+    ("kanji2", "山田太朗", None, None, None, None),
     ("nameless1", None, 1940, None, None, "k10"),
     ("nameless2", None, 1940, None, None, "k10"),
     ("extra1", "Orla Penhale", None, None, None, "blockbuster"),
@@ -47,6 +53,10 @@ CREW = [
     ("t3", None, "case3"),
     ("t4", "team1", "colleague"),
     ("t5", "team2", "colleague"),
+    ("t6", "guest1", "w1,w2,w3"),
+    ("t7", "guest2", "a_guest,w1,w2,w3,z_guest"),
+    ("t8", "kanji1", "w4,w5,w6"),
+    ("t9", "kanji2", "w4,w5,w6"),
     ("shared", "twin1,twin2", None),
     ("silent", "early", None),
 ]
@@ -69,8 +79,11 @@ def test_only_the_double_entries_are_merged(resolved):
         ids_of[row.person_id].append(nconst)
     assert sorted(ids for ids in ids_of.values() if len(ids) > 1) == [
         ["case1", "case2", "case3"],
+        ["guest1", "guest2"],
+        ["kanji1", "kanji2"],
         ["long1", "long2"],
         ["parent", "parent_again"],
+        ["short3", "short4"],
         ["swap1", "swap2"],
         ["team1", "team2"],
     ]
@@ -113,3 +126,18 @@ def test_planted_misspellings_are_found_and_planted_namesakes_left(spark, typica
     ids = [person["nconst"] for person in originals]
     assert sum(person_of[each] == person_of[f"{each}-again"] for each in ids) >= 196
     assert sum(person_of[each] == person_of[f"{each}-other"] for each in ids) <= 2
+
+
+def test_planted_copies_that_share_only_colleagues_are_found(spark, typical_dir, tmp_path):
+    people, crew = (read_rows(typical_dir, name) for name in ("name_basics", "title_crew"))
+    names = {person["nconst"]: person["primary_name"] for person in people}
+    crews = [items(row["directors"], row["writers"]) for row in crew]
+    colleagues = {each[0]: each[1:] for each in crews if 3 <= len(each) <= 6 and names.get(each[0])}
+    originals = random.Random(4).sample(sorted(colleagues), 100)
+    for nconst in originals:
+        people.append({"nconst": f"{nconst}-again", "primary_name": names[nconst] + "x"})
+        others = ",".join([f"guest-of-{nconst}", *colleagues[nconst]])
+        crew.append({"tconst": f"by-{nconst}", "directors": f"{nconst}-again", "writers": others})
+    data_dir = write_tables(tmp_path, name_basics=people, title_crew=crew, title_basics=[])
+    person_of = {row[0]: row[1] for row in tuples(resolve_duplicate_people(spark, data_dir))}
+    assert sum(person_of[each] == person_of[f"{each}-again"] for each in originals) >= 90
