@@ -1,9 +1,10 @@
 """Kinds of directors, by the mix of genres that they work in."""
 
 import math
+from dataclasses import replace
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,12 +14,11 @@ from reelbook.operators.skew import spread_join
 from reelbook.plans.credits import by_person
 from reelbook.plans.titles import by_genre_and_overall
 from reelbook.sources.catalogue import Catalogue
-from reelbook.storage.scratch import materialize, save
+from reelbook.storage.scratch import Saved, materialize, save
 
-# The length of a profile vector, and so of a centre. Genres beyond it share places with others.
-_MAX_DIMENSIONS = 4096
 _DIRECTORS_PER_PARTITION = 50_000
 _SEED = 1
+_SPARSE = 0
 
 
 def genre_profiles(catalogue: Catalogue, min_titles: int = 5) -> DataFrame:
@@ -34,7 +34,7 @@ def genre_profiles(catalogue: Catalogue, min_titles: int = 5) -> DataFrame:
 
 def cluster_directors(profiles: DataFrame, clusters: int = 8) -> DataFrame:
     """Each director of ``genre_profiles`` with the ``cluster_no`` that k-means gives them."""
-    vectors = save(_as_vectors(profiles))
+    vectors = _as_vectors(profiles)
     if not vectors.count:
         return vectors.rows.select("nconst", "titles", F.lit(0).alias("cluster_no"))
     # The first centres are drawn per partition, so the same rows must always lie in the same order.
@@ -60,22 +60,24 @@ def describe_clusters(profiles: DataFrame, clustered: DataFrame) -> DataFrame:
     )
 
 
-def _as_vectors(profiles: DataFrame) -> DataFrame:
+def _as_vectors(profiles: DataFrame) -> Saved:
+    """Each director's shares as sparse ``features``, with one dimension for every genre."""
     genres = save(profiles.groupBy("genre").count())
-    dimensions = max(min(genres.count, _MAX_DIMENSIONS), 1)
     places = number_rows(genres.rows, [F.desc("count"), "genre"], "number").select(
-        "genre", ((F.col("number") - 1) % dimensions).cast("int").alias("place")
+        "genre", (F.col("number") - 1).cast("int").alias("place")
     )
-    values = F.transform(
-        F.sequence(F.lit(0), F.lit(dimensions - 1)),
-        lambda place: F.coalesce(F.try_element_at("shares", place), F.lit(0.0)),
+    entries = F.sort_array(F.collect_list(F.struct("place", "share")))
+    # No built-in function makes a sparse vector, but this is how Parquet stores one.
+    stored_form = F.struct(
+        F.lit(_SPARSE).cast("tinyint").alias("type"),
+        F.lit(genres.count).alias("size"),
+        entries["place"].alias("indices"),
+        entries["share"].alias("values"),
     )
-    return (
+    stored = save(
         spread_join(profiles, materialize(places), ["genre"])
-        .repartition("nconst")
-        .groupBy("nconst", "titles", "place")
-        .agg(F.sum("share").alias("share"))
         .groupBy("nconst", "titles")
-        .agg(F.map_from_entries(F.collect_list(F.struct("place", "share"))).alias("shares"))
-        .select("nconst", "titles", array_to_vector(values).alias("features"))
+        .agg(stored_form.alias("features"))
     )
+    schema = stored.rows.drop("features").schema.add("features", VectorUDT())
+    return replace(stored, rows=profiles.sparkSession.read.schema(schema).parquet(stored.path))
