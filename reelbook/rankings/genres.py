@@ -21,15 +21,17 @@ def growth_by_genre(
 ) -> DataFrame:
     """Each genre's titles in two periods and the difference. ``titles`` may be a stream."""
     counted = of_types(titles, types).where(in_any_period("start_year", [earlier, later]))
-    return (
-        by_genre(counted)
-        .groupBy("genre")
-        .agg(
-            F.count_if(earlier.holds("start_year")).alias("earlier_titles"),
-            F.count_if(later.holds("start_year")).alias("later_titles"),
-        )
-        .withColumn("growth", F.col("later_titles") - F.col("earlier_titles"))
-    )
+    counts = {
+        "earlier_titles": F.count_if(earlier.holds("start_year")),
+        "later_titles": F.count_if(later.holds("start_year")),
+    }
+    if titles.isStreaming:
+        # A stream without a watermark allows only one aggregation.
+        named = [count.alias(name) for name, count in counts.items()]
+        totals = by_genre(counted).groupBy("genre").agg(*named)
+    else:
+        totals = totals_by_genre(counted, [], **counts)
+    return totals.withColumn("growth", F.col("later_titles") - F.col("earlier_titles"))
 
 
 def growth_order() -> list[Column]:
