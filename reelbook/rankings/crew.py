@@ -81,18 +81,11 @@ def acclaimed_film_totals(
     )
 
 
-def rank_film_totals(
-    totals: DataFrame,
-    people: DataFrame,
-    min_films: int = defaults.MIN_FILMS,
-    places: int = defaults.CREW_PLACES,
-) -> DataFrame:
-    """The people with the best mean rating, given ``acclaimed_film_totals``."""
+def mean_film_ratings(totals: DataFrame, min_films: int = defaults.MIN_FILMS) -> DataFrame:
+    """The rows of ``acclaimed_film_totals`` with enough films, and their ``avg_rating``."""
     average = mean_of_tenths(F.col("rating_tenths"), F.col("film_count"))
-    eligible = totals.where(F.col("film_count") >= min_films).select(
-        "nconst", "film_count", average.alias("avg_rating")
-    )
-    return top_named(eligible, people, "avg_rating", places)
+    eligible = totals.where(F.col("film_count") >= min_films)
+    return eligible.withColumn("avg_rating", average).drop("rating_tenths")
 
 
 def top_directors(
@@ -105,7 +98,8 @@ def top_directors(
 ) -> DataFrame:
     """The directors, or writers, with the best mean rating over their acclaimed titles."""
     totals = acclaimed_film_totals(catalogue.crew, catalogue.ratings, role, acclaim, count_repeats)
-    return rank_film_totals(totals, catalogue.people, min_films, places)
+    named = join_few(named_people(catalogue.people), mean_film_ratings(totals, min_films), "nconst")
+    return top_k(named, best_first("avg_rating"), places)
 
 
 def top_crew_by_genre(

@@ -6,12 +6,14 @@ they were ``before`` it, and of several copies of one step only one is ever read
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelbook.operators.combine import latest_by, sum_by
+from reelbook.storage import files
 from reelbook.storage.versions import Version, Versions
 
 Narrowing = Callable[[DataFrame], DataFrame]
@@ -20,12 +22,33 @@ Narrowing = Callable[[DataFrame], DataFrame]
 # rewritten, and a reader opens folders, only a logarithmic number of times.
 MERGED_STEPS = 16
 
+_BUCKET = "bucket"
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """A split of a table into ``count`` folders by a hash of its column ``key``."""
+
+    key: str
+    count: int
+
+    def number(self) -> Column:
+        """The bucket of a row."""
+        return F.pmod(F.xxhash64(self.key), F.lit(self.count)).alias(_BUCKET)
+
 
 class AppendTable:
-    """A table to which each step adds rows."""
+    """A table to which each step adds rows. With ``buckets``, parts of it can be read alone."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        buckets: Buckets | None = None,
+    ) -> None:
         self._spark = spark
+        self._buckets = buckets
         self._versions = Versions(spark, folder)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
@@ -38,6 +61,17 @@ class AppendTable:
         rows = self._scan(self._versions.live(before))
         return self._merge(narrow(rows) if narrow else rows)
 
+    def look_up(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows for the keys in the stored table ``keys``, read from their buckets alone."""
+        touched = keys.select(self._buckets.number()).distinct().collect()
+        wanted = {f"{_BUCKET}={number}" for (number,) in touched}
+        folders = [
+            files.child(version.path, name)
+            for version in self._versions.live(before)
+            for name in wanted.intersection(files.list_names(self._spark, version.path))
+        ]
+        return self._merge(self._open(folders).join(keys, self._buckets.key, "left_semi"))
+
     def added_since(self, step: int) -> DataFrame:
         """The rows of ``step`` and later steps, and any older ones merged into their folders."""
         return self._scan([version for version in self._versions.live() if version.last >= step])
@@ -61,12 +95,18 @@ class AppendTable:
         self._versions.remove_superseded(keep_steps=MERGED_STEPS)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> DataFrame:
+        rows = rows.to(self._schema)
+        if self._buckets:
+            rows = rows.select("*", self._buckets.number()).hint("rebalance", _BUCKET)
         with self._versions.writing(first, last) as folder:
-            rows.to(self._schema).write.parquet(folder)
-        return self._spark.read.schema(self._schema).parquet(folder)
+            rows.write.parquet(folder, partitionBy=_BUCKET if self._buckets else None)
+        return self._open([folder])
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*(v.path for v in versions))
+        return self._open([version.path for version in versions])
+
+    def _open(self, folders: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
 
 
 class WholeTable(AppendTable):
@@ -99,8 +139,9 @@ class LatestTable(AppendTable):
         schema: str,
         keys: Sequence[str],
         order: Sequence[str],
+        buckets: Buckets | None = None,
     ) -> None:
-        super().__init__(spark, folder, schema)
+        super().__init__(spark, folder, schema, buckets)
         self._keys = keys
         self._order = order
 

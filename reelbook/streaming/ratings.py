@@ -1,18 +1,30 @@
 """Jobs that follow each title's current rating through the feed of updates."""
 
+import math
 from abc import abstractmethod
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from reelbook import defaults
 from reelbook.functions.ratings import is_rated
 from reelbook.operators.combine import latest_by
-from reelbook.rankings.crew import acclaimed_film_totals, rank_film_totals
+from reelbook.operators.ranking import top_k
+from reelbook.plans.credits import attach_names
+from reelbook.rankings.crew import acclaimed_film_totals, best_first, mean_film_ratings
 from reelbook.rankings.genres import genre_decade_totals, rank_decade_totals
 from reelbook.sources.catalogue import Catalogue
-from reelbook.storage.steps import LatestTable, SumTable, WholeTable
+from reelbook.sources.layouts import CREW, PEOPLE, TITLES, Layout
+from reelbook.storage.scratch import materialize, scratch_scope
+from reelbook.storage.steps import AppendTable, Buckets, LatestTable, SumTable, WholeTable
 from reelbook.streaming.base import StreamJob
 
+BUCKET_ROWS_SETTING = "spark.reelbook.stateBucketRows"
+_DEFAULT_BUCKET_ROWS = 100_000
+_MAX_BUCKETS = 16_384
+
 _RECENCY = ["published_at", "update_id"]
 _RATING_SCHEMA = """
     tconst string, average_rating decimal(3,1), num_votes int,
@@ -30,9 +42,15 @@ class LatestRatings(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, catalogue: Catalogue) -> None:
         super().__init__(spark, folder)
         self._catalogue = catalogue
-        self._ratings = LatestTable(
-            spark, self._path("title_ratings"), _RATING_SCHEMA, ["tconst"], _RECENCY
-        )
+
+    @cached_property
+    def _ratings(self) -> LatestTable:
+        folder, buckets = self._path("title_ratings"), self._buckets("tconst")
+        return LatestTable(self._spark, folder, _RATING_SCHEMA, ["tconst"], _RECENCY, buckets)
+
+    def _buckets(self, key: str) -> Buckets | None:
+        """How the job's tables are split. Nothing is looked up here, so they aren't."""
+        return None
 
     def result(self) -> DataFrame:
         return self._ratings.read().where(is_rated()).drop("update_id")
@@ -53,9 +71,11 @@ class _RatingRanking(LatestRatings):
     """A ranking over totals of the current ratings, published after every micro-batch.
 
     A batch takes back from the totals what the ratings that it replaces had added, and adds the
-    new ones. The catalogue's other tables must stay the same for as long as the folder is in use.
+    new ones. The ratings, and a copy of the ``copied_columns`` of the catalogue as it was at the
+    start, are kept in hash buckets, and a batch reads only the buckets of its own titles and people.
     """
 
+    copied_columns: dict[Layout, list[str]]
     totals_schema: str
     totals_keys: list[str]
     ranking_schema: str
@@ -72,20 +92,41 @@ class _RatingRanking(LatestRatings):
 
     @abstractmethod
     def _total(self, ratings: DataFrame) -> DataFrame:
-        """The totals of ratings that may have a ``sign``."""
+        """The totals of a stored table of ratings that may have a ``sign``."""
 
     @abstractmethod
     def _rank(self, totals: DataFrame) -> DataFrame:
         """The ranking that follows from the totals."""
 
+    @cached_property
+    def _bucket_count(self) -> int:
+        """Chosen by the size of the catalogue at the start, and then kept with the tables."""
+        kept = WholeTable(self._spark, self._path("bucketing"), "buckets int")
+        if kept.next_step() == 0:
+            rows = max(self._catalogue.table(layout).count() for layout in self.copied_columns)
+            per_bucket = int(self._spark.conf.get(BUCKET_ROWS_SETTING, str(_DEFAULT_BUCKET_ROWS)))
+            count = min(math.ceil(rows / per_bucket) or 1, _MAX_BUCKETS)
+            kept.apply(0, self._spark.sql("SELECT :n AS buckets", args={"n": count}))
+        return kept.read().first().buckets
+
+    def _buckets(self, key: str) -> Buckets:
+        return Buckets(key, self._bucket_count)
+
+    def _copy_of(self, layout: Layout) -> AppendTable:
+        schema = StructType([layout.schema[name] for name in self.copied_columns[layout]])
+        return AppendTable(self._spark, self._path(layout.table), schema, self._buckets(layout.key))
+
     def _begin(self) -> None:
         super()._begin()
         if self._totals.next_step() == 0:
-            self._totals.apply(0, self._total(self._ratings.added_since(0)))
+            for layout in self.copied_columns:
+                self._copy_of(layout).apply(0, self._catalogue.table(layout))
+            with scratch_scope(self._spark):
+                self._totals.apply(0, self._total(self._ratings.added_since(0)))
 
     def _apply(self, batch: DataFrame, step: int) -> None:
         newest = self._store_newest(batch, step)
-        self._totals.apply(step, self._total(self._signed_changes(newest, step)))
+        self._totals.apply(step, self._total(materialize(self._signed_changes(newest, step))))
         self._ranking.apply(step, self._rank(self._totals.read()))
 
     def _signed_changes(self, newest: DataFrame, step: int) -> DataFrame:
@@ -94,7 +135,7 @@ class _RatingRanking(LatestRatings):
         def state(sign: int) -> Column:
             return F.struct(*_RECENCY, "average_rating", "num_votes", F.lit(sign).alias("sign"))
 
-        known = self._ratings.read(step, lambda rows: rows.join(newest, "tconst", "left_semi"))
+        known = self._ratings.look_up(newest, before=step)
         old, new = F.col("old"), F.col("new")
         return (
             newest.select("tconst", state(1).alias("new"))
@@ -108,6 +149,7 @@ class _RatingRanking(LatestRatings):
 class TopGenresByDecade(_RatingRanking):
     """Each decade's best genres by the current ratings."""
 
+    copied_columns = {TITLES: ["tconst", "start_year", "genres"]}
     totals_schema = """
         decade int, genre string,
         title_count bigint, total_votes bigint, rating_points decimal(24,1)
@@ -116,7 +158,7 @@ class TopGenresByDecade(_RatingRanking):
     ranking_schema = "decade int, place int, genre string, title_count bigint, weighted_avg double"
 
     def _total(self, ratings: DataFrame) -> DataFrame:
-        return genre_decade_totals(self._catalogue.titles, ratings)
+        return genre_decade_totals(self._copy_of(TITLES).look_up(ratings), ratings)
 
     def _rank(self, totals: DataFrame) -> DataFrame:
         return rank_decade_totals(totals).orderBy("decade", "place")
@@ -125,14 +167,17 @@ class TopGenresByDecade(_RatingRanking):
 class TopDirectors(_RatingRanking):
     """The best directors by the current ratings."""
 
-    totals_schema = "nconst string, film_count bigint, rating_tenths bigint"
-    totals_keys = ["nconst"]
+    copied_columns = {CREW: ["tconst", "directors"], PEOPLE: ["nconst", "primary_name"]}
+    totals_schema = "nconst string, primary_name string, film_count bigint, rating_tenths bigint"
+    totals_keys = ["nconst", "primary_name"]
     ranking_schema = """
         place int, nconst string, primary_name string, film_count bigint, avg_rating double
     """
 
     def _total(self, ratings: DataFrame) -> DataFrame:
-        return acclaimed_film_totals(self._catalogue.crew, ratings)
+        acclaimed = ratings.where(defaults.ACCLAIM.reached())
+        totals = materialize(acclaimed_film_totals(self._copy_of(CREW).look_up(acclaimed), ratings))
+        return attach_names(totals, self._copy_of(PEOPLE).look_up(totals))
 
     def _rank(self, totals: DataFrame) -> DataFrame:
-        return rank_film_totals(totals, self._catalogue.people)
+        return top_k(mean_film_ratings(totals), best_first("avg_rating"), defaults.CREW_PLACES)

@@ -1,6 +1,9 @@
 """Streams give the same tables however their input is cut up, and survive a stop."""
 
 import random
+from datetime import datetime
+from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +17,7 @@ from reelbook.sources.tables import FILES_PER_BATCH_SETTING, stream_updates
 from reelbook.storage import steps
 from reelbook.streaming.activity import DailyGenreActivity
 from reelbook.streaming.base import StreamJob
-from reelbook.streaming.ratings import LatestRatings
+from reelbook.streaming.ratings import BUCKET_ROWS_SETTING, LatestRatings
 from reelbook.streaming.titles import TitleIngest
 from tests.support import (
     SCHEMAS,
@@ -60,9 +63,9 @@ class Landing:
 
 @pytest.fixture(autouse=True)
 def small_batches(spark, monkeypatch):
-    """One file per micro-batch, and folders merged every second step."""
+    """One file per micro-batch, small buckets, and folders merged every second step."""
     monkeypatch.setattr(steps, "MERGED_STEPS", 2)
-    with settings(spark, {FILES_PER_BATCH_SETTING: "1"}):
+    with settings(spark, {FILES_PER_BATCH_SETTING: "1", BUCKET_ROWS_SETTING: "100"}):
         yield
 
 
@@ -109,6 +112,33 @@ def test_before_any_update_the_ranking_is_that_of_the_stored_ratings(spark, odd_
     assert_matches_definition(ranking, "top_directors", odd_dir)
 
 
+@pytest.mark.parametrize("name", ["stream_top_genres_by_decade", "stream_top_directors"])
+def test_one_update_reads_only_its_own_buckets(spark, tmp_path, monkeypatch, name):
+    rated = {"start_year": 2000, "genres": "War", "average_rating": Decimal(9), "num_votes": 10_000}
+    titles = [{"tconst": f"tt{n}", "directors": f"nm{n // 3}", **rated} for n in range(900)]
+    tables = dict.fromkeys(["title_basics", "title_ratings", "title_crew"], titles)
+    data_dir = write_tables(tmp_path, **tables, name_basics=[(f"nm{n}", "Al") for n in range(300)])
+    (tmp_path / "rating_updates.parquet").mkdir()
+    monkeypatch.setattr(steps, "MERGED_STEPS", 16)
+    JOBS[name](spark, data_dir, str(tmp_path / "output"))
+
+    opened, open_folders = set(), steps.AppendTable._open
+
+    def recording(table, folders):
+        opened.update(file for folder in folders for file in Path(folder).rglob("*.parquet"))
+        return open_folders(table, folders)
+
+    monkeypatch.setattr(steps.AppendTable, "_open", recording)
+    update = (1, "tt7", Decimal(10), 20_000, datetime(2025, 1, 1), datetime(2025, 1, 1))
+    pq.write_table(arrow_table(UPDATES_SCHEMA, [update]), tmp_path / "rating_updates.parquet/1.parquet")
+    assert_matches_definition(JOBS[name](spark, data_dir, str(tmp_path / "output")), name, data_dir)
+    copies = {bucket.parent for bucket in tmp_path.glob("output/*/v000000*/bucket=*")}
+    assert len(copies) >= 2
+    for copy in copies:
+        assert len(list(copy.glob("bucket=*"))) == 9
+        assert len({file.parent for file in opened if copy in file.parents}) == 1
+
+
 def test_state_lies_off_the_heap_and_the_session_is_left_as_it_was(spark, odd_dir, tmp_path):
     settings_before = spark.conf.getAll
     JOBS["stream_genre_growth"](spark, odd_dir, str(tmp_path))
