@@ -1,18 +1,22 @@
 """Titles, ratings and crew bucketed by title id, so that joining them needs no shuffle.
 
-Spark learns of bucketing only through its table catalog. Each snapshot is therefore registered as
-external tables of its own, by whichever session opens it.
+Spark learns of bucketing only through its table catalog. A store therefore has three external
+tables with stable names, which whoever opens it points at the newest snapshot.
 """
 
 import hashlib
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.concurrency import map_concurrently
 from reelbook.operators.combine import union_all
+from reelbook.operators.sizing import fits_broadcast
+from reelbook.operators.skew import shuffle_partitions
 from reelbook.sources.catalogue import Catalogue
 from reelbook.sources.layouts import CREW, RATINGS, TITLES, Layout
+from reelbook.storage import files
 from reelbook.storage.snapshots import publishing, table_path
 from reelbook.storage.versions import current_folder
 
@@ -29,18 +33,25 @@ _BUCKET_IN_FILE_NAME = r"_(\d+)\.c\d+"
 def write_bucketed(
     spark: SparkSession, catalogue: Catalogue, store_dir: str, buckets: int = DEFAULT_BUCKETS
 ) -> None:
-    """Publish the three tables with one sorted file per bucket.
+    """Publish the three tables as sorted files, each of a single bucket.
 
-    A bucket is written and joined by one task, so raise ``buckets`` as the catalogue grows.
+    A large table is written by a multiple of ``buckets`` tasks, as many as it takes to reach the
+    session's shuffle partitions. A bucket is still joined by one task, so raise ``buckets`` too as
+    the catalogue grows.
     """
     with publishing(spark, store_dir) as snapshot:
 
         def write(layout: Layout) -> None:
-            path = table_path(snapshot.folder, layout.table)
-            writer = catalogue.table(layout).repartition(buckets, layout.key).write
+            table, path = catalogue.table(layout), table_path(snapshot.folder, layout.table)
+            per_bucket = 1 if fits_broadcast(table) else math.ceil(shuffle_partitions(spark) / buckets)
+            # Partitions and buckets use the same hash, so each task holds rows of one bucket only.
+            writer = table.repartition(per_bucket * buckets, layout.key).write
+            name = _registered_name(layout, path)
             writer.bucketBy(buckets, layout.key).sortBy(layout.key).saveAsTable(
-                _registered_name(layout, path), format="parquet", path=path
+                name, format="parquet", path=path
             )
+            # The table is external, so this forgets the name and keeps the files.
+            spark.sql(f"DROP TABLE {name}")
 
         map_concurrently(spark, write, _PRESENCE_COLUMNS)
         snapshot.write(_BUCKETING_TABLE, spark.sql("SELECT :n AS buckets", args={"n": buckets}))
@@ -53,30 +64,35 @@ def open_bucketed(spark: SparkSession, store_dir: str) -> dict[Layout, DataFrame
     buckets = bucketing.first().buckets
     tables = {}
     for layout in _PRESENCE_COLUMNS:
-        path = table_path(folder, layout.table)
-        name = _registered_name(layout, path)
+        name = _registered_name(layout, files.qualified(spark, store_dir))
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({layout.schema.toDDL()}) USING parquet "
+            f"CREATE TABLE {name} ({layout.schema.toDDL()}) USING parquet "
             f"CLUSTERED BY ({layout.key}) SORTED BY ({layout.key}) INTO {buckets} BUCKETS "
             "LOCATION {path}",
-            path=path,
+            path=table_path(folder, layout.table),
         )
         tables[layout] = spark.table(name)
     return tables
 
 
 def locate_titles(tables: dict[Layout, DataFrame]) -> DataFrame:
-    """For every title id, the bucket whose files hold it and the tables that it is in."""
+    """For every title id, the bucket whose files hold it and the tables that it is in.
+
+    Each table gives the ids that no table before it has. Unlike a full join, the joins that this
+    takes keep the bucketing, so nothing is shuffled.
+    """
     bucket_no = F.regexp_extract("_metadata.file_name", _BUCKET_IN_FILE_NAME, 1).cast("int")
-    found = union_all(
-        table.select("tconst", bucket_no.alias("bucket_no"), F.lit(layout.table).alias("table"))
-        for layout, table in tables.items()
-    )
-    presence = [
-        F.bool_or(F.col("table") == layout.table).alias(column)
-        for layout, column in _PRESENCE_COLUMNS.items()
-    ]
-    return found.groupBy("tconst", "bucket_no").agg(*presence)
+    flagged = [(table, _PRESENCE_COLUMNS[layout]) for layout, table in tables.items()]
+    parts = []
+    for position, (table, flag) in enumerate(flagged):
+        part = table.select("tconst", bucket_no.alias("bucket_no"), F.lit(True).alias(flag))
+        for earlier, other_flag in flagged[:position]:
+            part = part.join(earlier, "tconst", "left_anti").withColumn(other_flag, F.lit(False))
+        for later, other_flag in flagged[position + 1 :]:
+            part = part.join(later.select("tconst", F.lit(True).alias(other_flag)), "tconst", "left")
+        parts.append(part)
+    return union_all(parts).fillna(False)
 
 
 def _registered_name(layout: Layout, path: str) -> str:

@@ -64,6 +64,20 @@ def test_bucketed_tables_keep_all_rows_and_join_without_a_shuffle(spark, data_di
         assert joined.count() == len(set.intersection(*ids))
 
 
+def test_many_tasks_fill_the_buckets_and_a_rerun_adds_no_table(spark, as_if_large, odd_dir, tmp_path):
+    with settings(spark, {"spark.sql.shuffle.partitions": "12"}):
+        buckets.write_bucketed(spark, Catalogue.read(spark, odd_dir), tmp_path / "store", buckets=4)
+    assert len(list(tmp_path.glob("store/*/title_basics.parquet/*.parquet"))) == 12
+    located = buckets.locate_titles(buckets.open_bucketed(spark, tmp_path / "store"))
+    assert "Exchange" not in physical_plan(located)
+
+    names = {table.name for table in spark.catalog.listTables()}
+    one_title = dict.fromkeys(["title_basics", "title_ratings", "title_crew"], [("tt1",)])
+    rerun = jobs.store_by_title_key(spark, write_tables(tmp_path, **one_title), tmp_path / "store")
+    assert [row[0] for row in tuples(rerun)] == ["tt1"]
+    assert {table.name for table in spark.catalog.listTables()} == names
+
+
 def test_buckets_are_evenly_filled(spark, large_dir):
     sizes = Counter(row[1] for row in tuples(jobs.store_by_title_key(spark, large_dir)))
     assert len(sizes) == 100
