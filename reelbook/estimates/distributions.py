@@ -9,7 +9,6 @@ from reelbook.defaults import CREW_PERIODS
 from reelbook.functions.years import Period
 from reelbook.plans.credits import dated_credits
 from reelbook.sources.catalogue import Catalogue
-from reelbook.storage.scratch import save
 
 # A quantile is off by at most one in this many ranks.
 _QUANTILE_ACCURACY = 10_000
@@ -36,18 +35,15 @@ def heavy_contributors(
 ) -> DataFrame:
     """The people who hold at least one in ``one_in`` of the periods' credits.
 
-    A frequent-items sketch with ``10 * one_in`` counters is off by less than half of that share,
-    so the ``2 * one_in`` ids that it puts first include all of these people. Only those ids are
-    broadcast and counted; no count is kept or shuffled for anyone else.
+    One pass fills a frequent-items sketch with ``10 * one_in`` counters and counts all credits; no
+    count is kept or shuffled for anyone else. The sketch never counts too few, and too many by less
+    than half that share. So all these people are listed, and nobody with under half the share is.
     """
-    credits = save(dated_credits(catalogue, periods).select("nconst"))
     frequent = F.call_function("approx_top_k", "nconst", F.lit(2 * one_in), F.lit(10 * one_in))
-    candidates = credits.rows.agg(frequent.alias("frequent")).select(
-        F.explode("frequent.item").alias("nconst")
-    )
     return (
-        credits.rows.join(F.broadcast(candidates), "nconst", "left_semi")
-        .groupBy("nconst")
-        .agg(F.count("*").alias("contributions"))
-        .where(F.col("contributions") * one_in >= credits.count)
+        dated_credits(catalogue, periods)
+        .agg(F.count("*").alias("credits"), frequent.alias("frequent"))
+        .select("credits", F.inline("frequent").alias("nconst", "contributions"))
+        .where(F.col("contributions") * one_in >= F.col("credits"))
+        .drop("credits")
     )

@@ -1,6 +1,7 @@
 """The estimates against exact figures from DuckDB."""
 
 import bisect
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from reelbook.definitions import sql_definition
 from reelbook.estimates import distributions, headcounts, jobs
 from reelbook.sources.layouts import CREW, TITLES
 from reelbook.storage.snapshots import read_published
-from tests.support import assert_matches_definition, assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, run_sql, tuples
 
 
 def test_people_per_genre_and_decade_are_close_and_titles_exact(spark, data_dir):
@@ -52,9 +53,17 @@ def test_vote_quantiles_are_within_a_thousandth_of_their_rank(spark, data_dir):
         assert bisect.bisect_right(votes_of[title_type], votes) >= titles * (pct - 0.1) / 100 - 1
 
 
+def assert_within_bounds(estimates, counts):
+    """All with a thousandth of the credits are listed, and too high by under a quarter of that."""
+    share = counts.total() / 1000
+    assert estimates.keys() >= {nconst for nconst, count in counts.items() if count >= share}
+    assert all(0 <= estimate - counts[nconst] < share / 4 for nconst, estimate in estimates.items())
+    assert min(estimates.values()) >= share
+
+
 def test_heavy_contributors_among_more_people_than_counters(spark, large_dir):
-    found = jobs.approx_prolific_crew(spark, large_dir)
-    assert_matches_definition(found, "approx_prolific_crew", large_dir)
+    credits = run_sql(large_dir, sql_definition("period_credits"))["nconst"].to_pylist()
+    assert_within_bounds(dict(tuples(jobs.approx_prolific_crew(spark, large_dir))), Counter(credits))
 
 
 def test_a_contributor_right_at_the_threshold_is_found_in_a_crowd(spark):
@@ -69,4 +78,5 @@ def test_a_contributor_right_at_the_threshold_is_found_in_a_crowd(spark):
     crew = titles.select("tconst", director.alias("directors"), F.lit("").alias("writers"))
     catalogue = Catalogue.of({TITLES: titles.withColumn("start_year", F.lit(2015)), CREW: crew})
     found = dict(tuples(distributions.heavy_contributors(catalogue)))
-    assert (found.keys(), found["enough"]) == ({"enough", "everywhere"}, 400)
+    assert_within_bounds(found, Counter(dict(tuples(crew.groupBy("directors").count()))))
+    assert found.keys() - {"one_short"} == {"enough", "everywhere"}
