@@ -1,4 +1,4 @@
--- uses: headline_rankings as stored, catalogue_report as released
+-- uses: headline_rankings as stored, refreshed_rankings as released
 SELECT
     coalesce(n.analysis, o.analysis) AS analysis, coalesce(n.decade, o.decade) AS decade,
     coalesce(n.item, o.item) AS item, coalesce(n.primary_name, o.primary_name) AS primary_name,

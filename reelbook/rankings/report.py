@@ -10,12 +10,13 @@ from reelbook.operators.combine import union_all
 from reelbook.rankings.crew import prolific_crew, top_directors
 from reelbook.rankings.genres import genre_growth, top_genres_by_decade
 from reelbook.releases.loading import SLIM_COLUMNS
+from reelbook.releases.merging import compare, refreshed_rows
 from reelbook.releases.offers import OFFER_COLUMNS, offers, save_offers
 from reelbook.releases.quarantine import QUARANTINE_TABLE, all_rejected_lines
 from reelbook.sources.catalogue import Catalogue
 from reelbook.sources.layouts import LAYOUTS, Layout
 from reelbook.sources.release import Release
-from reelbook.storage.scratch import Saved
+from reelbook.storage.scratch import Saved, materialize
 from reelbook.storage.snapshots import publishing
 
 HEADLINE_RANKINGS = {
@@ -41,6 +42,7 @@ _REPORT_TYPES = {
     "primary_name": "string",
     "score": "double",
 }
+REPORT_SCHEMA = ", ".join(["analysis string", *map(" ".join, _REPORT_TYPES.items())])
 
 
 def headline_rankings(spark: SparkSession, catalogue: Catalogue) -> dict[str, DataFrame]:
@@ -60,18 +62,23 @@ def publish_report(release: Release, output_dir: str | None) -> DataFrame:
     quarantine = all_rejected_lines(release, loaded)
     with publishing(release.spark, output_dir) as snapshot:
         stored = snapshot.write_all({**rankings, QUARANTINE_TABLE: quarantine})
-    return _as_report(stored).orderBy("analysis", "decade", "place")
+    return as_report(stored).orderBy("analysis", "decade", "place")
 
 
 def ranking_changes(catalogue: Catalogue, release: Release) -> DataFrame:
-    """Every genre and person in a headline ranking of the catalogue or of the release.
+    """Every genre and person in a headline ranking before or after the release is merged.
 
     ``movement`` says whether they ``entered``, ``left``, ``rose``, ``fell`` or ``held`` their
-    place. A damaged release shows here before it is merged.
+    place. Nothing is published, so a harmful release shows here before it does harm.
     """
-    sides = {"old": catalogue, "new": _offered_catalogue(_load_offers(release))}
+
+    def merge(layout: Layout) -> DataFrame:
+        merged = refreshed_rows(compare(catalogue, release, layout), layout)
+        return materialize(merged.select(*SLIM_COLUMNS[layout]))
+
+    sides = {"old": catalogue, "new": Catalogue.of(map_concurrently(release.spark, merge, LAYOUTS))}
     reports = union_all(
-        _as_report(headline_rankings(release.spark, tables)).withColumn("side", F.lit(side))
+        as_report(headline_rankings(release.spark, tables)).withColumn("side", F.lit(side))
         for side, tables in sides.items()
     )
     figures = [
@@ -105,7 +112,8 @@ def _offered_catalogue(loaded: Mapping[Layout, Saved]) -> Catalogue:
     return Catalogue(lambda layout: loaded[layout].rows.where("offered").drop(*OFFER_COLUMNS))
 
 
-def _as_report(rankings: Mapping[str, DataFrame]) -> DataFrame:
+def as_report(rankings: Mapping[str, DataFrame]) -> DataFrame:
+    """The four rankings as one table of ``REPORT_SCHEMA``."""
     return union_all(_as_report_rows(name, rankings[name]) for name in HEADLINE_RANKINGS)
 
 

@@ -14,6 +14,8 @@ from reelbook.sources.release import Release
 from reelbook.storage.scratch import materialize
 from reelbook.storage.snapshots import publishing
 
+RELEASE_TABLE = "release"
+
 # The columns that the headline rankings read.
 SLIM_COLUMNS = {
     TITLES: ("tconst", "title_type", "genres", "start_year"),
@@ -83,16 +85,18 @@ def check_files(release: Release) -> DataFrame:
     return counts.withColumn("passed", F.col("bad_lines") == 0)
 
 
-def load_strict(release: Release, output_dir: str | None) -> DataFrame:
+def load_strict(release: Release, output_dir: str | None, name: str | None = None) -> DataFrame:
     """Publish the typed tables only if no file has a bad line, and return ``check_files``.
 
-    Otherwise nothing is published, and ``ReleaseRefused`` names every failed file.
+    Otherwise nothing is published, and ``ReleaseRefused`` names every failed file. The
+    snapshot records the release's ``name``.
     """
     report = materialize(check_files(release))
     failed_files = report.where(~F.col("passed")).orderBy("file_name").take(len(release.layouts))
     if failed_files:
         raise ReleaseRefused(failed_files, report)
     tables = {layout.table: typed_table(release, layout) for layout in release.layouts}
+    tables[RELEASE_TABLE] = release.spark.sql("SELECT string(?) AS release_name", args=[name])
     with publishing(release.spark, output_dir) as snapshot:
         snapshot.write_all(tables)
     return report

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelbook.concurrency import map_concurrently
 from reelbook.operators.combine import union_all
-from reelbook.releases.offers import offers, save_offers
+from reelbook.releases.offers import LINE_COLUMNS, offers, save_offers
 from reelbook.releases.quarantine import QUARANTINE_TABLE, all_rejected_lines
 from reelbook.sources.catalogue import Catalogue
 from reelbook.sources.layouts import RATINGS, Layout
@@ -27,7 +27,7 @@ def compare(catalogue: Catalogue, release: Release, layout: Layout) -> DataFrame
     values = F.struct(*layout.columns[1:])
     stored = catalogue.table(layout).select(layout.key, values.alias("before"))
     released = offers(release, layout).select(
-        layout.key, F.when(F.col("offered"), values).alias("offer"), "conflicting", "line_count"
+        layout.key, F.when(F.col("offered"), values).alias("offer"), *LINE_COLUMNS
     )
     before, offer = F.col("before"), F.col("offer")
     outcome = (
@@ -42,11 +42,15 @@ def compare(catalogue: Catalogue, release: Release, layout: Layout) -> DataFrame
         outcome.alias("outcome"),
         "before",
         F.coalesce(offer, before).alias("after"),
-        "conflicting",
-        "line_count",
+        *LINE_COLUMNS,
     )
 
 
+def refreshed_rows(compared: DataFrame, layout: Layout) -> DataFrame:
+    """The table as the merge leaves it, given the rows of ``compare``."""
+    return compared.where(F.col("outcome") != "deleted").select(layout.key, "after.*")
+
+
 def refresh_catalogue(catalogue: Catalogue, release: Release, output_dir: str | None) -> DataFrame:
     """Publish all refreshed tables and the quarantine as one snapshot; count the outcomes."""
 
@@ -55,10 +59,7 @@ def refresh_catalogue(catalogue: Catalogue, release: Release, output_dir: str |
 
     merged = map_concurrently(release.spark, merge, release.layouts)
     stays = F.col("outcome") != "deleted"
-    tables = {
-        layout.table: saved.rows.where(stays).select(layout.key, "after.*")
-        for layout, saved in merged.items()
-    }
+    tables = {layout.table: refreshed_rows(saved.rows, layout) for layout, saved in merged.items()}
     tables[QUARANTINE_TABLE] = all_rejected_lines(release, merged)
     with publishing(release.spark, output_dir) as snapshot:
         snapshot.write_all(tables)

@@ -7,37 +7,55 @@ lines differ: nothing says which one is right, so none is used.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelbook.operators.skew import HotKeys
 from reelbook.sources.layouts import Layout
-from reelbook.sources.parsing import is_good, parse_fields
+from reelbook.sources.parsing import data_lines, is_good, line_id, parse_fields
 from reelbook.sources.release import Release
 from reelbook.storage.scratch import Saved, save
 
-OFFER_COLUMNS = ("offered", "conflicting", "line_count")
+# What is known about an id's lines. It is ``troubled`` if any of them is bad or in conflict.
+LINE_COLUMNS = ("conflicting", "troubled", "line_count")
+OFFER_COLUMNS = ("offered", *LINE_COLUMNS)
 
 
 def offers(release: Release, layout: Layout) -> DataFrame:
-    """One row per id that starts a data line, with ``offered``, ``conflicting`` and ``line_count``.
+    """One row per id that starts a data line, with the ``OFFER_COLUMNS``.
 
-    The table's other columns hold the offered values, and are null if there is no offer.
+    The table's other columns hold the offered values, and are null if there is no offer. Each line
+    is parsed at most once, and only the lines of ids that repeat are compared.
     """
-    good_line = F.when(is_good(), F.col("raw_line"))
-    # The least and the greatest line agree only if all do, and both combine before the shuffle.
-    agree = F.min(good_line) == F.max(good_line)
-    settled = (
-        release.parsed(layout)
-        .where(F.isnotnull(layout.key))
-        .groupBy(layout.key)
+    key, values = layout.key, F.struct(*layout.columns[1:])
+    lines = data_lines(release.text(layout), layout).withColumn(key, line_id()).dropna(subset=key)
+    repeated = save(
+        lines.groupBy(key).count().where("count > 1"), largest=F.zeroifnull(F.max("count"))
+    )
+    hot = HotKeys(repeated.rows, [key], "count", repeated.measures["largest"])
+    single = parse_fields(hot.join(lines, repeated.rows, "left_anti"), layout).select(
+        key, is_good().cast("long"), F.when(is_good(), values), ~is_good(), F.lit(1)
+    )
+    versions = hot.join(lines, repeated.rows, "left_semi").groupBy(key, "raw_line").count()
+    several = (
+        parse_fields(versions, layout)
+        .groupBy(key)
         .agg(
-            F.when(agree, F.min(good_line)).alias("raw_line"),
-            agree.eqNullSafe(True).alias("offered"),
-            agree.eqNullSafe(False).alias("conflicting"),
-            F.count("*").alias("line_count"),
+            F.count_if(is_good()).alias("good"),
+            F.max(F.when(is_good(), values)).alias("values"),
+            F.bool_or(~is_good()).alias("any_bad"),
+            F.sum("count").alias("line_count"),
         )
     )
-    typed = parse_fields(settled, layout)
-    return typed.select(*layout.columns, *OFFER_COLUMNS)
+    offered, conflicting = F.col("good") == 1, F.col("good") > 1
+    return several.union(single).select(
+        key,
+        *(F.when(offered, F.col("values")[name]).alias(name) for name in layout.columns[1:]),
+        offered.alias("offered"),
+        conflicting.alias("conflicting"),
+        (conflicting | F.col("any_bad")).alias("troubled"),
+        "line_count",
+    )
 
 
 def save_offers(rows: DataFrame) -> Saved:
-    """Keep rows with the columns of ``offers`` for several uses, noting the largest conflict."""
-    return save(rows, largest_conflict=F.max(F.when(F.col("conflicting"), F.col("line_count"))))
+    """Keep rows with the columns of ``offers`` for several uses, noting the most troubled id."""
+    most_lines = F.max(F.when(F.col("troubled"), F.col("line_count")))
+    return save(rows, most_troubled_lines=F.zeroifnull(most_lines))

@@ -10,7 +10,7 @@ from reelbook.operators.combine import union_all
 from reelbook.operators.sizing import fits_broadcast
 from reelbook.operators.skew import HotKeys
 from reelbook.sources.layouts import Layout
-from reelbook.sources.parsing import data_lines, is_good, line_id
+from reelbook.sources.parsing import data_lines, is_good, line_id, parse_fields
 from reelbook.sources.release import Release
 from reelbook.storage.scratch import Saved, materialize
 
@@ -62,15 +62,15 @@ def repeated_ids(release: Release) -> DataFrame:
 
 
 def _rejected_lines(release: Release, layout: Layout, offers: Saved) -> DataFrame:
-    largest = offers.measures["largest_conflict"]
-    if largest is None:
-        return bad_lines(release.parsed(layout), layout)
-    conflicts = offers.rows.where("conflicting").select(layout.key, "line_count")
-    if not fits_broadcast(conflicts):
-        conflicts = materialize(conflicts)
-    hot = HotKeys(conflicts, [layout.key], weight="line_count", largest=largest)
+    """Only the lines without an id, and those of troubled ids, are parsed again."""
+    troubled = offers.rows.where("troubled").select(layout.key, "conflicting", "line_count")
+    if not fits_broadcast(troubled):
+        troubled = materialize(troubled)
+    hot = HotKeys(troubled, [layout.key], "line_count", offers.measures["most_troubled_lines"])
     # Lines without an id are bad anyway; a stand-in keeps them from all meeting in one task.
-    key = F.coalesce(layout.key, F.col("line_no").cast("string")).alias(layout.key)
-    lines = release.parsed(layout).select(key, "line_no", "reason", "raw_line")
-    reason = F.coalesce("reason", F.when(F.isnotnull("line_count"), "conflict"))
-    return bad_lines(hot.join(lines, conflicts, "left").withColumn("reason", reason), layout)
+    key = F.coalesce(line_id(), F.col("line_no").cast("string"))
+    lines = data_lines(release.lines(layout), layout).withColumn(layout.key, key)
+    suspects = hot.join(lines, troubled, "left").where(line_id().isNull() | F.isnotnull("line_count"))
+    reason = F.coalesce("reason", F.when(F.col("conflicting"), "conflict"))
+    parsed = parse_fields(suspects.drop(layout.key), layout)
+    return bad_lines(parsed.withColumn("reason", reason), layout)
