@@ -1,6 +1,6 @@
 """Writing the catalogue in the tab-separated format of a release."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.concurrency import map_concurrently
@@ -15,16 +15,21 @@ from reelbook.storage.snapshots import publishing
 _ROW_IN_PARTITION = (1 << 33) - 1
 
 
+def release_line(layout: Layout) -> Column:
+    """A row of a table as a line of its release file."""
+    fields = [format_field(F.col(field.name), field.data_type) for field in layout.fields]
+    return F.concat_ws(FIELD_SEPARATOR, *fields)
+
+
 def write_release_file(table: DataFrame, layout: Layout, path: str) -> None:
     """Write a table as a folder of UTF-8 parts that each start with the header line.
 
     The lines are put together here because Spark's CSV writer quotes some values, such as those
     that start with ``#``, even when quoting is off.
     """
-    fields = [format_field(F.col(field.name), field.data_type) for field in layout.fields]
     opens_part = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
     header = F.when(opens_part, layout.header)
-    lines = table.select(F.concat_ws("\n", header, F.concat_ws(FIELD_SEPARATOR, *fields)))
+    lines = table.select(F.concat_ws("\n", header, release_line(layout)))
     # Spark writes the first partition even if it is empty, so that one is just the header.
     first_part = table.sparkSession.range(0, 1, 1, 1).select(F.lit(layout.header))
     first_part.union(lines).write.option("maxRecordsPerFile", 0).text(path, lineSep="\n")

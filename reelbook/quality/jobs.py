@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelbook.quality import consistency, person_duplicates, profile, title_duplicates
+from reelbook.quality import cleaning, consistency, person_duplicates, profile, title_duplicates
 from reelbook.sources.catalogue import Catalogue
 
 
@@ -39,3 +39,10 @@ def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_duplicate_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every person id to one id per real person, merging misspelt entries but not namesakes."""
     return person_duplicates.resolve_duplicate_people(Catalogue.read(spark, data_dir))
+
+
+def publish_clean_catalogue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the catalogue with double titles folded and with dangling references set aside."""
+    return cleaning.publish_clean_catalogue(spark, Catalogue.read(spark, data_dir), output_dir)

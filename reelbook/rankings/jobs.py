@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelbook.rankings import crew, genres, report, robustness, titles
+from reelbook.publishing.export import export_catalogue
+from reelbook.rankings import crew, genres, report, robustness, strict, titles
 from reelbook.sources.catalogue import Catalogue
 from reelbook.sources.release import Release
-from reelbook.storage.snapshots import publish
+from reelbook.storage import files
+from reelbook.storage.snapshots import output_folder, publish
 
 
 def catalogue_report(
@@ -15,6 +17,24 @@ def catalogue_report(
     return report.publish_report(Release(spark, data_dir), output_dir)
 
 
+def rank_strict_release(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    release_dir: str | None = None,
+) -> DataFrame:
+    """Gate the stored and the next release in turn, and rank the last one that passed.
+
+    The output is a catalogue of typed tables, with the four rankings in its folder ``rankings``.
+    """
+    following = Release(spark, release_dir or data_dir)
+    tables_dir = output_folder(spark, output_dir)
+    export_dir = files.child(tables_dir, "stored_release")
+    export_catalogue(spark, Catalogue.read(spark, data_dir), export_dir)
+    strict.gate_releases({"stored": Release(spark, export_dir), "next": following}, tables_dir)
+    return strict.rank_published(spark, tables_dir, files.child(tables_dir, "rankings"))
+
+
 def ranking_changes(
     spark: SparkSession, data_dir: str, release_dir: str | None = None
 ) -> DataFrame:
