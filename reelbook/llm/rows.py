@@ -5,6 +5,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+
 
 def valid_text(text: Column | str) -> Column:
     """A text that Python can always decode: null is empty, and broken UTF-8 becomes U+FFFD."""
@@ -23,9 +25,8 @@ def ascii_lower(text: Column | str) -> Column:
 
 def document_key() -> Column:
     """A join key that is never null, and that tells apart different texts under one id."""
-    return F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")
-    )
+    # With the type that it has when stored, joining to stored keys needs no cast and no new shuffle.
+    return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE)
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelbook.llm.gray_index import GrayIndex
-from reelbook.llm.rows import document_key
+from reelbook.llm.rows import KEY_TYPE, document_key
 from reelbook.llm.workers import Batches, map_batches, map_groups, slices
 from reelbook.operators.components import connected_components
 from reelbook.operators.skew import HotKeys, join_group_aggregates, spread_join
@@ -115,7 +115,7 @@ def gray_rank(code: Column) -> Column:
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, segment_rows: int) -> DataFrame:
     texts = docs.select(document_key().alias("key"), F.col("text").cast("binary"))
-    schema = "key struct<doc_id: long, text_hash: long>, fingerprint long"
+    schema = f"key {KEY_TYPE}, fingerprint long"
     hashed = materialize(map_batches(texts, partial(_fingerprints, shingle_words), schema))
     distinct = save(
         hashed.groupBy("fingerprint").agg(
