@@ -87,7 +87,7 @@ def find_contamination(
     else:
         probes = materialize(_probes(_only_indexed_picks(picked, index.rows), window, gram))
         joined = spread_join(probes, index.rows, ["fingerprint"], "left")
-    return _summarize(_extend(joined, window, gram), schemes)
+    return _summarize(_extend(joined), schemes)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
@@ -133,9 +133,10 @@ def _fingerprint() -> Column:
 
 def _context(window: int, gram: int) -> tuple[Column, Column]:
     """The words before a position, nearest first, and those from it on, as far as a window goes."""
-    before = [F.get("words", F.col("position") - step) for step in range(1, window - gram + 1)]
-    after = [F.get("words", F.col("position") + step) for step in range(window)]
-    return F.array(*before).cast("array<string>"), F.array(*after)
+    position = F.col("position")
+    reach = F.least(position, F.lit(window - gram))
+    before = F.reverse(F.slice("words", position - reach + 1, reach))
+    return before, F.slice("words", position + 1, window)
 
 
 def _index(items: DataFrame, schemes: list[Winnowing], window: int, gram: int) -> DataFrame:
@@ -191,27 +192,28 @@ def _only_indexed_picks(picked: DataFrame, index: DataFrame) -> DataFrame:
     return picked.drop("picks").join(materialize(matched), ["key", "gram"], "left")
 
 
-def _agreement(ours: str, theirs: str, length: int) -> Column:
-    """How many leading words two lists have in common; a missing word equals nothing."""
-    common = F.lit(length)
-    for step in reversed(range(length)):
-        common = F.when(F.get(ours, step) == F.get(theirs, step), common).otherwise(step)
-    return common
+def _agreement(ours: str, theirs: str) -> Column:
+    """How many leading words two lists have in common."""
+    equal = F.zip_with(ours, theirs, lambda a, b: a.eqNullSafe(b))
+    return F.array_position(F.array_append(equal, False), False).cast("int") - 1
 
 
-def _extend(joined: DataFrame, window: int, gram: int) -> DataFrame:
-    """Keep the documents' own rows, and the hits that extend to a whole window."""
-    back = _agreement("before", "item_before", window - gram)
-    ahead = _agreement("after", "item_after", window)
+def _extend(joined: DataFrame) -> DataFrame:
+    """The documents' own rows, and the hits, with a ``span`` if they extend to a whole window."""
     position = F.col("position")
-    span = F.struct((position - back).alias("start"), (position + ahead).alias("end"))
-    return joined.where(position.isNull() | (F.col("needed") <= back + ahead)).select(
-        "key", "gram", "n_words", "item_ids", F.when(position.isNotNull(), span).alias("span")
+    start = position - _agreement("before", "item_before")
+    end = position + _agreement("after", "item_after")
+    is_window = F.col("span.end") - F.col("span.start") >= F.col("needed")
+    # Keeping the comparison out of the filter lets Spark skip the contexts of unmatched picks.
+    return (
+        joined.where(position.isNull() | F.col("needed").isNotNull())
+        .withColumn("span", F.struct(start.alias("start"), end.alias("end")))
+        .withColumns({name: F.when(is_window, F.col(name)) for name in ("span", "item_ids")})
     )
 
 
 def _summarize(hits: DataFrame, schemes: list[Winnowing]) -> DataFrame:
-    is_own_row = F.col("span").isNull() & (F.col("gram") == schemes[0].gram)
+    is_own_row = F.col("position").isNull() & (F.col("gram") == schemes[0].gram)
     covered = F.transform(F.collect_set("span"), lambda s: F.sequence(s["start"], s["end"] - 1))
     documents = hits.groupBy("key", "n_words").agg(
         F.count_if(is_own_row).alias("copies"),
