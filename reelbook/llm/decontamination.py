@@ -95,7 +95,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) ->
     found = find_contamination(docs, benchmark, **options).where("n_hit > 0")
     contaminated = materialize(found.select("key"))
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    return spread_join(rows, contaminated, ["key"], "left_anti").select("row.*")
+    return rows.join(contaminated, "key", "left_anti").select("row.*")
 
 
 def _words(text: str) -> Column:

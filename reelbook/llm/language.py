@@ -29,6 +29,7 @@ _GRAM_BITS = 3 * _CHARACTER_BITS
 _GRAM_MASK = (1 << _GRAM_BITS) - 1
 _SPACE = ord(" ")
 _MAX_PENDING_GRAMS = 500_000
+_RANKING_SHARES = 256
 
 
 def _character_number(character: str) -> int:
@@ -70,7 +71,10 @@ class LanguageProfiles:
         labelled = labelled.where(F.col("lang") != UNDETERMINED)
         per_task = map_batches(labelled, _count_grams, "lang string, gram long, n long")
         counts = per_task.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-        top = top_k_per_group(counts, ["lang"], [F.desc("n"), "gram"], language_size)
+        # A language may have too many n-grams for one task, so shares of them are ranked first.
+        top = counts.withColumn("share", F.pmod(F.hash("gram"), F.lit(_RANKING_SHARES)))
+        for groups in (["lang", "share"], ["lang"]):
+            top = top_k_per_group(top, groups, [F.desc("n"), "gram"], language_size)
         grams = defaultdict(list)
         for language, _, gram in sorted(top.select("lang", "place", "gram").collect()):
             grams[language].append(gram)

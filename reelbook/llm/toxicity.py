@@ -37,8 +37,9 @@ class ToxicityModel:
         on the documents of at most ``max_examples`` labels, chosen by a hash of the id, and keeps
         at most ``max_terms`` terms. Only those labels are broadcast; the corpus isn't shuffled.
 
-        Null ids and labels teach nothing. Equal texts count once, and as toxic if their labels
-        conflict. Without toxic examples every text gets one low score. Other columns are ignored.
+        Null ids and labels teach nothing, and a repeated id gives only its smallest text. Equal
+        texts count once, and as toxic if their labels conflict. Without toxic examples every text
+        gets the same low score. Other columns are ignored.
         """
         spark = docs.sparkSession
         deobfuscator = Deobfuscator(learn_character_costs(docs))
@@ -50,6 +51,8 @@ class ToxicityModel:
         examples = save(
             docs.select("doc_id", "text")
             .join(F.broadcast(sample), "doc_id")
+            .groupBy("doc_id", "label")
+            .agg(F.min("text").alias("text"))
             .groupBy("text")
             .agg(F.max("label").alias("label"))
             .select(restored("text").alias("text"), "label")
