@@ -4,10 +4,14 @@ Every stage takes a session, the documents that the stage before it kept, and th
 the side tables. All but the last return documents with the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelbook.llm import decontamination, language, queries, simhash, toxicity
-from reelbook.storage.scratch import save
+from reelbook.session import session_builder
+from reelbook.storage.scratch import save, scratch_scope
+from reelbook.storage.snapshots import publish
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +63,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if earlier:
             earlier.discard()
     return last(spark, docs, sf_dir)
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline, and publish its result as the table ``encoded_documents``."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output_dir", help="the folder to publish in")
+    given = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
+    with scratch_scope(spark):
+        publish("encoded_documents", run(spark, given.data_dir), given.output_dir)
+
+
+if __name__ == "__main__":
+    main()

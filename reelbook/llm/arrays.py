@@ -45,7 +45,7 @@ def pack(values: np.ndarray, offsets: np.ndarray, dtype: np.dtype = TOKEN_ID) ->
 
 
 class CharacterTable:
-    """Turns texts into arrays of one number per character, by a rule that is asked once for each."""
+    """Turns texts into one number per character, by a rule that is asked once for each."""
 
     def __init__(self, rule: Callable[[str], int]) -> None:
         self._rule = rule

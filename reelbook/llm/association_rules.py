@@ -1,4 +1,4 @@
-"""Association rules from sets of tokens to a label, mined by FP-growth, in built-in functions only."""
+"""Association rules from sets of tokens to a label, mined by FP-growth."""
 
 import math
 
@@ -25,7 +25,7 @@ def mine_rules(
     matches nothing more. ``anchor`` is the rule's rarest token.
     """
     spark = examples.sparkSession
-    stored = save(examples.select(F.monotonically_increasing_id().alias("id"), "tokens", "positive"))
+    stored = save(examples["tokens", "positive"].withColumn("id", F.monotonically_increasing_id()))
     needed = max(min_count, math.ceil(min_support * stored.count))
     frequent = save(
         stored.rows.select(F.explode("tokens").alias("token"), "positive")
@@ -40,7 +40,8 @@ def mine_rules(
     growth = FPGrowth(itemsCol="items", minSupport=min(1, (needed - 0.5) / baskets.count))
     itemsets = growth.fit(baskets.rows).freqItemsets.where(F.size("items") <= max_length)
     candidates = materialize(
-        itemsets.select(F.sort_array("items").alias("antecedent"), F.explode("items").alias("token"))
+        itemsets.select(F.sort_array("items").alias("antecedent"))
+        .withColumn("token", F.explode("antecedent"))
         .join(frequent.rows, "token")
         .groupBy("antecedent")
         .agg(F.min_by("token", F.struct("uses", "token")).alias("anchor"))

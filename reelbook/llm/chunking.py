@@ -52,8 +52,8 @@ def join_encodings(
     """The packed ids of whole texts, given each text's ``chunks`` and their separate ``encodings``.
 
     A chunk's ids may be wrong near its ends, so a window of whole words around each join is encoded
-    again. Where a window and a chunk disagree on the tokens that they both cover, the text's windows
-    double, if need be until one holds all of it.
+    again. Where a window and a chunk disagree on the tokens that they both cover, the text's
+    windows double, if need be until one holds all of it.
     """
     joined: list[bytes | None] = [ids[0] if len(ids) == 1 else None for ids in encodings]
     margin = 1

@@ -106,7 +106,8 @@ class DualTreeSearch:
         k: int,
         leaf_size: int,
     ) -> None:
-        self._query_tree, self._data_tree = CoverTree(queries, leaf_size), CoverTree(data, leaf_size)
+        self._query_tree = CoverTree(queries, leaf_size)
+        self._data_tree = CoverTree(data, leaf_size)
         query_order, data_order = self._query_tree.order, self._data_tree.order
         self._queries, self._data = queries, data
         self._query_ids, self._data_ids = query_ids[query_order], data_ids[data_order]
@@ -151,7 +152,8 @@ class DualTreeSearch:
     def _products(self, queries: Node, data: Node) -> np.ndarray:
         query_tree, data_tree = self._query_tree, self._data_tree
         if queries.max_norm * data.max_norm < _LARGEST_EXACT_FLOAT:
-            return (query_tree.points[queries.rows] @ data_tree.points[data.rows].T).astype(np.int64)
+            products = query_tree.points[queries.rows] @ data_tree.points[data.rows].T
+            return products.astype(np.int64)
         left = self._queries[query_tree.order[queries.rows]].astype(object)
         right = self._data[data_tree.order[data.rows]].astype(object)
         return np.clip(left @ right.T, NO_SCORE + 1, _MAX_SCORE).astype(np.int64)

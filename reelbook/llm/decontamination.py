@@ -91,7 +91,7 @@ def find_contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which ``find_contamination`` finds no hit."""
+    """The rows of ``docs``, with all their columns, that ``find_contamination`` clears."""
     found = find_contamination(docs, benchmark, **options).where("n_hit > 0")
     contaminated = materialize(found.select("key"))
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))

@@ -138,8 +138,8 @@ def _leet_arcs(sign: str, length: int) -> list[Arc]:
 
 def _is_spacing(word: str, place: int, length: int) -> bool:
     """Whether a mark returns after a single character, before or after this run of it."""
-    before, after = place - 2, place + length + 1
-    return word[place] in (word[before : before + 1] if before >= 0 else "", word[after : after + 1])
+    nearby = (place - 2, place + length + 1)
+    return any(word[other] == word[place] for other in nearby if 0 <= other < len(word))
 
 
 def _close_gaps(found: re.Match) -> str:

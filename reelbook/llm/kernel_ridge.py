@@ -5,6 +5,7 @@ They are kept apart by fold, which gives every row a score from a model that has
 extra pass. An isotonic fit to those scores turns scores into probabilities.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -55,7 +56,9 @@ class CalibratedRidge:
     chances: np.ndarray
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: FourierFeatures, penalty: float) -> "CalibratedRidge":
+    def fit(
+        cls, examples: DataFrame, features: FourierFeatures, penalty: float
+    ) -> "CalibratedRidge":
         """Fit to all rows of a stored table of ``inputs``, a 0 or 1 ``label`` and a ``fold``."""
         equations = _normal_equations(examples, features)
         total = equations.sum(axis=0)
@@ -91,7 +94,7 @@ def isotonic_fit(steps: list[tuple[float, int, int]]) -> tuple[np.ndarray, np.nd
     return tuple(map(np.array, zip(*(corners or {0.0: 0.5}).items())))
 
 
-def _examples(batches: Batches, features: FourierFeatures):
+def _examples(batches: Batches, features: FourierFeatures) -> Iterator[tuple[np.ndarray, ...]]:
     """The features, labels and folds of the rows, a few thousand at a time."""
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):

@@ -81,8 +81,9 @@ class LanguageProfiles:
         return cls(grams, language_size, document_size)
 
     def identify(self, spark: SparkSession, text: Column | str) -> Column:
-        """A struct of the text's ``lang`` and a ``score``, 1 less the distance's share of its limit.
+        """A struct of the text's ``lang`` and a ``score`` from 0 to 1.
 
+        The score is 1 for equal profiles, and 0 for profiles without a common n-gram.
         A null text, one without letters, and any text if no language was learned is ``und`` with a
         score of 0. Texts of any length count in full. A tie goes to the first language by name.
         """

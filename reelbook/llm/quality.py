@@ -32,7 +32,8 @@ def describe_documents(docs: DataFrame) -> DataFrame:
             inputs = pa.ListArray.from_arrays(offsets, text_statistics(batch["text"]).ravel())
             yield pa.record_batch({"doc_id": batch["doc_id"], "inputs": inputs})
 
-    return materialize(map_batches(ids_and_texts(docs), describe, "doc_id long, inputs array<float>"))
+    schema = "doc_id long, inputs array<float>"
+    return materialize(map_batches(ids_and_texts(docs), describe, schema))
 
 
 def learn_quality(
@@ -43,11 +44,11 @@ def learn_quality(
     penalty: float = 0.1,
     seed: int = 0,
 ) -> CalibratedRidge:
-    """Fit a model to every described document that has a row in ``labels`` (``doc_id``, ``quality``).
+    """Fit a model to every described document in ``labels`` (``doc_id``, ``quality``).
 
     The kernel's ``bandwidth`` is in standard deviations, which are taken over all documents. Null
     ids and labels teach nothing, a document with conflicting labels counts as good, and a repeated
-    row counts each time. Without examples every score is one half; with one class, it is that class.
+    row counts each time. Without examples every score is one half; with one class, that class.
     """
     inputs = F.col("inputs")
     spreads = described.agg(*(F.stddev_pop(inputs[n]) for n in range(len(STATISTICS)))).first()

@@ -1,4 +1,4 @@
-"""The corpus operators with their standard settings, each applied to the tables of a data folder."""
+"""The corpus operators with their standard settings, applied to the tables of a data folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +88,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page by the site rules, or else by rules mined from weakly labelled URLs."""
+    """Allow or block each page by the site rules, or else by rules mined from weak labels."""
     pages = read_table(spark, data_dir, "pages")
     mined = url_filter.mine_block_rules(url_filter.label_urls(pages, SITE_RULES))
     return url_filter.judge_urls(pages, SITE_RULES, mined)
@@ -136,5 +136,5 @@ def _in_held_out_fifth() -> Column:
 
 
 def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -33,7 +33,7 @@ class FrequencyTable:
 
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> "FrequencyTable":
-        """Scale counts to a power of two, keeping at least one slot for every symbol that occurs."""
+        """Scale counts to a power of two, with at least one slot for every symbol that occurs."""
         occurs = counts > 0
         used = int(occurs.sum())
         slots = 1 << max(_MIN_PRECISION, (16 * used).bit_length())

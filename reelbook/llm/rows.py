@@ -25,7 +25,7 @@ def ascii_lower(text: Column | str) -> Column:
 
 def document_key() -> Column:
     """A join key that is never null, and that tells apart different texts under one id."""
-    # With the type that it has when stored, joining to stored keys needs no cast and no new shuffle.
+    # With the type that it has when stored, a join to stored keys needs no cast and no new shuffle.
     return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE)
 
 

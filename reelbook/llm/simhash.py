@@ -113,7 +113,9 @@ def gray_rank(code: Column) -> Column:
     return rank.bitwiseXOR(-(1 << 63))
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, segment_rows: int) -> DataFrame:
+def _grouped(
+    docs: DataFrame, shingle_words: int, max_distance: int, segment_rows: int
+) -> DataFrame:
     texts = docs.select(document_key().alias("key"), F.col("text").cast("binary"))
     schema = f"key {KEY_TYPE}, fingerprint long"
     hashed = materialize(map_batches(texts, partial(_fingerprints, shingle_words), schema))

@@ -74,7 +74,7 @@ class _Words:
         self._ended = pc.binary_join_element_wise(coded.dictionary, " ", "")
 
     def terms(self) -> list[pa.Array]:
-        """One array per kind of term, with each distinct word's term of that kind, if it has one."""
+        """One array per kind of term, with each distinct word's term of that kind, or null."""
         sizes = pc.utf8_length(self._ended)
         return [
             self._ended,

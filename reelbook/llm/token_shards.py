@@ -30,7 +30,12 @@ from reelbook.storage.versions import current_folder
 
 # A row holds one document, in 16-bit or 32-bit ids, or else a task's count of every token id.
 _TOKENIZED = pa.schema(
-    {"doc_id": pa.int64(), "ids": pa.binary(), "id_bytes": pa.int8(), "counts": pa.list_(pa.int64())}
+    {
+        "doc_id": pa.int64(),
+        "ids": pa.binary(),
+        "id_bytes": pa.int8(),
+        "counts": pa.list_(pa.int64()),
+    }
 )
 _ENCODED = "doc_id long, checkpoints binary, words binary"
 _SHARDS = "shard string, n_documents long, n_tokens long"
@@ -48,7 +53,7 @@ class TokenShards:
         self.manifest = reader.parquet(table_path(self.folder, "manifest"))
 
     def documents(self, section_tokens: int = 8 << 20) -> DataFrame:
-        """Each document's ``doc_id``, ``start`` in the corpus, ``n_tokens`` and packed ``token_ids``.
+        """Each document's ``doc_id``, ``start`` in the corpus, ``n_tokens`` and ``token_ids``.
 
         Shards are decoded in parallel, in sections of about ``section_tokens``. A damaged block
         fails the job with the shard's name.

@@ -71,7 +71,7 @@ def mine_block_rules(
     are left out, and a repeated row counts once. No rows give no rules. Other columns are ignored.
     """
     distinct = labelled.select("url", "blocked").dropna().distinct()
-    examples = distinct.select(url_tokens("url").alias("tokens"), F.col("blocked").alias("positive"))
+    examples = distinct.select(url_tokens("url"), "blocked").toDF("tokens", "positive")
     return mine_rules(examples, min_support, min_confidence, min_count, max_length)
 
 
@@ -89,10 +89,11 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined: DataFram
     urls = pages.select("page_id", "url", url_tokens("url").alias("tokens"))
     is_own_row = F.col("antecedent").isNull()
     strength = F.struct(-F.col("confidence"), -F.col("support"), "antecedent", "confidence")
+    best = F.min(F.when(~is_own_row, strength))
     matched = (
         match_rules(urls, mined, keep_rows=True)
         .groupBy("page_id", "url")
-        .agg(F.count_if(is_own_row).alias("copies"), F.min(F.when(~is_own_row, strength)).alias("best"))
+        .agg(F.count_if(is_own_row).alias("copies"), best.alias("best"))
     )
     by_mined_rule = F.when(F.col("best").isNull(), ALLOW).otherwise(BLOCK)
     return _with_site_rule(repeat_rows(matched, "copies"), site_rules).select(
@@ -126,7 +127,8 @@ def _words(text: Column) -> Column:
 
 def _with_site_rule(rows: DataFrame, site_rules: Sequence[SiteRule]) -> DataFrame:
     """Add ``host`` and ``path``, and the ``rule`` and ``verdict`` that the site rules give."""
-    parsed = rows.withColumns({"host": ascii_lower(_part("url", _HOST)), "path": _part("url", _PATH)})
+    host = ascii_lower(_part("url", _HOST))
+    parsed = rows.withColumns({"host": host, "path": _part("url", _PATH)})
     longest_first = sorted(site_rules, key=lambda rule: -len(rule.name))
     fitting = [(rule, rule.fits(F.col("host"), F.col("path"))) for rule in longest_first]
     none = F.lit(None).cast("string")

@@ -7,6 +7,7 @@ task, a block of queries and a shard of a cell meet in a dual-tree search.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -72,7 +73,8 @@ def top_k_inner_products(
     if k < 1:
         raise ValueError("k must be positive")
     spark = data.sparkSession
-    queries, data = (save(_numbered(side), width=F.max(F.size("vector"))) for side in (queries, data))
+    widest = F.max(F.size("vector"))
+    queries, data = (save(_numbered(side), width=widest) for side in (queries, data))
     if not (queries.count and data.count):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     width = max(queries.measures["width"], data.measures["width"], 1)
@@ -116,7 +118,9 @@ def _in_pieces(batches: Batches, rows: int) -> Batches:
     return (batch.slice(at, rows) for batch in batches for at in range(0, len(batch), rows))
 
 
-def _shard_data(data: DataFrame, pivots: np.ndarray, shard_rows: int) -> tuple[DataFrame, Broadcast]:
+def _shard_data(
+    data: DataFrame, pivots: np.ndarray, shard_rows: int
+) -> tuple[DataFrame, Broadcast]:
     """The data with a ``shard`` for each row, and the cells."""
     context = data.sparkSession.sparkContext
     shared_pivots = context.broadcast(pivots)
@@ -167,7 +171,9 @@ def _route(shared_cells: Broadcast, to_home: bool, batches: Batches) -> Batches:
         yield pa.record_batch(columns, ["shard", *routed.schema.names, "floor"])
 
 
-def _search(shards: DataFrame, block_rows: int, search_tile, routed: DataFrame) -> DataFrame:
+def _search(
+    shards: DataFrame, block_rows: int, search_tile: Callable[..., pa.Table], routed: DataFrame
+) -> DataFrame:
     """Cut each shard's queries into blocks, and give every block a copy of the shard."""
     routed = materialize(routed)
     blocks = materialize(

@@ -1,6 +1,7 @@
 """Encoding by shared chunks gives exactly the library's ids."""
 
 import hashlib
+from collections import Counter
 from functools import cache
 
 import pyarrow as pa
@@ -90,8 +91,8 @@ def test_odd_and_overlapping_documents(spark, as_if_large, name):
     encoded = encode_documents(documents(spark, rows), tokenizer_file(name), with_decoded=True)
     found = encoded.collect()
     expected = [(doc_id, library_ids(library, text)) for doc_id, text in rows]
-    assert sorted(((r.doc_id, r.token_ids, r.n_tokens, r.decoded) for r in found), key=repr) == sorted(
-        ((n, packed(ids), len(ids), library.decode(ids, False)) for n, ids in expected), key=repr
+    assert Counter((r.doc_id, r.token_ids, r.n_tokens, r.decoded) for r in found) == Counter(
+        (n, packed(ids), len(ids), library.decode(ids, False)) for n, ids in expected
     )
     assert all(r.n_reused >= r.n_chunks - 4 > 0 for r in found if r.doc_id in range(30))
     assert all(r.n_reused == 0 for r in found if r.doc_id == 2000)
@@ -102,7 +103,8 @@ def test_decoding_alone(spark):
     library = tokenizers_of(VOCABULARIES[0])[0]
     rows = [(1, packed([49406, 320, 70_000, 49407])), (2, None), (None, b"")]
     decoded = decode_documents(frame(spark, "doc_id long, token_ids binary", rows))
-    assert_same_rows(decoded, [(1, library.decode([49406, 320, 49407], False)), (2, ""), (None, "")])
+    known = library.decode([49406, 320, 49407], skip_special_tokens=False)
+    assert_same_rows(decoded, [(1, known), (2, ""), (None, "")])
 
 
 def test_no_documents(spark):
@@ -114,5 +116,6 @@ def test_the_query_matches_the_library(spark, typical_dir):
     for row in read_rows(typical_dir, "documents"):
         ids = library_ids(library, row["text"])
         contents = packed(ids), library.decode(ids, skip_special_tokens=False).encode()
-        expected.append((row["doc_id"], len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)))
+        digests = [hashlib.sha256(content).hexdigest() for content in contents]
+        expected.append((row["doc_id"], len(ids), *digests))
     assert_same_rows(queries.bpe_round_trip(spark, typical_dir), expected)

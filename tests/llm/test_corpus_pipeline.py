@@ -7,6 +7,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from reelbook.llm.queries import read_table
 from reelbook.storage.scratch import materialize
+from reelbook.storage.snapshots import read_published
 from tests.llm.support import library_ids, packed, prose, tokenizer_file, with_clashing_columns
 from tests.support import arrow_table, assert_same_rows, tuples
 
@@ -55,7 +56,8 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
 
 def test_the_whole_run_encodes_the_clean_documents(spark, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    encoded = corpus_pipeline.run(spark, planted_corpus(tmp_path))
+    corpus_pipeline.main([planted_corpus(tmp_path), str(tmp_path / "out")])
+    encoded = read_published(spark, tmp_path / "out", "encoded_documents")
     expected = [(doc_id, packed(library_ids(tokenizer, text))) for doc_id, text, _ in CLEAN]
     assert_same_rows(encoded.select("doc_id", "token_ids"), expected)
 

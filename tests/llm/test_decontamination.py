@@ -93,7 +93,8 @@ def test_winnowing_keeps_few_grams_but_one_of_every_run(spark):
 
 def test_dropping_keeps_clean_rows_whole(spark):
     rows = odd_documents()
-    docs, items = documents(spark, rows), frame(spark, ITEMS, [(1, prose(2, 40)), (2, prose(1, 30))])
+    docs = documents(spark, rows)
+    items = frame(spark, ITEMS, [(1, prose(2, 40)), (2, prose(1, 30))])
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
     clean = [row for row in rows if row[1] not in (prose(2, 40), prose(1, 30))]

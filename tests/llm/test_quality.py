@@ -71,7 +71,8 @@ def test_summed_equations_give_the_direct_solution_and_true_chances(spark, as_if
 
 def test_odd_rows_get_scores_and_junk_scores_low(spark):
     # Made-up junk: shouting and repetition.
-    junk = [prose(n, 60).upper().replace(" ", "!! ") if n % 2 else "buy " * n for n in range(20, 60)]
+    junk = [prose(n, 60).upper().replace(" ", "!! ") for n in range(20)]
+    junk += ["buy " * n for n in range(20, 60, 2)]
     rows = [*enumerate([prose(n, 20 + 3 * n) for n in range(100)] + junk), *odd_documents()]
     labels = [(n, int(n < 100)) for n in range(140) if n % 5] + [(None, 1), (0, None), (1, 1)]
     found = scores(spark, rows, labels)

@@ -59,7 +59,8 @@ def walks(n_walks, seed=0):
         value = flips(32)
         for _ in range(5):
             found.add(value := value ^ flips(draw.integers(1, 7)))
-    return np.array(sorted(found | {flips(draw.integers(5)) for _ in range(2 * n_walks)}), np.uint64)
+    found |= {flips(draw.integers(5)) for _ in range(2 * n_walks)}
+    return np.array(sorted(found), np.uint64)
 
 
 def gray_sorted(values):

@@ -48,7 +48,8 @@ def test_the_tree_nests_covers_and_separates():
             assert node.stop - node.start <= 8
             continue
         assert (node.children[0].centre == node.centre).all()
-        assert all(child.radius <= node.radius / 2 + 1e-9 for child in node.children if child.children)
+        inner = [child for child in node.children if child.children]
+        assert all(child.radius <= node.radius / 2 + 1e-9 for child in inner)
         for a, b in combinations(node.children, 2):
             assert np.linalg.norm(a.centre - b.centre) > node.radius / 2 - 1e-9
 
@@ -69,8 +70,9 @@ def test_small_shards_and_blocks_match_brute_force(spark, as_if_large, kind):
     points[1::3] = points[0]
     rows = list(enumerate(points.tolist()))
     if kind == "odd":
-        rows += [(700, None), (707, [1, None]), (None, [9, 9, 9, 9]), (714, []), (721, [5]), rows[7]]
+        rows += [(700, None), (707, [1, None]), (None, [9, 9, 9, 9]), (714, []), (721, [5])]
         rows += [(14, [0, 0, 0, 3, 8]), (728, [2**30 + 1, -(2**30), 3]), (-7, [2**62, 2**62])]
+        rows.append(rows[7])
     asked = [row for row in rows if (row[0] or 0) % 7 == 0]
     sides = documents(spark, asked, VECTORS), documents(spark, rows, VECTORS)
     found = top_k_inner_products(*sides, k=5, shard_rows=64, block_rows=30, leaf_size=8)
@@ -93,4 +95,5 @@ def test_quantizing_rounds_down_and_voids_bad_vectors(spark):
 
 
 def test_the_query_matches_its_sql(spark, large_dir):
-    assert_matches_sql(queries.nearest_embeddings(spark, large_dir), "nearest_embeddings", large_dir)
+    found = queries.nearest_embeddings(spark, large_dir)
+    assert_matches_sql(found, "nearest_embeddings", large_dir)

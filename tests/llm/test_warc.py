@@ -42,7 +42,8 @@ def expected_summary(pages, min_revisit_bytes=0):
         kind = ("response", None)
         if page_id != first and len(payload) >= min_revisit_bytes:
             kind = ("revisit", first)
-        yield page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        yield page_id, len(payload), digest, *kind
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +73,8 @@ def test_bundles_are_plain_zstandard_with_a_seek_table(spark, output_dir):
         content = bundle.read_bytes()
         n_frames, flags, magic = struct.unpack("<IBI", content[-9:])
         assert (flags, magic) == (0x80, 0x8F92EAB1)
-        sizes = [size for _, size, _ in struct.iter_unpack("<III", content[-9 - 12 * n_frames : -9])]
+        entries = struct.iter_unpack("<III", content[-9 - 12 * n_frames : -9])
+        sizes = [size for _, size, _ in entries]
         whole = zstandard.ZstdDecompressor().stream_reader(content, read_across_frames=True).read()
         own = [place for place in index if place.bundle == bundle.name]
         assert len(whole) == sum(sizes) == sum(place.length for place in own)
