@@ -36,7 +36,9 @@ def partner_graph(catalogue: Catalogue, min_titles: int) -> tuple[DataFrame, Dat
         .groupBy("group", "weight")
         .agg(F.collect_set("team").alias("teams"))
     )
-    links = recurring_pairs(teams_by_crew, F.col("teams"), min_count=min_titles, count=F.col("weight"))
+    links = recurring_pairs(
+        teams_by_crew, F.col("teams"), min_count=min_titles, count=F.col("weight")
+    )
     return people.select(F.col("node").alias("nconst"), "team"), materialize(links.select("a", "b"))
 
 

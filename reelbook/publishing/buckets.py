@@ -39,11 +39,12 @@ def write_bucketed(
     session's shuffle partitions. A bucket is still joined by one task, so raise ``buckets`` too as
     the catalogue grows.
     """
+    tasks_per_bucket = math.ceil(shuffle_partitions(spark) / buckets)
     with publishing(spark, store_dir) as snapshot:
 
         def write(layout: Layout) -> None:
             table, path = catalogue.table(layout), table_path(snapshot.folder, layout.table)
-            per_bucket = 1 if fits_broadcast(table) else math.ceil(shuffle_partitions(spark) / buckets)
+            per_bucket = 1 if fits_broadcast(table) else tasks_per_bucket
             # Partitions and buckets use the same hash, so each task holds rows of one bucket only.
             writer = table.repartition(per_bucket * buckets, layout.key).write
             name = _registered_name(layout, path)
@@ -90,7 +91,8 @@ def locate_titles(tables: dict[Layout, DataFrame]) -> DataFrame:
         for earlier, other_flag in flagged[:position]:
             part = part.join(earlier, "tconst", "left_anti").withColumn(other_flag, F.lit(False))
         for later, other_flag in flagged[position + 1 :]:
-            part = part.join(later.select("tconst", F.lit(True).alias(other_flag)), "tconst", "left")
+            present = later.select("tconst", F.lit(True).alias(other_flag))
+            part = part.join(present, "tconst", "left")
         parts.append(part)
     return union_all(parts).fillna(False)
 

@@ -54,8 +54,10 @@ def publish_clean_catalogue(
         FOLDED_TABLE: folded.select("tconst", "kept_tconst"),
         QUARANTINE_TABLE: union_all(
             [
-                *(_orphans(rows, layout) for rows, layout in ((ratings, RATINGS), (crew, CREW))),
-                *(_dead_ends(each, layout) for each, layout in ((credits, CREW), (known_for, PEOPLE))),
+                _orphans(ratings, RATINGS),
+                _orphans(crew, CREW),
+                _dead_ends(credits, CREW),
+                _dead_ends(known_for, PEOPLE),
             ]
         ),
     }
@@ -81,7 +83,9 @@ def _resolved_items(
     rows: DataFrame, layout: Layout, lists: list[str], targets: DataFrame
 ) -> DataFrame:
     """Each ``item`` of the lists with the ``target`` id that it stands for; null if unknown."""
-    named = [F.struct(F.lit(name).alias("list"), distinct_items(name).alias("all")) for name in lists]
+    named = [
+        F.struct(F.lit(name).alias("list"), distinct_items(name).alias("all")) for name in lists
+    ]
     items = rows.select(layout.key, "kept", F.inline(F.array(*named))).select(
         layout.key, "kept", "list", F.posexplode("all").alias("position", "item")
     )
@@ -89,7 +93,7 @@ def _resolved_items(
 
 
 def _with_lists(rows: DataFrame, items: DataFrame, layout: Layout, lists: list[str]) -> DataFrame:
-    """The rows under their ``kept`` id, with the targets of their lists in order of first mention."""
+    """The rows under their ``kept`` id, with their lists' targets in order of first mention."""
 
     def rebuilt(name: str) -> Column:
         mentions = F.collect_list(F.when(F.col("list") == name, F.struct("first", "target")))

@@ -80,7 +80,7 @@ def _credits(catalogue: Catalogue) -> DataFrame:
 
 
 def _own_clues(people: DataFrame, credits: DataFrame) -> DataFrame:
-    """The titles and records that ids share, as a hashed ``clue`` with its ``facts`` and ``holders``."""
+    """Shared titles and records, as a hashed ``clue`` with its ``facts`` and ``holders``."""
     known_for = distinct_items("known_for_titles")
     record = F.struct("birth_year", "death_year", F.sort_array(known_for)).cast("string")
     # A record's titles are clues of their own, so only its years are further facts.

@@ -29,7 +29,7 @@ def gate_releases(releases: Mapping[str, Release], tables_dir: str) -> None:
 
 
 def rank_published(spark: SparkSession, tables_dir: str, rankings_dir: str) -> DataFrame:
-    """Publish and return the headline rankings of the last release that passed; no rows if none did.
+    """Publish and return the headline rankings of the last release that passed, if any did.
 
     Equal rows count once, and an id with differing rows is left out of its table.
     """

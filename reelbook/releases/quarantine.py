@@ -70,7 +70,8 @@ def _rejected_lines(release: Release, layout: Layout, offers: Saved) -> DataFram
     # Lines without an id are bad anyway; a stand-in keeps them from all meeting in one task.
     key = F.coalesce(line_id(), F.col("line_no").cast("string"))
     lines = data_lines(release.lines(layout), layout).withColumn(layout.key, key)
-    suspects = hot.join(lines, troubled, "left").where(line_id().isNull() | F.isnotnull("line_count"))
+    is_suspect = line_id().isNull() | F.isnotnull("line_count")
+    suspects = hot.join(lines, troubled, "left").where(is_suspect)
     reason = F.coalesce("reason", F.when(F.col("conflicting"), "conflict"))
     parsed = parse_fields(suspects.drop(layout.key), layout)
     return bad_lines(parsed.withColumn("reason", reason), layout)

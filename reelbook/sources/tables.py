@@ -23,7 +23,8 @@ def read_rows(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
 def with_text_lists(rows: DataFrame, layout: Layout) -> DataFrame:
     """The rows with those of their list columns that are arrays joined into text."""
     arrays = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
-    return rows.withColumns({name: join_list(name) for name in layout.list_columns if name in arrays})
+    lists = [name for name in layout.list_columns if name in arrays]
+    return rows.withColumns({name: join_list(name) for name in lists})
 
 
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,7 +93,9 @@ def stream_update_bursts(
     return job.catch_up(stream_updates(spark, data_dir))
 
 
-def _source_and_state(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[str, str]:
+def _source_and_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None
+) -> tuple[str, str]:
     """The folder to stream catalogue tables from, and the folder for the stream's own tables.
 
     Each snapshot of a published catalogue is complete in itself, so each is counted afresh in a

@@ -72,7 +72,7 @@ class _RatingRanking(LatestRatings):
 
     A batch takes back from the totals what the ratings that it replaces had added, and adds the
     new ones. The ratings, and a copy of the ``copied_columns`` of the catalogue as it was at the
-    start, are kept in hash buckets, and a batch reads only the buckets of its own titles and people.
+    start, are kept in hash buckets, and a batch reads only those of its own titles and people.
     """
 
     copied_columns: dict[Layout, list[str]]

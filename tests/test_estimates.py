@@ -63,7 +63,8 @@ def assert_within_bounds(estimates, counts):
 
 def test_heavy_contributors_among_more_people_than_counters(spark, large_dir):
     credits = run_sql(large_dir, sql_definition("period_credits"))["nconst"].to_pylist()
-    assert_within_bounds(dict(tuples(jobs.approx_prolific_crew(spark, large_dir))), Counter(credits))
+    found = dict(tuples(jobs.approx_prolific_crew(spark, large_dir)))
+    assert_within_bounds(found, Counter(credits))
 
 
 def test_a_contributor_right_at_the_threshold_is_found_in_a_crowd(spark):

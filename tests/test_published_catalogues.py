@@ -44,7 +44,7 @@ def test_the_rankings_and_streams_run_on_what_the_gate_publishes(spark, typical_
         assert_matches_definition(JOBS[name](spark, loaded), name, typical_dir)
 
 
-def test_streams_follow_a_refreshed_catalogue_across_restarts(spark, odd_dir, typical_dir, tmp_path):
+def test_restarted_streams_follow_a_refreshed_catalogue(spark, odd_dir, typical_dir, tmp_path):
     published = str(tmp_path / "catalogue")
     for source_dir in (odd_dir, None, typical_dir):
         if source_dir:
@@ -93,7 +93,8 @@ def test_the_last_release_that_passes_is_ranked(
     data_dir = catalogue_and_release(tmp_path / "data", rating_lines, stored_rating)
     ranked = JOBS["rank_strict_release"](spark, data_dir, str(tmp_path / "out"))
     assert tuples(ranked.select("release_name", "place", "item", "score")) == expected
-    assert ("next: release refused: title_ratings" in caplog.text) == (rating_lines == DAMAGED_LINES)
+    refused = "next: release refused: title_ratings" in caplog.text
+    assert refused == (rating_lines == DAMAGED_LINES)
 
 
 def test_a_refused_release_leaves_the_stored_one_ranked_and_readable(spark, typical_dir, tmp_path):
@@ -114,4 +115,5 @@ def test_the_clean_catalogue_has_set_aside_all_dangling_references(spark, typica
     assert_same_rows(set_aside.dropna().select("unknown_id"), tuples(missing.select("missing_id")))
     assert set_aside.select("column_name").distinct().count() == 4
     copies = JOBS["duplicate_titles"](spark, typical_dir).where("tconst != kept_tconst")
-    assert_same_rows(read_published(spark, tmp_path, "folded_titles"), tuples(copies.drop("group_size")))
+    folded = read_published(spark, tmp_path, "folded_titles")
+    assert_same_rows(folded, tuples(copies.drop("group_size")))

@@ -64,7 +64,7 @@ def test_bucketed_tables_keep_all_rows_and_join_without_a_shuffle(spark, data_di
         assert joined.count() == len(set.intersection(*ids))
 
 
-def test_many_tasks_fill_the_buckets_and_a_rerun_adds_no_table(spark, as_if_large, odd_dir, tmp_path):
+def test_many_tasks_fill_a_bucket_and_reruns_add_no_table(spark, as_if_large, odd_dir, tmp_path):
     with settings(spark, {"spark.sql.shuffle.partitions": "12"}):
         buckets.write_bucketed(spark, Catalogue.read(spark, odd_dir), tmp_path / "store", buckets=4)
     assert len(list(tmp_path.glob("store/*/title_basics.parquet/*.parquet"))) == 12

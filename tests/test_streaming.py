@@ -130,7 +130,7 @@ def test_one_update_reads_only_its_own_buckets(spark, tmp_path, monkeypatch, nam
 
     monkeypatch.setattr(steps.AppendTable, "_open", recording)
     update = (1, "tt7", Decimal(10), 20_000, datetime(2025, 1, 1), datetime(2025, 1, 1))
-    pq.write_table(arrow_table(UPDATES_SCHEMA, [update]), tmp_path / "rating_updates.parquet/1.parquet")
+    write_tables(tmp_path / "rating_updates.parquet", rating_updates=[update])
     assert_matches_definition(JOBS[name](spark, data_dir, str(tmp_path / "output")), name, data_dir)
     copies = {bucket.parent for bucket in tmp_path.glob("output/*/v000000*/bucket=*")}
     assert len(copies) >= 2

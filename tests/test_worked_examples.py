@@ -5,6 +5,7 @@ The rows sit at the edges: ties, nulls, repeated list items and the ends of peri
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal as D
+from itertools import product
 
 import pytest
 
@@ -106,15 +107,15 @@ def test_references_and_plausibility(check):
 
 
 def test_profiles_of_the_tables(check):
-    titles = [title("a", None), title("b", 1899, "é😀"), title("c", 1900, ",,,"), title("d", 2029, " ")]
-    titles += [title("e", 2029, " ", "5.0", title_type=None)]
+    titles = [title("a", None), title("b", 1899, "é😀"), title("c", 1900, ",,,")]
+    titles += [title("d", 2029, " "), title("e", 2029, " ", "5.0", title_type=None)]
     check("ranking_coverage", [("movie", 4, 1, 1, 1, 1, 0), (None, 1, 0, 0, 0, 0, 1)], titles)
     columns = [
         ("title_basics", "genres", 5, 1, 3, None, None, 3),
         ("title_basics", "start_year", 5, 1, 3, 1899, 2029, None),
         ("name_basics", "birth_year", 0, 0, 0, None, None, None),
     ]
-    check("column_profile", columns, titles, "column_name IN ('genres', 'start_year', 'birth_year')")
+    check("column_profile", columns, titles, f"column_name IN {tuple(row[1] for row in columns)}")
 
 
 def test_triangles_of_regular_partners(check):
@@ -127,7 +128,8 @@ def test_places_from_period_to_period(check):
     titles = several(2, "x", 2000, directors="b") + [title("y", 1995, directors="a,nameless")]
     titles += [title("z", 2010, writers="a,b,c"), title("gap", 2001, writers="c")]
     places = [(1995, 1, "b", "Bo", 2, None), (1995, 2, "a", "Al", 1, None)]
-    places += [(2005, 1, "a", "Al", 1, 2), (2005, 2, "c", "Al", 1, None), (2005, 3, "b", "Bo", 1, 1)]
+    places += [(2005, 1, "a", "Al", 1, 2), (2005, 2, "c", "Al", 1, None)]
+    places += [(2005, 3, "b", "Bo", 1, 1)]
     people = [("a", "Al"), ("b", "Bo"), ("c", "Al"), ("nameless", None)]
     check("prolific_crew_by_period", places, titles, name_basics=people)
 
@@ -171,7 +173,8 @@ def test_ratings_at_the_ends_of_months_and_of_the_feed(check):
     feed = [update(3, "a0", None, 10, 720), update(2, "b0", "9.0", 60, 719)]
     feed += [update(1, "b0", "1.0", 10, 719), feed[1]]
     january, february = date(2025, 1, 1), date(2025, 2, 1)
-    states = [(january, "a0", D("6.0"), 10), *((m, "b0", D("9.0"), 60) for m in (january, february))]
+    states = [(month, "b0", D("9.0"), 60) for month in (january, february)]
+    states += [(january, "a0", D("6.0"), 10)]
     check("month_end_ratings", states, titles, "tconst LIKE '_0'", rating_updates=feed)
     leader = (2000, 1, "B", 5, 7.4)
     places = [(january, *leader), (january, 2000, 2, "A", 5, 6.0), (february, *leader)]
@@ -183,7 +186,8 @@ def test_entering_and_leaving_the_acclaimed(check):
     values = [("8.6", 10_000), ("8.5", 10_000), ("9.0", 9999), ("8.6", 10_000), (None, 10_000)]
     feed = [update(n, "t", *value, n // 2) for n, value in enumerate(values)]
     changes = [(n, "t", feed[n][4], kind) for n, kind in ((1, "left"), (3, "entered"), (4, "left"))]
-    check("stream_acclaim_changes", changes, [title("t", rating="9.0")], rating_updates=feed[::-1] * 2)
+    acclaimed = [title("t", rating="9.0")]
+    check("stream_acclaim_changes", changes, acclaimed, rating_updates=feed[::-1] * 2)
 
 
 def test_bursts_end_after_more_than_thirty_minutes(check):
@@ -194,7 +198,7 @@ def test_bursts_end_after_more_than_thirty_minutes(check):
 
 
 def test_loading_lines(check):
-    ratings = lines("tconst|r|v", "a|7|+5", "a|7|+5", "a|7.25|1", "b|1|2147483648", r"\N|1|1", "|1|1")
+    ratings = lines("tconst", "a|7|+5", "a|7|+5", "a|7.25|1", "b|1|2147483648", r"\N|1|1", "|1|1")
     check("load_title_ratings", [("a", D("7.0"), 5)] * 2, title_ratings_lines=ratings)
     check("repeated_release_ids", [("title_ratings", "a", 3, 2, 2, 4)], title_ratings_lines=ratings)
     crew = lines("a|x,,x|,", r"b|\N|", "c|x", "d|x|y|")
@@ -217,8 +221,9 @@ def test_what_a_release_changes(check):
 
 def test_speed_ups(check):
     times = {("baseline", "T"): [900.0, 10.0, 14.0], ("rewrite", "T"): [900.0, 4.0, 4.0, None]}
-    times |= {("baseline", "U"): [1.0, 2.0], ("rewrite", "U"): [1.0, 4.0], ("rewrite", "V"): [1.0, 1.0]}
-    log = [(0, 1, *key, n, NOON, ms) for key, trials in times.items() for n, ms in enumerate(trials)]
+    times |= {("baseline", "U"): [1.0, 2.0], ("rewrite", "U"): [1.0, 4.0]}
+    times |= {("rewrite", "V"): [1.0, 1.0]}
+    log = [(0, 1, *key, n, NOON, ms) for key in times for n, ms in enumerate(times[key])]
     figures = [(1, "T", 12.0, 4.0, 3.0, 4.0), (1, "U", 2.0, 4.0, 0.5, None)]
     check("task_speedups", figures, task_timings=log)
 
@@ -244,7 +249,7 @@ def test_reception_of_a_genre(check):
     check("vote_concentration", [(2000, "A", 5, 8, 1, 0.3)], titles)
     two = [title("a", 2000, "A,B", "8.0", 3), title("b", 2009, "B")]
     figures = [("A", 1, 1, 3, 8.0), ("B", 2, 1, 3, 8.0), (None, 2, 1, 3, 8.0)]
-    cube = [(kind, when, *row) for kind in ("movie", None) for when in (2000, None) for row in figures]
+    cube = [(*cell, *row) for cell in product(["movie", None], [2000, None]) for row in figures]
     check("rating_cube", cube, two)
 
 
@@ -264,7 +269,8 @@ def test_folding_titles_and_clearing_references(check):
         title("t9", 2000, None, "6.0", 8, primary_title=" SAME", directors="a,a", writers="a,b"),
         title("t3", directors="ghost"),
     ]
-    people = [("a", "Al", None, None, None, "t9,gone,,t3,t10"), ("b", None, None, None, None, "gone")]
+    people = [("a", "Al", None, None, None, "t9,gone,,t3,t10")]
+    people += [("b", None, None, None, None, "gone")]
     rows = [
         ("title_basics", r"t10|movie|Same|\N|0|2000|\N|\N|\N"),
         ("title_basics", r"t3|movie|\N|\N|0|2000|\N|\N|\N"),
