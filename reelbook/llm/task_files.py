@@ -7,15 +7,22 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 
 
-@contextmanager
-def creating(uri: str) -> Iterator[pa.NativeFile]:
-    """Yield a stream whose content appears at ``uri`` only once it is complete.
+def part_name(number: int, suffix: str) -> str:
+    """A name for the running task's file ``number``. Names sort by partition and then by number.
 
-    Each attempt writes under a hidden name of its own, so a task that is lost, retried or run
-    twice never leaves half a file under the final name.
+    Each attempt at a task has names of its own, so the table that Spark commits for one attempt
+    never describes the file of another. Files that no committed table lists are leftovers.
     """
+    task = TaskContext.get()
+    return f"part-{task.partitionId():08d}-{number:06d}-{task.taskAttemptId()}{suffix}"
+
+
+@contextmanager
+def creating(uri: str) -> Iterator[pa.NativeFile]:
+    """Yield a stream whose content appears at ``uri`` only once it is complete."""
     filesystem, path = _locate(uri)
     folder = path.rpartition("/")[0]
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"

@@ -11,7 +11,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -97,7 +97,7 @@ def write_token_shards(
     with publishing(spark, output_dir) as snapshot:
         write = partial(_write_shards, files.qualified(spark, snapshot.folder), table, shard_tokens)
         shards = map_batches(in_order, write, _SHARDS)
-        # This window takes one short row per file.
+        # The names sort in corpus order, and this window takes one short row per file.
         so_far = F.sum("n_tokens").over(Window.orderBy("shard"))
         snapshot.write("manifest", shards.withColumn("start", so_far - F.col("n_tokens")))
     encoded.discard()
@@ -153,8 +153,7 @@ def _encode_blocks(
 def _write_shards(folder: str, table: Broadcast, shard_tokens: int, batches: Batches) -> Batches:
     pending = slices(batches, "words", min(shard_tokens, _TOKENS_AT_ONCE))
     for number, first in enumerate(pending):
-        # The names sort in corpus order.
-        name = f"part-{TaskContext.get().partitionId():08d}-{number:06d}.rans"
+        name = task_files.part_name(number, ".rans")
         with task_files.creating(files.child(folder, "shards", name)) as stream:
             shard = ShardWriter(stream, table.value)
             for batch in chain([first], pending):

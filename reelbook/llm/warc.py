@@ -12,7 +12,6 @@ from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -115,7 +114,7 @@ def write_archive(
         def write_bundles(batches: Batches) -> Batches:
             frames = _in_frames(_format_records(batches, date), frame_bytes)
             for number, first in enumerate(frames):
-                name = f"part-{TaskContext.get().partitionId():06d}-{number:04d}.warc.zst"
+                name = task_files.part_name(number, ".warc.zst")
                 yield from _write_bundle(folder, name, chain([first], frames), bundle_bytes, level)
 
         marked = _mark_revisits(pages, min_revisit_bytes)
