@@ -75,7 +75,9 @@ class CalibratedRidge:
 
     def __call__(self, inputs: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of inputs."""
-        return np.interp(self.features(inputs) @ self.weights, self.scores, self.chances)
+        chances = np.interp(self.features(inputs) @ self.weights, self.scores, self.chances)
+        # The last bits of a matrix product depend on a row's place in it, which mustn't break ties.
+        return chances.round(9)
 
 
 def isotonic_fit(steps: list[tuple[float, int, int]]) -> tuple[np.ndarray, np.ndarray]:
