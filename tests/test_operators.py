@@ -191,8 +191,8 @@ def test_texts_share_a_spelling_exactly_if_one_omission_each_makes_them_equal(sp
     texts += ["lonely copies"] * 30
 
     def spellings(text):
-        omissions = [text[:at] + text[at + 1 :] for at in range(len(text)) if len(text) >= 6]
-        return {text, *omissions} - {""}
+        omissions = [text[:at] + text[at + 1 :] for at in range(len(text))]
+        return {text, *omissions} if text else set()
 
     rows = frame(spark, "id int, text string", [*enumerate(texts), (-1, None), (-2, None)])
     found = tuples(with_shared_spellings(rows, "text").select("spelling", "bearers", "id"))
