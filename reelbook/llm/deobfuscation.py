@@ -87,11 +87,11 @@ class Deobfuscator:
         return WordMemo(" ")
 
     def _restore_word(self, word: str) -> str:
-        letters = _WORD.findall(word)
         # The channel leaves plain words, and numbers and signs that touch no letter, as they are.
-        if letters and _MAY_BE_DISGUISED.search(word):
+        # The patterns take numerals such as ½ and ² for letters, which the lattice doesn't.
+        if _MAY_BE_DISGUISED.search(word) and any(map(str.isalpha, word)):
             return self.decode(lattice_of(word))
-        return " ".join(letters)
+        return " ".join(_WORD.findall(word))
 
 
 def lattice_of(word: str) -> list[list[Arc]]:

@@ -2,9 +2,12 @@
 
 import os
 import random
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -38,6 +41,17 @@ ODD_TEXTS = [
 ]
 
 
+def for_any_texts(test: Callable) -> Callable:
+    """Run a test on lists of ``texts`` that mix plain words with characters of every kind."""
+    parts = st.one_of(
+        st.sampled_from(["ba", "Ko", "'s", "ooo", "<|endoftext|>", *" \n\t.-013$@!*"]),
+        st.characters(categories=["No", "Nl", "Mn", "Zs", "Cc", "Lt"]),
+        st.characters(codec="utf-8"),
+    )
+    texts = st.lists(st.lists(parts, max_size=60).map("".join), min_size=1, max_size=4)
+    return settings(deadline=None, derandomize=True, database=None)(given(texts=texts)(test))
+
+
 def prose(seed: int, n_words: int, syllables: str = "ba ko mi tu re sha len dor vi po") -> str:
     """Invented words in sentences and lines."""
     draw, parts = random.Random(seed), syllables.split()

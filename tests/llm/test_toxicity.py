@@ -16,7 +16,7 @@ from reelbook.llm import character_model, queries
 from reelbook.llm.deobfuscation import lattice_of
 from reelbook.llm.rows import fold
 from reelbook.llm.toxicity import ToxicityModel, drop_toxic
-from tests.llm.support import documents, odd_documents, prose
+from tests.llm.support import documents, for_any_texts, odd_documents, prose
 from tests.support import assert_same_rows, read_rows, tuples
 
 LABELS = "doc_id long, toxic int"
@@ -67,6 +67,16 @@ def test_plain_words_stay_and_numbers_go(model):
     assert restore(model, "Bako, SHALEN! 1984 (dorvi).\nPo") == ["bako", "shalen", "dorvi", "po"]
 
 
+def test_numerals_beside_signs_are_no_disguise(model):
+    assert restore(model, "1½ bako 10² (¾) $Ⅷ 1d10t") == ["½", "bako", "²", "¾", "ⅷ", "idiot"]
+
+
+@for_any_texts
+def test_any_text_gets_a_score(model, texts):
+    scores = model.classifier.chances(model.deobfuscator.restore(pa.array(texts)))
+    assert len(scores) == len(texts) and ((0 <= scores) & (scores <= 1)).all()
+
+
 @pytest.mark.parametrize("word", ["1d10t", "b4kooo$", "m*t*", "s.c.u.m", "10$$3r"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, word):
     costs, lattice = model.deobfuscator.character_costs, lattice_of(word)
