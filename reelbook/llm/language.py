@@ -8,6 +8,7 @@ possible difference for an n-gram that the language lacks.
 
 from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbook.llm.arrays import CharacterTable, run_starts
+from reelbook.llm.arrays import CharacterTable, offsets_of, run_starts
 from reelbook.llm.rows import valid_text
 from reelbook.llm.workers import Batches, map_batches, slices, text_function
 from reelbook.operators.ranking import top_k_per_group
@@ -30,6 +31,10 @@ _GRAM_MASK = (1 << _GRAM_BITS) - 1
 _SPACE = ord(" ")
 _MAX_PENDING_GRAMS = 500_000
 _RANKING_SHARES = 256
+_CHARACTERS_AT_ONCE = 2 << 20
+
+# Distinct n-grams in ascending order, and how often each occurs.
+_Counts = tuple[np.ndarray, np.ndarray]
 
 
 def _character_number(character: str) -> int:
@@ -127,28 +132,46 @@ def keep_identified(
     return docs.where(found["lang"].isin(wanted) & (found["score"] >= min_score))
 
 
-def _grams(numbers: np.ndarray, tags: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of the space-padded words, plus their place's tag, and their counts."""
+def _grams(texts: pa.Array, tags: np.ndarray) -> _Counts:
+    """The distinct n-grams of the space-padded words, plus their text's tag, and their counts.
+
+    Counting takes some 80 bytes per character, so a very long text is counted piece by piece.
+    """
+    joined = " ".join(["", *texts.to_pylist(), " "])
+    offsets = offsets_of(pc.utf8_length(texts).to_numpy() + 1)
+
+    def count_from(start: int) -> _Counts:
+        stop = start + _CHARACTERS_AT_ONCE
+        own_tags = tags.repeat(np.diff(offsets.clip(start, stop)))
+        return _count_piece(_NUMBERS(joined[start : stop + 2]), own_tags)
+
+    return reduce(_add_counts, map(count_from, range(0, offsets[-1], _CHARACTERS_AT_ONCE)))
+
+
+def _count_piece(numbers: np.ndarray, tags: np.ndarray) -> _Counts:
+    """Count the n-grams that start at the tagged characters, which are all but the last two."""
     numbers = numbers.astype(np.int64)
-    letter = numbers != _SPACE
-    one = tags | numbers << 2 * _CHARACTER_BITS
-    two = one[:-1] | numbers[1:] << _CHARACTER_BITS
-    three = two[:-1] | numbers[2:]
-    grams = np.concatenate([one[letter], two[letter[:-1] | letter[1:]], three[letter[1:-1]]])
+    first_is_letter, second_is_letter = numbers[:-2] != _SPACE, numbers[1:-1] != _SPACE
+    one = tags | numbers[:-2] << 2 * _CHARACTER_BITS
+    two = one | numbers[1:-1] << _CHARACTER_BITS
+    three = two | numbers[2:]
+    grams = np.concatenate(
+        [one[first_is_letter], two[first_is_letter | second_is_letter], three[second_is_letter]]
+    )
     grams.sort()
     starts = run_starts(grams)
     return grams[starts], np.diff(starts, append=len(grams))
 
 
-def _padded(texts: pa.Array) -> np.ndarray:
-    return _NUMBERS(" ".join(["", *texts.to_pylist(), ""]))
+def _add_counts(first: _Counts, second: _Counts) -> _Counts:
+    grams, counts = map(np.concatenate, zip(first, second))
+    distinct, places = np.unique(grams, return_inverse=True)
+    return distinct, np.bincount(places, counts).astype(np.int64)
 
 
 def _document_profiles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The profiles of all texts, as each entry's text number, n-gram and rank."""
-    lengths = pc.utf8_length(texts).to_numpy() + 1
-    lengths[-1] += 1
-    tagged, counts = _grams(_padded(texts), (np.arange(len(texts)) << _GRAM_BITS).repeat(lengths))
+    tagged, counts = _grams(texts, np.arange(len(texts)) << _GRAM_BITS)
     owners = tagged >> _GRAM_BITS
     ranking = np.argsort((owners << _GRAM_BITS) - counts, kind="stable")
     ranks = np.arange(len(owners)) - owners.searchsorted(np.arange(len(texts)))[owners]
@@ -168,7 +191,8 @@ def _count_grams(batches: Batches) -> Batches:
 
     for batch in slices(batches, "text"):
         for language in batch["lang"].unique():
-            grams, times = _grams(_padded(batch["text"].filter(pc.equal(batch["lang"], language))))
+            texts = batch["text"].filter(pc.equal(batch["lang"], language))
+            grams, times = _grams(texts, np.zeros(len(texts), np.int64))
             counts[language.as_py()].update(dict(zip(grams.tolist(), times.tolist())))
         if sum(map(len, counts.values())) > _MAX_PENDING_GRAMS:
             yield from flush()

@@ -2,10 +2,14 @@
 
 import zlib
 from collections import Counter
+from unittest.mock import patch
 
-from reelbook.llm import queries
+import pyarrow as pa
+import pytest
+
+from reelbook.llm import language, queries
 from reelbook.llm.language import LanguageProfiles, keep_identified
-from tests.llm.support import documents, odd_documents, prose
+from tests.llm.support import documents, for_any_texts, odd_documents, prose
 from tests.support import assert_same_rows, read_rows, tuples
 
 LABELLED = "lang string, text string"
@@ -54,6 +58,22 @@ def test_distances_match_their_definition_on_odd_rows(spark):
     assert_same_rows(identify(spark, profiles, rows), expected)
 
 
+@pytest.fixture(scope="module")
+def learned(spark):
+    plain = {lang: profile([t for l, t in EXAMPLES if l == lang], 80) for lang in SYLLABLES}
+    return LanguageProfiles.learn(documents(spark, EXAMPLES, LABELLED), 80, 50), plain
+
+
+@pytest.mark.parametrize("piece", [1, 7, 1000])
+@for_any_texts
+def test_counting_in_pieces_changes_no_distance(learned, piece, texts):
+    profiles, plain = learned
+    with patch.object(language, "_CHARACTERS_AT_ONCE", piece):
+        found = profiles.nearest(pa.array(texts)).to_pylist()
+    expected = [brute_force(text, plain, 50, 80) for text in texts]
+    assert [(each["lang"], each["score"]) for each in found] == expected
+
+
 def test_a_tie_goes_to_the_first_name(spark):
     profiles = LanguageProfiles.learn(documents(spark, [("zz", "abc"), ("yy", "abc")], LABELLED))
     assert tuples(identify(spark, profiles, [(1, "ABC!")])) == [(1, "yy", 1.0)]
