@@ -32,6 +32,7 @@ def mine_rules(
         .groupBy("token")
         .agg(F.count("*").alias("uses"), F.count_if("positive").alias("positives"))
         .where(F.col("positives") >= needed)
+        .withColumn("is_rule", F.col("positives") / F.col("uses") >= min_confidence)
     )
     if not frequent.count:
         return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{RULES_SCHEMA}>>")))
@@ -77,16 +78,17 @@ def match_rules(rows: DataFrame, rules: DataFrame, keep_rows: bool = False) -> D
 
 
 def _baskets(positives: DataFrame, frequent: DataFrame, max_length: int) -> DataFrame:
-    """Short baskets that between them hold every combination of an example's frequent tokens.
+    """Short baskets that hold every combination of an example's tokens that could become a rule.
 
-    FP-growth lists all subsets of a basket that repeats, which is hopeless for a long one. So the
-    tokens are cut into blocks, and every choice of ``max_length`` blocks is a basket. That can only
-    raise a combination's count, and ``mine_rules`` counts the candidates again exactly.
+    FP-growth lists all subsets of a basket that repeats, which is hopeless for a long one. A token
+    that is a rule by itself is in no longer rule, so it gets a basket of its own. The other tokens
+    are cut into blocks, and every choice of ``max_length`` blocks is a basket. That can only raise
+    a combination's count, and ``mine_rules`` counts the candidates again exactly.
     """
     postings = positives.select("id", F.explode("tokens").alias("token"))
     baskets = (
-        spread_join(postings, frequent.select("token"), ["token"], "left_semi")
-        .groupBy("id")
+        spread_join(postings, frequent.select("token", "is_rule"), ["token"])
+        .groupBy("id", F.when(F.col("is_rule"), F.col("token")).alias("alone"))
         .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
         .withColumns({"block": F.lit(-1), "items": F.array().cast("array<string>")})
     )

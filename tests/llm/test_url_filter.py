@@ -48,8 +48,10 @@ def test_mining_and_matching_equal_brute_force(spark, as_if_large):
         tokens = sorted(draw.sample("abcdefghijklmnop", draw.randint(0, 13)))
         planted = any(set(rule) <= set(tokens) for rule in ("ap", "bio"))
         examples.append((tokens, planted or draw.random() < 0.05))
-    # Without its blocks, FP-growth would list the 2**26 subsets of these.
+    # Plain FP-growth would list the 2**26 subsets of these, each of which is a rule by itself ...
     examples += [(list("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), True)] * 21
+    # ... and of these, which are frequent but imply nothing.
+    examples += [([f"t{n:02}" for n in range(26)], positive) for positive in (True, False)] * 21
     counts, positives = Counter(), Counter()
     for tokens, positive in examples:
         subsets = [subset for n in (1, 2, 3) for subset in combinations(tokens, n)]
@@ -92,6 +94,15 @@ def test_a_mined_combination_blocks_unseen_urls_unless_a_site_rule_allows_them(s
     ]
 
 
+def test_a_long_path_of_a_blocked_site_gives_single_tokens_and_no_combinations(spark):
+    words = sorted({word.strip(",.") for word in prose(1, 2000).split()})
+    labelled = [(f"http://example/{'/'.join(words)}?{n}", True) for n in range(10)]
+    labelled += [(f"http://example/{n}", False) for n in range(10)]
+    mined = mine_block_rules(documents(spark, labelled, LABELLED))
+    assert len(words) > 500
+    assert_same_rows(mined.select("antecedent"), [([f"path:{word}"],) for word in words])
+
+
 def test_weak_labels(spark):
     cases = {"http://x.net/": True, "http://casino.org/fr/": False, "http://my-casino.com/": True}
     cases |= {"http://roads.com/casino": False, None: False}
