@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelbook.quality import cleaning, consistency, person_duplicates, profile, title_duplicates
 from reelbook.sources.catalogue import Catalogue
+from reelbook.storage.scratch import result_only
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,8 @@ def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_duplicate_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every person id to one id per real person, merging misspelt entries but not namesakes."""
-    return person_duplicates.resolve_duplicate_people(Catalogue.read(spark, data_dir))
+    catalogue = Catalogue.read(spark, data_dir)
+    return result_only(spark, lambda: person_duplicates.resolve_duplicate_people(catalogue))
 
 
 def publish_clean_catalogue(

@@ -77,6 +77,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows).rows
 
 
+def result_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that ``compute`` gives, and remove the tables that it wrote on the way."""
+    with scratch_scope(spark) as keep:
+        return keep(save(compute())).rows
+
+
 def read_together(tables: Sequence[Saved]) -> DataFrame:
     """The rows of tables that share a schema, as a single scan however many there are."""
     first = tables[0].rows

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelbook.concurrency import map_concurrently
 from reelbook.models import jobs, writer_suggestions
 from reelbook.operators import communities
+from reelbook.registry import all_jobs
 from reelbook.storage import steps
 from reelbook.storage.scratch import save, scratch_scope, shared_folder
 from reelbook.storage.snapshots import publish, read_published
@@ -97,6 +98,19 @@ def test_a_kept_table_lives_until_the_outer_scope_ends(spark):
     assert not Path(kept.path).exists()
 
 
+@pytest.mark.parametrize(
+    "name", ["crew_communities", "recommend_writers", "related_titles", "resolve_duplicate_people"]
+)
+def test_jobs_of_many_steps_leave_only_their_result(spark, odd_dir, name):
+    def tables():
+        return set(Path(shared_folder(spark)).glob("reelbook-scratch-*"))
+
+    before = tables()
+    result = all_jobs()[name](spark, odd_dir)
+    assert len(tables() - before) == 1
+    assert result.collect()
+
+
 def test_iterative_jobs_do_not_pile_up_tables(spark, as_if_large, odd_dir, monkeypatch):
     live = {"_move": [], "top_k_per_group": []}
 
