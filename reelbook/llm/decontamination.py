@@ -24,6 +24,8 @@ _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _POSITION_BITS = 32
 _BYTES_PER_LIST_ENTRY = 24
+_PICKS_AT_ONCE = 8192
+_STRETCH_WORDS = 256
 
 
 @dataclass(frozen=True)
@@ -163,19 +165,42 @@ def _row_bytes() -> Column:
 
 def _probes(picked: DataFrame, window: int, gram: int) -> DataFrame:
     """One row per pick, and one without a position that stands for the document itself."""
-    picks = F.coalesce("picks", F.array().cast("array<int>"))
     before, after = _context(window, gram)
-    return picked.withColumn("position", F.explode(F.array_prepend(picks, None))).select(
+    picks = _in_pieces(picked, window).withColumn("pick", F.explode("picks"))
+    return picks.withColumn("position", F.col("pick") - F.col("offset")).select(
         "key",
         "gram",
-        "position",
-        F.size("words").alias("n_words"),
+        "n_words",
         _fingerprint().alias("fingerprint"),
         before.alias("before"),
         after.alias("after"),
+        F.col("pick").alias("position"),
     )
 
 
+def _in_pieces(picked: DataFrame, window: int) -> DataFrame:
+    """A text's sorted ``picks`` in bounded pieces, with the ``words`` around each from ``offset``.
+
+    Generated code holds all that it makes of one row, so a row mustn't be a whole long text.
+    The first piece begins with a null pick.
+    """
+    picks = F.coalesce("picks", F.array().cast("array<int>"))
+
+    def piece(first: Column) -> Column:
+        own = F.slice(picks, first + 1, _PICKS_AT_ONCE)
+        offset = F.greatest(F.get(picks, first) - window, F.lit(0))
+        last_pick = F.get(picks, F.least(first + _PICKS_AT_ONCE, F.size(picks)) - 1)
+        return F.struct(
+            offset.alias("offset"),
+            F.slice("words", offset + 1, last_pick + window - offset).alias("words"),
+            F.when(first == 0, F.array_prepend(own, None)).otherwise(own).alias("picks"),
+        )
+
+    firsts = F.sequence(F.lit(0), F.greatest(F.size(picks) - 1, F.lit(0)), F.lit(_PICKS_AT_ONCE))
+    pieces = F.inline_outer(F.transform(firsts, piece))
+    return picked.withColumn("n_words", F.size("words")).select("key", "gram", "n_words", pieces)
+
+
 def _only_indexed_picks(picked: DataFrame, index: DataFrame) -> DataFrame:
     """Drop the picks that match nothing, by a join that shuffles hashes and no words."""
     hashes = picked.withColumn("position", F.explode_outer("picks")).select(
@@ -187,7 +212,7 @@ def _only_indexed_picks(picked: DataFrame, index: DataFrame) -> DataFrame:
     matched = (
         spread_join(hashes, known, ["fingerprint"], "left_semi")
         .groupBy("key", "gram")
-        .agg(F.collect_set("position").alias("picks"))
+        .agg(F.sort_array(F.collect_set("position")).alias("picks"))
     )
     return picked.drop("picks").join(materialize(matched), ["key", "gram"], "left")
 
@@ -213,31 +238,42 @@ def _extend(joined: DataFrame) -> DataFrame:
 
 
 def _summarize(hits: DataFrame, schemes: list[Winnowing]) -> DataFrame:
+    """Merge the hits per stretch of words first, as a repetitive text has several for each word."""
     is_own_row = F.col("position").isNull() & (F.col("gram") == schemes[0].gram)
-    covered = F.transform(F.collect_set("span"), lambda s: F.sequence(s["start"], s["end"] - 1))
-    documents = hits.groupBy("key", "n_words").agg(
+    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
+    stretches = hits.groupBy("key", "n_words", F.floor(F.col("position") / _STRETCH_WORDS)).agg(
         F.count_if(is_own_row).alias("copies"),
-        _sorted_union(covered).alias("hit"),
-        _sorted_union(F.collect_set("item_ids")).alias("item_ids"),
+        _merged(F.collect_set("span")).alias("spans"),
+        item_ids.alias("item_ids"),
+    )
+    documents = stretches.groupBy("key", "n_words").agg(
+        F.sum("copies").alias("copies"),
+        _merged(F.flatten(F.collect_list("spans"))).alias("spans"),
+        item_ids.alias("item_ids"),
     )
+    n_hit = F.aggregate("spans", F.lit(0), lambda total, span: total + span["end"] - span["start"])
     return repeat_rows(documents, "copies").select(
         "key.doc_id",
         F.col("n_words").cast("long"),
-        F.size("hit").cast("long").alias("n_hit"),
-        _as_spans(F.col("hit")).alias("spans"),
+        n_hit.cast("long").alias("n_hit"),
+        "spans",
         "item_ids",
         "key",
     )
 
 
-def _sorted_union(lists: Column) -> Column:
-    return F.sort_array(F.array_distinct(F.flatten(lists)))
+def _merged(spans: Column) -> Column:
+    """The fewest spans that cover the same words, in order.
 
+    With starts and ends sorted on their own, there is a gap wherever the next start is past an end.
+    """
 
-def _as_spans(positions: Column) -> Column:
-    """Sorted positions as the fewest ranges that cover them."""
-    firsts = F.filter(positions, lambda at, i: ~F.get(positions, i - 1).eqNullSafe(at - 1))
-    lasts = F.filter(positions, lambda at, i: ~F.get(positions, i + 1).eqNullSafe(at + 1))
-    return F.zip_with(
-        firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end"))
-    )
+    def between_gaps(edges: Column) -> Column:
+        starts, ends = edges["start"], edges["end"]
+        firsts = F.filter(starts, lambda at, i: (i == 0) | (F.get(ends, i - 1) < at))
+        lasts = F.filter(ends, lambda at, i: (i == F.size(ends) - 1) | (at < F.get(starts, i + 1)))
+        return F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+
+    # Passing the edges through a list of one sorts them once rather than once per span.
+    edges = F.struct(*(F.sort_array(spans[edge]).alias(edge) for edge in ("start", "end")))
+    return F.transform(F.array(edges), between_gaps)[0]

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reelbook.llm import queries
+from reelbook.llm import decontamination, queries
 from reelbook.llm.decontamination import Winnowing, drop_contaminated, find_contamination
 from tests.llm.support import assert_matches_sql, documents, odd_documents, prose
 from tests.support import assert_same_rows, frame, physical_plan, tuples
@@ -74,6 +74,24 @@ def test_texts_of_few_distinct_words_and_odd_rows(spark, as_if_large, max_broadc
     assert_same_rows(found, brute_force(docs, items))
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
+def test_hits_all_over_a_long_text_merge_into_few_spans(spark, max_broadcast_bytes):
+    zeros, ten = "0 " * 10_000, "a b c d e f g h i j "
+    docs = documents(spark, [(1, f"{zeros} gap {zeros} gap {ten * 100}")] * 2)
+    items = frame(spark, ITEMS, [(1, f"x y {'0 ' * 30} z"), (2, ten)])
+    found = find_contamination(docs, items, max_broadcast_bytes=max_broadcast_bytes)
+    expected = (21_000, [0, 10_001, 20_002], [10_000, 20_001, 21_002], ["1", "2"])
+    assert tuples(found.select("n_hit", "spans.start", "spans.end", "item_ids")) == [expected] * 2
+
+
+def test_cutting_texts_into_pieces_loses_no_hit(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_PICKS_AT_ONCE", 2)
+    monkeypatch.setattr(decontamination, "_STRETCH_WORDS", 3)
+    items = [(n, prose(n, 10 + n)) for n in range(20)]
+    docs = [(n, f"{prose(-n - 50, n)} {item} {prose(n + 99, n % 3)}") for n, item in items]
+    assert_same_rows(overlap(spark, docs, items), brute_force(docs, items))
+
+
 def test_other_window_and_gram_lengths(spark):
     items, docs = [(1, prose(1, 40))], [(n, prose(1, 40)[: 5 * n]) for n in range(20)]
     assert_same_rows(overlap(spark, docs, items, window=4, gram=4), brute_force(docs, items, 4))
