@@ -3,7 +3,9 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from reelbook.session import session_builder
 from tests.odd_catalogue import odd_tables
@@ -37,6 +39,19 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def written(monkeypatch) -> list:
+    """Every Parquet table that Spark writes during the test, read back before it is removed."""
+    tables, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        write(writer, path, **options)
+        tables.append(pq.read_table(path))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return tables
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:
