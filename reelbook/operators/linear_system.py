@@ -1,18 +1,23 @@
 """Conjugate gradients for linear systems whose matrix is given by a table of links."""
 
 import logging
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelbook.operators.ordering import BLOCK, number_in_place
 from reelbook.operators.repeated_join import RepeatedJoin
-from reelbook.operators.skew import HotKeys
-from reelbook.storage.scratch import save
+from reelbook.operators.skew import HotKeys, shuffle_partitions, spread_join
+from reelbook.storage.scratch import materialize, save
 
 logger = logging.getLogger(__name__)
 
 _MAX_STEPS = 1000
 
+# A step reads the one before twice, so its plan doubles until the state is written out.
+_STEPS_PER_TABLE = 3
+
 
 def solve_linked_system(
     links: DataFrame, nodes: DataFrame, error: Column, tolerance: float
@@ -24,32 +29,66 @@ def solve_linked_system(
     ``residual`` that the guess leaves of b. The aggregate ``error`` bounds the error from these
     columns; once it is within ``tolerance``, the nodes are returned with their ``solution``.
 
-    The steps follow Chronopoulos and Gear (1989), whose two inner products can be taken while a
-    step is written, so that each step is a single query.
+    The steps follow Chronopoulos and Gear (1989), whose two inner products can be taken together.
+    Nodes go by number meanwhile, because every step sends their ids along all the links.
     """
-    state = nodes.withColumns({"direction": F.lit(0.0), "direction_product": F.lit(0.0)})
-    previous, step_size = None, 1.0
+    numbered = number_in_place(nodes.withColumn(BLOCK, F.spark_partition_id()), [BLOCK], "_number")
+    numbers = numbered.select("node", "_number")
+
+    def by_number(rows: DataFrame) -> DataFrame:
+        return rows.drop("node", BLOCK).withColumnRenamed("_number", "node")
+
+    links = materialize(by_number(spread_join(links, numbers, ["node"])))
+    solved = _iterate(links, by_number(numbered), error, tolerance)
+    return solved.withColumnRenamed("node", "_number").join(numbers, "_number")[nodes.columns]
+
+
+def _iterate(links: DataFrame, nodes: DataFrame, error: Column, tolerance: float) -> DataFrame:
+    """Take the steps. The state stays cached beside its links, and is written now and then."""
+    partitions = shuffle_partitions(nodes.sparkSession)
+    table, norm, step_size = None, None, 1.0
     with (
         RepeatedJoin(links, HotKeys(links, ["node"])) as by_node,
         RepeatedJoin(links, HotKeys(links, ["group"])) as by_group,
+        ExitStack() as caches,
     ):
+
+        def cached(rows: DataFrame) -> DataFrame:
+            caches.callback(rows.persist().unpersist)
+            return rows
+
+        def beside_links(rows: DataFrame) -> DataFrame:
+            placed = cached(rows.repartition(partitions, "node"))
+            # Spark relies on the partitioning of a cache only once that is filled.
+            placed.count()
+            return placed
+
+        at_rest = {"direction": F.lit(0.0), "direction_product": F.lit(0.0)}
+        state = beside_links(nodes.withColumns(at_rest))
         for step_no in range(_MAX_STEPS):
-            saved = save(
-                _with_product(state, by_node, by_group),
-                norm=F.sum(F.col("residual") * _scaled_residual()),
-                curvature=F.sum(F.col("product") * _scaled_residual()),
-                error=error,
-            )
-            logger.info("step %d: the error is at most %s", step_no, saved.measures["error"])
-            if previous:
-                previous.discard()
-            if not saved.count or saved.measures["error"] <= tolerance:
-                return saved.rows.select(*nodes.columns)
-
-            norm = saved.measures["norm"]
-            carry = norm / previous.measures["norm"] if previous else 0.0
-            step_size = norm / (saved.measures["curvature"] - carry * norm / step_size)
-            state, previous = _advance(saved.rows, carry, step_size), saved
+            state, last_norm = cached(_with_product(state, by_node, by_group)), norm
+            count, norm, curvature, bound = state.agg(
+                F.count("*"),
+                F.sum(F.col("residual") * _scaled_residual()),
+                F.sum(F.col("product") * _scaled_residual()),
+                error,
+            ).first()
+            logger.info("step %d: the error is at most %s", step_no, bound)
+            if not count or bound <= tolerance:
+                solved = materialize(state.select(*nodes.columns))
+                if table:
+                    table.discard()
+                return solved
+
+            carry = norm / last_norm if step_no else 0.0
+            step_size = norm / (curvature - carry * norm / step_size)
+            state = _advance(state, carry, step_size)
+            if (step_no + 1) % _STEPS_PER_TABLE == 0:
+                table, outdated = save(state), table
+                caches.close()
+                if outdated:
+                    outdated.discard()
+                state = beside_links(table.rows)
     raise ArithmeticError(f"the solution isn't within {tolerance} after {_MAX_STEPS} steps")
 
 

@@ -74,6 +74,17 @@ def test_influence_is_within_a_percent_of_the_fixed_point(spark, data_dir):
     np.testing.assert_allclose([row[2] for row in found], [scores[row[0]] for row in found], 0.01)
 
 
+def test_influence_stores_few_of_its_steps_and_no_text_in_them(spark, tmp_path, written, caplog):
+    crews = [[f"p{n}", f"p{n // 2}", f"p{n // 7}"] for n in range(200)]
+    with caplog.at_level("INFO", "reelbook.operators.linear_system"):
+        found = tuples(jobs.crew_influence(spark, write_crews(tmp_path, crews)))
+    assert np.mean([row[2] for row in found]) == pytest.approx(1, rel=0.01)
+    steps = [message for message in caplog.messages if message.startswith("step")]
+    states = [table for table in written if "direction" in table.column_names]
+    assert 0 < 3 * len(states) <= len(steps)
+    assert not any(kind == "string" for table in states for kind in table.schema.types)
+
+
 def test_communities_are_named_and_sized_right_and_stay_within_components(spark, data_dir):
     found = tuples(jobs.crew_communities(spark, data_dir))
     assert sorted(row[0] for row in found) == sorted({a for a, _ in link_weights(data_dir)})
