@@ -4,10 +4,10 @@ A text's *spellings* are the text itself and the text with each one of its chara
 texts share a spelling if they are equal but for a missing, surplus, wrong or swapped character.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelbook.operators.skew import HotKeys, join_group_aggregates
+from reelbook.operators.skew import HotKeys, hot_key_rows, join_group_aggregates
 from reelbook.storage.scratch import materialize, save
 
 
@@ -36,6 +36,37 @@ def with_shared_spellings(rows: DataFrame, text: str) -> DataFrame:
     return hot.join(rows.withColumn("_text_hash", F.xxhash64(text)), lookup).drop("_text_hash")
 
 
+def spelling_mark(spelt: DataFrame) -> Column:
+    """A short stand-in for a shared ``spelling``. It is odd if the spelling is a hot key."""
+    is_hot = F.col("bearers") > hot_key_rows(spelt.sparkSession)
+    return 2 * F.shiftright("spelling", 33).cast("int") + is_hot.cast("int")
+
+
+def with_meeting_marks(rows: DataFrame, key: str, is_hot: Column, partitions: int) -> DataFrame:
+    """Each different row once per ``mark`` among its ``marks`` that may recur under its ``key``.
+
+    A row is shuffled once, however many marks it has. Only if its key ``is_hot`` is it spread by
+    mark, and if the mark is hot as well, it stays unchecked so that no task gets a large group.
+    """
+    part = F.col("_part")
+    unchecked = F.coalesce(part % 2 != 0, F.lit(False))
+    marks = F.when(part.isNotNull(), F.filter("marks", lambda mark: mark == part))
+    place = [key, "_part", "_salt"]
+    rest = [name for name in rows.columns if name != "marks"]
+    return (
+        rows.withColumn("_part", F.explode_outer(F.when(is_hot, F.array_distinct("marks"))))
+        .withColumn("marks", marks.otherwise(F.col("marks")))
+        .withColumn("_salt", F.when(unchecked, F.hash(*rest)))
+        .repartition(partitions, *place)
+        .distinct()
+        .select(*rest, "_part", "_salt", F.explode("marks").alias("mark"))
+        .withColumn("_met", F.count("*").over(Window.partitionBy(*place, "mark")))
+        .where(unchecked | (F.col("_met") > 1))
+        .distinct()
+        .select(*rest, "mark")
+    )
+
+
 def _spellings(texts: DataFrame, text: str) -> DataFrame:
     """One row per different spelling. Position 0 leaves nothing out."""
     length, position, one = F.length(text), F.col("position"), F.lit(1)

@@ -22,8 +22,15 @@ from reelbook.network.crews import memberships, team_size, teams
 from reelbook.operators.combine import union_all
 from reelbook.operators.components import connected_components
 from reelbook.operators.sizing import join_few
-from reelbook.operators.skew import HotKeys, join_group_aggregates, pairing_join, spread_join
-from reelbook.operators.spellings import with_shared_spellings
+from reelbook.operators.skew import (
+    HotKeys,
+    hot_key_rows,
+    join_group_aggregates,
+    pairing_join,
+    partitions_for,
+    spread_join,
+)
+from reelbook.operators.spellings import spelling_mark, with_meeting_marks, with_shared_spellings
 from reelbook.plans.credits import by_person
 from reelbook.plans.titles import dated_titles
 from reelbook.sources.catalogue import Catalogue
@@ -34,6 +41,9 @@ _LIFE = ["birth_year", "death_year", "debut_year"]
 # A cautious guess at how often a byte of two unrelated names agrees.
 _CHANCE_PER_BYTE = 1 / 3
 
+# A generous guess, which only decides how many tasks compare the clues.
+_CLUES_PER_ID = 20
+
 
 def resolve_duplicate_people(catalogue: Catalogue, max_chance: float = 0.02) -> DataFrame:
     """Every ``nconst`` with the ``person_id`` that it belongs to, and the titles of both.
@@ -79,8 +89,18 @@ def _credits(catalogue: Catalogue) -> DataFrame:
     return by_person(catalogue.crew.join(years, "tconst", "left"))
 
 
-def _own_clues(people: DataFrame, credits: DataFrame) -> DataFrame:
-    """Shared titles and records, as a hashed ``clue`` with its ``facts`` and ``holders``."""
+def _marks(suspects: DataFrame) -> DataFrame:
+    """Each id with the ``marks`` of all its spellings."""
+    return suspects.groupBy("nconst").agg(F.sort_array(F.collect_list("mark")).alias("marks"))
+
+
+def _own_clues(
+    people: DataFrame, credits: DataFrame, suspects: DataFrame, partitions: int
+) -> DataFrame:
+    """The titles and records that ids of one ``mark`` share.
+
+    Each is a hashed ``clue``, with its ``facts`` and with its ``holders`` of any name.
+    """
     known_for = distinct_items("known_for_titles")
     record = F.struct("birth_year", "death_year", F.sort_array(known_for)).cast("string")
     # A record's titles are clues of their own, so only its years are further facts.
@@ -94,10 +114,26 @@ def _own_clues(people: DataFrame, credits: DataFrame) -> DataFrame:
         rows.select("nconst", F.xxhash64(F.lit(kind), value).alias("clue"), facts.alias("facts"))
         for rows, kind, value, facts in sources
     )
-    return _shared(materialize(clues.distinct()), ["clue"], "holders")
+    hot = HotKeys(people, ["nconst"], weight="titles")
+    clues, marks, keys = hot.split(clues, _marks(suspects), ["nconst"])
+    # The ids of all other people are left out, as they are only counted.
+    suspect = F.when(F.isnotnull("marks"), F.col("nconst")).alias("nconst")
+    clues = materialize(
+        clues.repartition(partitions, *keys)
+        .distinct()
+        .join(marks, keys, "left")
+        .select(suspect, "clue", "facts", "marks")
+    )
+    shared = materialize(
+        clues.groupBy("clue").agg(F.count("*").alias("holders")).where("holders > 1")
+    )
+    hot_clues = shared.where(F.col("holders") > hot_key_rows(people.sparkSession))
+    marked = clues.where(F.isnotnull("marks")).join(F.broadcast(hot_clues), "clue", "left")
+    met = with_meeting_marks(marked, "clue", F.isnotnull("holders"), partitions)
+    return spread_join(materialize(met.drop("holders")), shared, ["clue"])
 
 
-def _colleague_clues(crew: DataFrame, suspects: DataFrame) -> DataFrame:
+def _colleague_clues(crew: DataFrame, suspects: DataFrame, partitions: int) -> DataFrame:
     """As ``_own_clues``, for all colleagues that two ids of one spelling could have in common.
 
     Ids meet their colleagues through the crews. Colleagues who are in the same crews make one clue,
@@ -105,26 +141,37 @@ def _colleague_clues(crew: DataFrame, suspects: DataFrame) -> DataFrame:
     """
     crews = memberships(crew)
     people = teams(crews)
-    members = HotKeys(people, ["node"], weight="crews").join(crews, people)
-    members = materialize(members.withColumnRenamed("node", "nconst"))
-    colleagues = join_group_aggregates(
-        members.where("crews > 1").select("group", "size", F.col("team").alias("other")).distinct(),
-        ["other"],
-        F.sum(F.col("size") - team_size("other")).alias("holders"),
-    )
     credited = suspects.join(people, suspects["nconst"] == people["node"], "left_semi")
-    rivals = _shared(credited.select("nconst", "spelling"), ["spelling"], "ids").select("nconst")
-    seekers = spread_join(members["group", "nconst", "team"], rivals, ["nconst"], "left_semi")
-    return (
-        pairing_join(materialize(seekers), materialize(colleagues), ["group"])
+    rivals = _shared(materialize(credited["nconst", "spelling", "mark"]), ["spelling"], "ids")
+    holders = F.col("seats") - F.col("crews") * team_size("team")
+    described = materialize(
+        people.join(crews.groupBy("node").agg(F.sum("size").alias("seats")), "node")
+        .join(_marks(rivals).withColumnRenamed("nconst", "node"), "node", "left")
+        .select("node", "team", "marks", F.when(F.col("crews") > 1, holders).alias("holders"))
+        .where("marks IS NOT NULL OR holders IS NOT NULL")
+    )
+    rival = F.when(F.isnotnull("marks"), F.col("node")).alias("nconst")
+    members = materialize(
+        HotKeys(people, ["node"], weight="crews")
+        .join(crews.where("size > 1").select("group", "node"), described)
+        .select("group", rival, "team", "marks", "holders")
+    )
+    seekers = members.where(F.isnotnull("marks")).drop("holders")
+    others = members.where(F.isnotnull("holders")).select("group", "team", "holders")
+    is_alone = team_size("team") == 1
+    colleagues = others.where(is_alone).union(others.where(~is_alone).distinct())
+    clues = (
+        pairing_join(seekers, colleagues.withColumnRenamed("team", "other"), ["group"])
         .where("team != other")
-        .select(
-            "nconst",
-            F.xxhash64(F.lit("colleagues"), "other").alias("clue"),
-            team_size("other").alias("facts"),
-            "holders",
-        )
-        .distinct()
+        .select("nconst", "other", "holders", "marks")
+    )
+    is_hot = F.col("holders") > hot_key_rows(crew.sparkSession)
+    return with_meeting_marks(clues, "other", is_hot, partitions).select(
+        "nconst",
+        F.xxhash64(F.lit("colleagues"), "other").alias("clue"),
+        team_size("other").alias("facts"),
+        "holders",
+        "mark",
     )
 
 
@@ -133,10 +180,14 @@ def _block_memberships(
 ) -> DataFrame:
     """Links from each id ``a`` to each convincing block ``b`` that it is in."""
     names = people.rows.select("nconst", *_LIFE, name_letters("primary_name").alias("letters"))
-    suspects = materialize(with_shared_spellings(names, "letters").drop("letters"))
-    clues = _own_clues(people.rows, credits).unionByName(_colleague_clues(crew, suspects))
+    spelt = save(with_shared_spellings(names, "letters").drop("letters"))
+    suspects = spelt.rows.withColumn("mark", spelling_mark(spelt.rows))
+    partitions = partitions_for(crew.sparkSession, _CLUES_PER_ID * max(people.count, spelt.count))
+    clues = _own_clues(people.rows, credits, suspects, partitions).unionByName(
+        _colleague_clues(crew, suspects, partitions)
+    )
     blocks = _shared(
-        materialize(spread_join(materialize(clues), suspects, ["nconst"])),
+        materialize(spread_join(materialize(clues), suspects, ["nconst", "mark"]).drop("mark")),
         ["spelling", "clue"],
         "members",
         _lives_agree().alias("lives_agree"),

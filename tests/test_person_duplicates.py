@@ -5,8 +5,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from reelbook.operators.skew import HOT_KEY_SETTING
 from reelbook.quality.jobs import resolve_duplicate_people
-from tests.support import items, read_rows, tuples, write_tables
+from tests.support import items, read_rows, settings, tuples, write_tables
 
 LONG_NAME = "Ollo " * 300
 
@@ -141,3 +142,18 @@ def test_planted_copies_that_share_only_colleagues_are_found(spark, typical_dir,
     data_dir = write_tables(tmp_path, name_basics=people, title_crew=crew, title_basics=[])
     person_of = {row[0]: row[1] for row in tuples(resolve_duplicate_people(spark, data_dir))}
     assert sum(person_of[each] == person_of[f"{each}-again"] for each in originals) >= 90
+
+
+@pytest.mark.parametrize("hot_key_rows", ["10000", "7"])
+def test_the_clues_of_namesakes_are_not_stored_per_spelling(spark, tmp_path, written, hot_key_rows):
+    people = [(f"copy{n}", "Orla Penhale", None, None, None, "k1,k2") for n in range(9)]
+    for n in range(50):
+        titles = ",".join(f"t{n}-{number}" for number in range(10))
+        people.append((f"namesake{n}", "Orla Penhale", None, None, None, titles))
+        people.append((f"nameless{n}", None, None, None, None, titles))
+    data_dir = write_tables(tmp_path, name_basics=people, title_crew=[], title_basics=[])
+    with settings(spark, {HOT_KEY_SETTING: hot_key_rows}):
+        found = tuples(resolve_duplicate_people(spark, data_dir))
+    assert {row[:2] for row in found if row[3] > 1} == {(f"copy{n}", "copy0") for n in range(9)}
+    blocks = [table for table in written if {"spelling", "clue"} <= set(table.column_names)]
+    assert max(map(len, blocks)) == 9 * 3
