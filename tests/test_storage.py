@@ -130,3 +130,9 @@ def test_iterative_jobs_do_not_pile_up_tables(spark, as_if_large, odd_dir, monke
     jobs.recommend_writers(spark, odd_dir)
     for counts in live.values():
         assert len(counts) >= 3 and max(counts[2:]) <= counts[1]
+
+
+def test_the_passes_that_find_circles_carry_no_text(spark, odd_dir, written):
+    assert jobs.recommend_writers(spark, odd_dir).count()
+    passes = [table for table in written if {"modularity", "volume"} & set(table.column_names)]
+    assert passes and not any(kind == "string" for table in passes for kind in table.schema.types)
