@@ -6,18 +6,18 @@ Token ids travel packed: one binary value per text, of little-endian unsigned 32
 import json
 import os
 import re
-import struct
-from functools import cache, cached_property
-from itertools import chain
+from functools import cached_property
+from itertools import chain, compress
+from operator import not_
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from reelbook.llm.arrays import offsets_of, pack, unpack
-from reelbook.llm.word_memo import WordMemo
+from reelbook.llm.word_memo import WordMemo, map_words
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
@@ -33,9 +33,16 @@ _WORDWISE_NORMALIZERS = [
 ]
 
 # Latin-1 letters and then common signs: two pieces, whose characters are all prepared one by one.
-_PLAIN_WORD = re.compile(r"([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]*)([!\"#$%&()*,.:;?]*)")
+_LETTER = r"[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]"
+_SIGN = r'[!"#$%&()*,.:;?]'
+_PLAIN_WORD = re.compile(f"(?P<letters>{_LETTER}*)(?P<signs>{_SIGN}*)")
+_PLAIN_PIECE = re.compile(f"{_LETTER}+|{_SIGN}+")
 
 _TEXTS_PER_CALL = 2048
+_PIECES_PER_CALL = 256
+
+# No plain piece can spell this, so only the last token of one may end in it.
+_WORD_END = "</w>"
 
 
 def default_tokenizer_path() -> str:
@@ -61,7 +68,7 @@ class ColumnTokenizer:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text; there must be no nulls."""
         if self._by_word:
-            return self._wordwise(texts, self._encode_words)
+            return map_words(texts, self._encode_distinct, pa.scalar(b""))
         return self._ask_library(texts.to_pylist())
 
     def decode(self, packed: pa.Array) -> pa.Array:
@@ -101,26 +108,58 @@ class ColumnTokenizer:
         split = self._library.pre_tokenizer.pre_tokenize_str
         return ["".join(piece for piece, _ in split(normalize(chr(point)))) for point in range(256)]
 
+    @cached_property
+    def _bare_model(self) -> Tokenizer:
+        """The library's model alone, for prepared pieces with spaces between them."""
+        tokenizer = Tokenizer(self._library.model)
+        tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        return tokenizer
+
+    @cached_property
+    def _is_word_end(self) -> np.ndarray:
+        """For each token id, whether it closes a piece."""
+        vocabulary = self._bare_model.get_vocab()
+        flags = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        flags[[n for token, n in vocabulary.items() if token.endswith(_WORD_END)]] = True
+        return flags
+
+    def _encode_distinct(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word.
+
+        Plain words are looked up by piece, so that a closing sign doesn't make a word a new one.
+        Nor does a capital, if the library would lower it anyway.
+        """
+        letters, signs = pc.extract_regex(words, f"^{_PLAIN_WORD.pattern}$").flatten()
+        if "A".translate(self._prepared_characters) == "a":
+            letters = pc.ascii_lower(letters)
+        pieces = [pc.coalesce(letters, words), signs.fill_null("")]
+        ids = [self._wordwise(piece, self._encode_words) for piece in pieces]
+        return pc.binary_join_element_wise(*ids, b"")
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """The packed ids of each word.
 
-        Most of the library's time goes into normalizing and splitting. A plain word's pieces are
-        known without that, so they go straight to the library's model.
+        Most of the library's time goes into normalizing and splitting. A plain piece needs neither,
+        so it goes straight to the library's model.
         """
-        tokenize, prepared = self._library.model.tokenize, self._prepared_characters
-
-        def encode_piece(piece: str) -> bytes:
-            ids = [token.id for token in tokenize(piece.translate(prepared))]
-            return struct.pack(f"<{len(ids)}I", *ids)
-
-        encode_signs = cache(encode_piece)
-        answers = [
-            plain and encode_piece(plain[1]) + encode_signs(plain[2])
-            for plain in map(_PLAIN_WORD.fullmatch, words)
-        ]
-        others = self._ask_library([word for word, ids in zip(words, answers) if ids is None])
-        other_answers = iter(others.to_pylist())
-        return [next(other_answers) if ids is None else ids for ids in answers]
+        is_plain = list(map(bool, map(_PLAIN_PIECE.fullmatch, words)))
+        others = self._ask_library(list(compress(words, map(not_, is_plain))))
+        plain = self._ask_model(list(compress(words, is_plain)))
+        answers = [iter(ids.to_numpy(zero_copy_only=False)) for ids in (others, plain)]
+        return [next(answers[kind]) for kind in is_plain]
+
+    def _ask_model(self, pieces: list[str]) -> pa.Array:
+        """Encode many plain pieces in each call, and cut the ids apart at the word ends."""
+        prepared, found = self._prepared_characters.copy(), []
+        prepared[ord(" ")] = " "
+        for start in range(0, len(pieces), _PIECES_PER_CALL):
+            text = " ".join(pieces[start : start + _PIECES_PER_CALL]).translate(prepared)
+            found += self._bare_model.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        ids = np.array(found, np.uint32)
+        ends = np.flatnonzero(self._is_word_end[ids]) + 1
+        if len(ends) != len(pieces):
+            return self._ask_library(pieces)
+        return pack(ids, np.append(0, ends))
 
     def _ask_library(self, texts: list[str]) -> pa.Array:
         rows = []

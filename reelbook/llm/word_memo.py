@@ -10,6 +10,16 @@ Answerer = Callable[[list[str]], Iterable]
 _MAX_WORD_LENGTH = 40
 
 
+def map_words(
+    texts: pa.Array, function: Callable[[pa.Array], pa.Array], separator: pa.Scalar
+) -> pa.Array:
+    """For each text, its words' answers joined. ``function`` gets each distinct word once."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    per_word = function(words.dictionary).take(words.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, per_word), separator)
+
+
 class WordMemo:
     """Replaces each space-separated word by its answer, and remembers a bounded number of those."""
 
@@ -24,12 +34,12 @@ class WordMemo:
         ``answer_all`` must always be the same function. It isn't kept here because, as a method of
         the memo's owner, it would form a cycle that keeps the memo alive long after its job.
         """
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        answers = self._look_up(distinct, answer_all)
-        per_word = pa.array(answers, self._separator.type).take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, per_word), self._separator)
+
+        def answers_for(words: pa.Array) -> pa.Array:
+            answers = self._look_up(words.to_numpy(zero_copy_only=False).tolist(), answer_all)
+            return pa.array(answers, self._separator.type)
+
+        return map_words(texts, answers_for, self._separator)
 
     def _look_up(self, words: list[str], answer_all: Answerer) -> list:
         known = self._known

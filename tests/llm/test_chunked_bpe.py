@@ -54,6 +54,16 @@ def test_all_pairs_of_latin_characters_are_encoded_as_the_library_does():
     assert columns.encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_capitals_and_closing_signs_do_not_make_a_word_a_new_one(monkeypatch):
+    library = tokenizers_of(VOCABULARIES[0])[0]
+    columns, asked = ColumnTokenizer(tokenizer_file(VOCABULARIES[0])), []
+    encode = columns._encode_words
+    monkeypatch.setattr(columns, "_encode_words", lambda new: asked.extend(new) or encode(new))
+    text = "Reel reel, REEL. reel"
+    assert columns.encode(pa.array([text])).to_pylist() == [packed(library_ids(library, text))]
+    assert [word for word in asked if "reel" in word.lower()] == ["reel"]
+
+
 def test_windows_widen_where_tokens_span_words():
     merges = [("a", " "), ("a ", "a "), ("a a ", "a a "), ("b", " "), ("b ", "a a ")]
     tokens = [*"abcd ", *("".join(pair) for pair in merges)]
