@@ -1,8 +1,8 @@
 """Three ways to load a release: setting bad lines aside, forgiving them, or refusing it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from reelbook.operators.combine import union_all
@@ -12,7 +12,7 @@ from reelbook.sources.layouts import CREW, PEOPLE, RATINGS, TITLES, Layout
 from reelbook.sources.parsing import is_good, parse_lines, with_arrays
 from reelbook.sources.release import Release
 from reelbook.storage.scratch import materialize
-from reelbook.storage.snapshots import publishing
+from reelbook.storage.snapshots import Snapshot, publishing
 
 RELEASE_TABLE = "release"
 
@@ -38,9 +38,15 @@ class ReleaseRefused(ValueError):
         self.report = report
 
 
-def typed_table(release: Release, layout: Layout) -> DataFrame:
-    """One row per good line of a file, with lists as arrays. Repeated lines stay repeated."""
-    return with_arrays(release.parsed(layout).where(is_good()).select(*layout.columns), layout)
+def typed_table(release: Release, layout: Layout, counts: Observation | None = None) -> DataFrame:
+    """One row per good line of a file, with lists as arrays. Repeated lines stay repeated.
+
+    ``counts`` takes the file's figures for ``check_files`` while the table is written.
+    """
+    lines = release.parsed(layout)
+    if counts is not None:
+        lines = lines.observe(counts, *_line_counts())
+    return with_arrays(lines.where(is_good()).select(*layout.columns), layout)
 
 
 def load_validated(release: Release, output_dir: str | None) -> dict[Layout, DataFrame]:
@@ -71,17 +77,20 @@ def load_lenient(release: Release, output_dir: str | None) -> Catalogue:
     return Catalogue.of({layout: stored[layout.table] for layout in release.layouts})
 
 
-def check_files(release: Release) -> DataFrame:
-    """One row per file: its data lines, its bad lines, the first of these and whether it passed."""
-    counts = union_all(
-        release.parsed(layout).select(
-            F.lit(layout.table).alias("file_name"),
-            F.count("*").alias("data_lines"),
-            F.count("reason").alias("bad_lines"),
-            F.min(F.when(~is_good(), F.col("line_no"))).alias("first_bad_line_no"),
-        )
-        for layout in release.layouts
-    )
+def check_files(release: Release, counted: Mapping[Layout, Observation] | None = None) -> DataFrame:
+    """One row per file: its data lines, its bad lines, the first of these and whether it passed.
+
+    Files that were ``counted`` while their ``typed_table`` was written aren't read again.
+    """
+
+    def file_counts(layout: Layout) -> DataFrame:
+        file_name = F.lit(layout.table).alias("file_name")
+        if counted and layout in counted:
+            known = [F.lit(n).cast("long").alias(name) for name, n in counted[layout].get.items()]
+            return release.spark.range(0, 1, 1, 1).select(file_name, *known)
+        return release.parsed(layout).select(file_name, *_line_counts())
+
+    counts = union_all(map(file_counts, release.layouts))
     return counts.withColumn("passed", F.col("bad_lines") == 0)
 
 
@@ -89,14 +98,36 @@ def load_strict(release: Release, output_dir: str | None, name: str | None = Non
     """Publish the typed tables only if no file has a bad line, and return ``check_files``.
 
     Otherwise nothing is published, and ``ReleaseRefused`` names every failed file. The
-    snapshot records the release's ``name``.
+    snapshot records the release's ``name``. Either way each line is parsed once.
     """
-    report = materialize(check_files(release))
-    failed_files = report.where(~F.col("passed")).orderBy("file_name").take(len(release.layouts))
-    if failed_files:
-        raise ReleaseRefused(failed_files, report)
-    tables = {layout.table: typed_table(release, layout) for layout in release.layouts}
-    tables[RELEASE_TABLE] = release.spark.sql("SELECT string(?) AS release_name", args=[name])
     with publishing(release.spark, output_dir) as snapshot:
-        snapshot.write_all(tables)
+        report = materialize(check_files(release, _write_until_bad(release, snapshot)))
+        failed = report.where(~F.col("passed")).orderBy("file_name").take(len(release.layouts))
+        if failed:
+            snapshot.discard()
+            raise ReleaseRefused(failed, report)
+        release_name = release.spark.sql("SELECT string(?) AS release_name", args=[name])
+        snapshot.write(RELEASE_TABLE, release_name)
     return report
+
+
+def _write_until_bad(release: Release, snapshot: Snapshot) -> dict[Layout, Observation]:
+    """Write typed tables until a file has a bad line, and return the counts of the files read.
+
+    The narrow files go first, since they cost least to write in vain.
+    """
+    counted = {}
+    for layout in sorted(release.layouts, key=lambda layout: len(layout.fields)):
+        counted[layout] = Observation()
+        snapshot.write(layout.table, typed_table(release, layout, counted[layout]))
+        if counted[layout].get["bad_lines"]:
+            break
+    return counted
+
+
+def _line_counts() -> list[Column]:
+    return [
+        F.count("*").alias("data_lines"),
+        F.count("reason").alias("bad_lines"),
+        F.min(F.when(~is_good(), F.col("line_no"))).alias("first_bad_line_no"),
+    ]
