@@ -46,7 +46,14 @@ def rank_published(spark: SparkSession, tables_dir: str, rankings_dir: str) -> D
 
 
 def _settled(table: DataFrame, layout: Layout) -> DataFrame:
-    """The columns that the rankings read, for the ids whose rows all agree."""
-    values = F.any_value(F.struct(*SLIM_COLUMNS[layout])).alias("values")
-    versions = table.distinct().groupBy(layout.key).agg(F.count("*").alias("versions"), values)
-    return materialize(versions.where("versions = 1").select("values.*"))
+    """The columns that the rankings read, for the ids whose rows all agree.
+
+    Whole rows are shuffled and compared only if the ids alone show that one of them repeats.
+    """
+    by_id, columns = table.groupBy(layout.key), SLIM_COLUMNS[layout]
+    if not by_id.count().where("count > 1").count():
+        return table.select(*columns)
+    values = F.struct(*layout.columns[1:])
+    extremes = by_id.agg(F.min(values).alias("lowest"), F.max(values).alias("highest"))
+    agreed = extremes.where("lowest = highest").select(layout.key, "lowest.*")
+    return materialize(agreed.select(*columns))

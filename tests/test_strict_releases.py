@@ -5,10 +5,11 @@ from collections import Counter
 import pytest
 
 from reelbook import Release
+from reelbook.rankings.strict import gate_releases, rank_published
 from reelbook.releases.jobs import strict_release_check
 from reelbook.sources.layouts import CREW, LAYOUTS, PEOPLE, RATINGS, TITLES
 from reelbook.storage.snapshots import read_published
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_tables
 
 GOOD_LINES = {
     TITLES: "t1|movie|One|\\N|0|1995|||War,,War",
@@ -61,3 +62,38 @@ def test_files_without_any_line_pass_the_gate(spark, tmp_path):
     report = strict_release_check(spark, tmp_path, tmp_path / "out")
     assert_same_rows(report, [(layout.table, 0, 0, None, True) for layout in LAYOUTS])
     assert read_published(spark, tmp_path / "out", TITLES.table).isEmpty()
+
+
+def publish_credits(spark, folder, people, more_crew=()):
+    """Gate a release in which each of a, b, c and d directed ten titles of 1995."""
+    credited = [(f"{person}{number}", person) for person in "abcd" for number in range(10)]
+    lines = {
+        TITLES: [f"{tconst}||||0|1995|||" for tconst, _ in credited],
+        RATINGS: [],
+        CREW: [*(f"{tconst}|{person},,|" for tconst, person in credited), *more_crew],
+        PEOPLE: people,
+    }
+    tables = {
+        f"{layout.table}_lines": enumerate(line.replace("|", "\t") for line in lines[layout])
+        for layout in LAYOUTS
+    }
+    gate_releases({"only": Release(spark, write_tables(folder / "in", **tables))}, folder / "out")
+    return str(folder / "out")
+
+
+def test_tables_with_unique_ids_are_ranked_without_a_copy(spark, tmp_path, written):
+    published = publish_credits(spark, tmp_path, ["a|Al||||", "b|\\N||||"])
+    written.clear()
+    ranked = rank_published(spark, published, tmp_path / "rankings")
+    assert_same_rows(ranked, [("only", "prolific_crew", None, 1, "a", "Al", 10.0)])
+    assert max(table.num_rows for table in written) == 1
+
+
+def test_equal_rows_count_once_and_any_difference_drops_the_id(spark, as_if_large, tmp_path):
+    alike = ["a|Al|1950|||t1,t2", "a|Al|+1950|\\N||t1,,t2"]
+    null_or_not = ["b|Bo||||", "b|Bo||||", "b|Bo||2001||"]
+    null_or_empty_list = ["c|Cy||||", "c|Cy||||,"]
+    people = [*alike, *null_or_not, *null_or_empty_list, "d|Di||||"]
+    published = publish_credits(spark, tmp_path, people, more_crew=["a0|a|", "d0|d|d"])
+    ranked = rank_published(spark, published, tmp_path / "rankings")
+    assert_same_rows(ranked.select("place", "item", "score"), [(1, "a", 10.0), (2, "d", 9.0)])
