filmographies: shuffle the credits once, by person

Symptom: The query shuffled three times what it reads, because lists and running totals were built apart for everyone and then joined again.
Evidence: On 0.04 GB it wrote and read 112 MB of shuffle, 76 MB of it in four shuffles of the same credits and their counts.
Fix: One shuffle by person now serves lists, totals and names. A sketch over the crew table finds the hot people, and only they keep the year-by-year route, so no task gets a hot person's whole career.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 396 -> 405 s, shuffle 1.22 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.53 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 1185 -> 1103 s, shuffle 7.42 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 3.20 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 638 -> 268 MB; with hot keys, at 1 GB of input CPU 375 -> 393 s, shuffle 1.22 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.53 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 168 -> 101 MB.

@@ -4,13 +4,13 @@ Credits are counted per person and year first. The windows run over those counts
 credited person brings at most one row per year into them.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelbook.defaults import ACCLAIM, PLAUSIBLE_YEARS
 from reelbook.functions.ratings import Acclaim, mean_of_tenths, rating_tenths
 from reelbook.functions.years import Period
-from reelbook.operators.skew import HotKeys
+from reelbook.operators.skew import HotKeys, hot_values, shuffle_partitions
 from reelbook.plans.credits import attach_names, by_person, dated_credits
 from reelbook.sources.catalogue import Catalogue
 from reelbook.storage.scratch import materialize, save
@@ -18,30 +18,39 @@ from reelbook.storage.scratch import materialize, save
 _PERSON_YEAR = ["nconst", "start_year"]
 
 
-def titles_per_year(credits: DataFrame) -> DataFrame:
-    """The number of ``titles`` for each person and each year in which they are credited."""
-    return credits.groupBy(*_PERSON_YEAR).agg(F.count("*").alias("titles"))
+def titles_per_year(credits: DataFrame, *more: Column) -> DataFrame:
+    """The number of ``titles``, and any ``more`` aggregates, for each person and credited year."""
+    return credits.groupBy(*_PERSON_YEAR).agg(F.count("*").alias("titles"), *more)
 
 
 def filmographies(catalogue: Catalogue) -> DataFrame:
     """Each named person's title ids per year, with the running total of their titles.
 
-    The lists are gathered apart from the totals and the names, so a task never holds more of a
-    person than the one year's list that makes up a result row.
+    One shuffle by person serves the lists, the totals and the names. The lists of hot people are
+    gathered apart, so a task never holds more of them than the one year that makes up a row.
     """
-    credits = materialize(dated_credits(catalogue))
+    title_ids = F.sort_array(F.collect_list("tconst")).alias("title_ids")
     so_far = F.sum("titles").over(Window.partitionBy("nconst").orderBy("start_year"))
-    totals = titles_per_year(credits).withColumn("titles_so_far", so_far)
-    lists = (
-        credits.repartition(*_PERSON_YEAR)
-        .groupBy(*_PERSON_YEAR)
-        .agg(F.sort_array(F.collect_list("tconst")).alias("title_ids"))
-    )
-    return (
-        attach_names(totals, catalogue.people)
-        .join(lists, _PERSON_YEAR)
-        .select("nconst", "primary_name", "start_year", "title_ids", "titles_so_far")
-    )
+    # Spark would merge partitions by their shuffled size, which is far below what the lists take.
+    partitions = shuffle_partitions(catalogue.crew.sparkSession)
+
+    def whole_careers(credits: DataFrame, people: DataFrame) -> DataFrame:
+        years = titles_per_year(credits.repartition(partitions, "nconst"), title_ids)
+        return attach_names(years.withColumn("titles_so_far", so_far), people)
+
+    def year_by_year(credits: DataFrame, people: DataFrame) -> DataFrame:
+        totals = titles_per_year(credits).withColumn("titles_so_far", so_far)
+        lists = credits.repartition(partitions, *_PERSON_YEAR).groupBy(*_PERSON_YEAR).agg(title_ids)
+        return attach_names(totals, people).join(lists, _PERSON_YEAR)
+
+    credits, people = dated_credits(catalogue), catalogue.people
+    if hot_people := hot_values(by_person(catalogue.crew), "nconst"):
+        credits, is_hot = materialize(credits), F.col("nconst").isin(hot_people)
+        hot_rows = year_by_year(materialize(credits.where(is_hot)), people.where(is_hot))
+        rows = whole_careers(credits.where(~is_hot), people).unionByName(hot_rows)
+    else:
+        rows = whole_careers(credits, people)
+    return rows.select("nconst", "primary_name", "start_year", "title_ids", "titles_so_far")
 
 
 def career_summary(catalogue: Catalogue, years: Period = PLAUSIBLE_YEARS) -> DataFrame:

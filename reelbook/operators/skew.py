@@ -47,6 +47,23 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return max(shuffle_partitions(spark), rows // _ROWS_PER_TASK)
 
 
+def hot_values(rows: DataFrame, key: str) -> list:
+    """The values of a column that have more than ``hot_key_rows``, or fill a partition alone.
+
+    Only a fixed-size sketch per task is shuffled. It gives at most ``_MAX_HOT_KEYS`` values and may
+    miss one with under 0.05% of the rows, so let it decide which way a row takes, never a result.
+    """
+    spark, most = rows.sparkSession, F.lit(_MAX_HOT_KEYS)
+    frequent = F.call_function("approx_top_k", key, most, most)
+    limit = F.least(F.count("*") / shuffle_partitions(spark), F.lit(hot_key_rows(spark)))
+    hot = (
+        rows.agg(frequent.alias("frequent"), limit.alias("limit"))
+        .select("limit", F.inline("frequent").alias("value", "size"))
+        .where(F.col("size") > F.col("limit"))
+    )
+    return [row.value for row in hot.collect()]
+
+
 @dataclass
 class HotKeys:
     """The largest ``keys`` of ``rows``, found when they are first needed and then remembered.
