@@ -3,7 +3,7 @@
 import pytest
 
 from reelbook import Catalogue
-from reelbook.careers.individuals import filmographies
+from reelbook.careers.individuals import career_summary, filmographies
 from reelbook.operators.skew import HOT_KEY_SETTING, hot_values
 from reelbook.sources.layouts import CREW, PEOPLE, TITLES
 from tests.support import assert_same_rows, frame, physical_plan, settings, tuples
@@ -74,3 +74,16 @@ def test_only_a_hot_persons_lists_are_made_by_several_tasks(spark, as_if_large):
     people = [nconst for nconst, _ in placed]
     assert people.count("calm") == 1
     assert people.count("busy") > 4
+
+
+def test_career_summaries_join_the_titles_to_a_single_list_of_people(even_catalogue):
+    node = career_summary(even_catalogue)._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.child()
+    assert list(node.right().schema().fieldNames()) == ["tconst", "directors"]
+
+
+def test_career_summaries_count_repeated_rows_and_skip_nulls(as_if_large, odd_catalogue):
+    longer = [("a", 5, 1995, 2000, 3, 2, 3), ("b", 2, 1995, 1995, 1, 1, 0)]
+    one_title = [(nconst, 1, 1996, 1996, 1, 1, 0) for nconst in "cd"]
+    assert_same_rows(career_summary(odd_catalogue), longer + one_title)
